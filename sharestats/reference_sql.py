@@ -1,0 +1,3 @@
+"""Reference SQL for DuckDB, used by the tests to check the Spark queries."""
+
+REFERENCE_SQL: dict[str, str] = {}
