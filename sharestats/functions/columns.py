@@ -64,6 +64,31 @@ def null_safe_total(names: Iterable[str]) -> Column:
     return total
 
 
+# Stored band values are short decimals (12.4, 0.145).  Totals and means of
+# them are computed in this decimal type, so that a total of exactly 105 is
+# 105 and not 105.00000000000001, and a mean of exactly 16.075 rounds up.
+EXACT = "decimal(28,10)"
+
+
+def exact(name: str) -> Column:
+    """The stored double as the decimal it was written as (NULL if out of range)."""
+    return F.col(name).try_cast(EXACT)
+
+
+def exact_total(names: Iterable[str]) -> Column:
+    """Exact decimal sum of the columns with NULL counted as 0."""
+    total = None
+    for name in names:
+        term = F.coalesce(exact(name), F.lit(0).cast(EXACT))
+        total = term if total is None else total + term
+    return total
+
+
+def exact_mean(name: str) -> Column:
+    """Exact mean of a column of stored decimals (a decimal)."""
+    return F.avg(exact(name))
+
+
 def strict_total(names: Iterable[str]) -> Column:
     """Sum of the columns; NULL as soon as one of them is NULL."""
     total = None

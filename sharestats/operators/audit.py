@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharestats.functions.columns import BANDS, NATURAL_KEY, raw_band, raw_bands
+from sharestats.functions.columns import BANDS, NATURAL_KEY, exact_total, raw_band, raw_bands
 from sharestats.sources.tables import distinct_records
 
 VALUE_COLUMNS: tuple[str, ...] = tuple(raw_bands()) + ("pop_affected", "prevalence_pct")
@@ -110,11 +110,7 @@ def validity_flags(facts: DataFrame, country_year: DataFrame, diseases: DataFram
     d_ids = diseases.select("disease_id").withColumn("_d_found", F.lit(True))
     with_refs = (facts.join(cy_ids, "cy_id", "left")
                  .join(F.broadcast(d_ids), "disease_id", "left"))
-    total = None
-    for b in bands:
-        c = F.col(raw_band(b))
-        term = F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
-        total = term if total is None else total + term
+    total = exact_total([raw_band(b) for b in bands])
     bad_band = None
     for b in bands:
         term = _out_of_range(raw_band(b), 0.0, 100.0)

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharestats.functions.columns import BANDS, half_up, norm_bands, null_safe_total, raw_band, \
-    raw_bands, strict_total
+from sharestats.functions.columns import (
+    BANDS, exact_total, half_up, norm_bands, raw_band, raw_bands, strict_total,
+)
 from sharestats.sources.tables import distinct_records
 
 
@@ -57,10 +58,11 @@ def null_counts(facts: DataFrame, bands: Sequence[str] = BANDS,
 
 
 def audit_aggregates(sum_col: str, target: float, tolerances: Sequence[float]) -> list:
+    """Mean, minimum and maximum (3 decimals) and tolerance counts of an exact band total."""
     s = F.col(sum_col)
-    aggs = [half_up(F.avg(s), 3).alias("avg_sum_ages"),
-            half_up(F.min(s), 3).alias("min_sum_ages"),
-            half_up(F.max(s), 3).alias("max_sum_ages")]
+    aggs = [half_up(F.avg(s), 3).cast("double").alias("avg_sum_ages"),
+            half_up(F.min(s), 3).cast("double").alias("min_sum_ages"),
+            half_up(F.max(s), 3).cast("double").alias("max_sum_ages")]
     aggs += [F.count_if(F.abs(s - target) > t).alias(f"num_records_off_by_more_than_{int(t)}_pct")
              for t in tolerances]
     return aggs
@@ -70,7 +72,7 @@ def share_sum_audit(facts: DataFrame, bands: Sequence[str] = BANDS, target: floa
                     tolerances: Sequence[float] = (5, 1)) -> DataFrame:
     """How far each record's band total (NULL as 0) is from ``target``."""
     records = distinct_records(facts.select("stat_id", *raw_bands(bands)))
-    sums = records.select(null_safe_total(raw_bands(bands)).alias("sum_ages"))
+    sums = records.select(exact_total(raw_bands(bands)).alias("sum_ages"))
     return sums.agg(F.count(F.lit(1)).alias("total_records"),
                     *audit_aggregates("sum_ages", target, tolerances))
 
@@ -84,10 +86,11 @@ def share_sum_violations(facts: DataFrame, country_year: DataFrame, diseases: Da
     offending rows are joined and shuffled; the top-k is a per-partition
     take-ordered followed by one merge.
     """
-    total = null_safe_total(raw_bands(bands))
+    total = exact_total(raw_bands(bands))
     offending = (facts.select("stat_id", "cy_id", "disease_id", *raw_bands(bands))
                  .withColumn("sum_ages", total)
-                 .filter(F.abs(F.col("sum_ages") - target) > tolerance))
+                 .filter(F.abs(F.col("sum_ages") - target) > tolerance)
+                 .withColumn("sum_ages", F.col("sum_ages").cast("double")))
     joined = (offending.join(country_year.select("cy_id", "country_id", "year"), "cy_id")
               .join(F.broadcast(diseases.select("disease_id", "disease_name")), "disease_id"))
     rows = distinct_records(joined)
@@ -109,7 +112,7 @@ def quality_profile(facts: DataFrame, bands: Sequence[str] = BANDS, weight: str
                     target: float = 100.0, tolerances: Sequence[float] = (5, 1)) -> DataFrame:
     """Row count, distinct diseases, missing values and the band-total audit in one pass."""
     records = distinct_records(facts.select("stat_id", "disease_id", *raw_bands(bands), weight))
-    with_sum = records.withColumn("sum_ages", null_safe_total(raw_bands(bands)))
+    with_sum = records.withColumn("sum_ages", exact_total(raw_bands(bands)))
     return with_sum.agg(
         F.count(F.lit(1)).alias("total_disease_records"),
         F.count_distinct("disease_id").alias("num_distinct_diseases"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharestats.functions.columns import (
-    BANDS, COHORTS, FOCUS_DISEASES, half_up, norm_band, rounded_long, weight_total,
+    BANDS, COHORTS, FOCUS_DISEASES, exact_mean, half_up, norm_band, rounded_long, weight_total,
     weighted_numerator, weighted_share,
 )
 
@@ -269,7 +269,7 @@ def mean_shares_zero_fill(zero_filled: DataFrame, focus: Sequence[str] | None =
                           bands: Sequence[str] = BANDS) -> DataFrame:
     """Unweighted mean of zero-filled shares per focus disease and gender, 2 decimals."""
     out = _in_focus(zero_filled, focus).groupBy(*GROUP).agg(
-        *[half_up(F.avg(norm_band(b)), 2).alias(f"avg_{b}") for b in bands])
+        *[half_up(exact_mean(norm_band(b)), 2).cast("double").alias(f"avg_{b}") for b in bands])
     return _sorted(out, GROUP)
 
 

@@ -25,6 +25,8 @@ CSV_OPTIONS: dict[str, str] = {
     "lineSep": "\n",
     "nullValue": "\\N",
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharestats.functions.columns import BANDS, YEARS, null_safe_total, raw_bands
+from sharestats.functions.columns import BANDS, YEARS, exact_total, raw_bands
 from sharestats.operators.clean import normalized_view
 from sharestats.operators.profile import audit_aggregates
 from sharestats.operators.shares import burden_summary
@@ -109,7 +109,7 @@ def stream_share_sum_audit(spark: SparkSession, source: str, root: str, checkpoi
     complete result row of each micro-batch is committed as a snapshot.
     """
     feed = read_feed(spark, source, max_files_per_trigger).dropDuplicates(["stat_id"])
-    sums = feed.select(null_safe_total(raw_bands(bands)).alias("sum_ages"))
+    sums = feed.select(exact_total(raw_bands(bands)).alias("sum_ages"))
     audit = sums.agg(F.count(F.lit(1)).alias("total_records"),
                      *audit_aggregates("sum_ages", target, tolerances))
     results = SnapshotLog(spark, root)
