@@ -126,6 +126,11 @@ def invalid_row_quarantine(spark: SparkSession, location: str) -> DataFrame:
                                         t.diseases)
 
 
+def late_report_audit(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return audit.late_report_audit(t.facts, t.country_year, t.diseases)
+
+
 # Cleaning and imputation
 
 def dedup_keep_first(spark: SparkSession, location: str) -> DataFrame:

@@ -138,3 +138,31 @@ def invalid_row_quarantine(raw_facts: DataFrame, country_year: DataFrame,
     records = distinct_records(raw_facts)
     flagged = validity_flags(records, country_year, diseases)
     return flagged.filter(any_flag()).select("stat_id", *FLAGS)
+
+
+def late_report_audit(facts: DataFrame, country_year: DataFrame, diseases: DataFrame,
+                      grace_years: int = 1) -> DataFrame:
+    """Per disease, records filed more than ``grace_years`` after the end of their reference year.
+
+    All years; facts need a known country-year and disease.  A record is
+    late when ``reported_at`` is on or after 1 January of ``year + 1 +
+    grace_years``.  ``max_delay_days`` is the longest gap between the end of
+    the reference year and the filing, over all of the disease's records.
+    """
+    rows = distinct_records(
+        facts.select("stat_id", "cy_id", "disease_id", "reported_at")
+        .join(country_year.select("cy_id", "year"), "cy_id")
+        .join(F.broadcast(diseases.select("disease_id", "disease_name")), "disease_id"))
+    year_end = F.make_date(F.col("year"), F.lit(12), F.lit(31))
+    cutoff = F.make_timestamp(F.col("year") + 1 + grace_years, F.lit(1), F.lit(1), F.lit(0),
+                              F.lit(0), F.lit(0), F.lit("UTC"))
+    flagged = rows.select("disease_name", (F.col("reported_at") >= cutoff).alias("late"),
+                          F.datediff(F.to_date(F.col("reported_at")), year_end).alias("delay"))
+    out = flagged.groupBy("disease_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("late")).alias("late_records"),
+        F.max("delay").alias("max_delay_days"))
+    return out.select("disease_name", "records", "late_records",
+                      F.round(F.col("late_records") * 100.0 / F.col("records"), 2)
+                      .alias("late_share_pct"),
+                      F.col("max_delay_days").cast("long")).orderBy("disease_name")

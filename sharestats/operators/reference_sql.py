@@ -435,6 +435,15 @@ SELECT 'vw_disease_gender_age_avg_2010_2020' AS view_name, count(*) AS rows FROM
 UNION ALL SELECT 'vw_disease_overall_age_avg_2010_2020', count(*) FROM coarse
 UNION ALL SELECT 'vw_disease_age_normalized_2010_2020', count(*) FROM norm"""
 
+LATE_REPORT_AUDIT_SQL = f"""WITH {FACTS_CTE},
+r AS (SELECT d.disease_name, c.year, f.reported_at FROM facts f
+      JOIN country_year_stats c ON f.cy_id = c.cy_id JOIN diseases d ON f.disease_id = d.disease_id)
+SELECT disease_name, count(*) AS records,
+       count(*) FILTER (WHERE reported_at >= make_timestamptz(year + 2, 1, 1, 0, 0, 0, 'UTC')) AS late_records,
+       {_r("count(*) FILTER (WHERE reported_at >= make_timestamptz(year + 2, 1, 1, 0, 0, 0, 'UTC')) * 100.0 / count(*)", 2)} AS late_share_pct,
+       CAST(max(CAST(reported_at AS DATE) - make_date(year, 12, 31)) AS BIGINT) AS max_delay_days
+FROM r GROUP BY disease_name ORDER BY disease_name"""
+
 # Query name -> reference SQL.  Queries whose result is approximate, a
 # clustering, or a p-value (DuckDB has no t distribution) have no entry.
 REFERENCE_SQL: dict[str, str] = {
@@ -499,4 +508,5 @@ REFERENCE_SQL: dict[str, str] = {
     "register_views": REGISTER_VIEWS_SQL,
     "stream_ingest_disease_statistics": LOAD_HEALTH_TABLES_SQL,
     "stream_share_sum_audit": SHARE_SUM_AUDIT_SQL,
+    "late_report_audit": LATE_REPORT_AUDIT_SQL,
 }
