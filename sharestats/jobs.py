@@ -131,6 +131,10 @@ def late_report_audit(spark: SparkSession, location: str) -> DataFrame:
     return audit.late_report_audit(t.facts, t.country_year, t.diseases)
 
 
+def gender_spelling_audit(spark: SparkSession, location: str) -> DataFrame:
+    return audit.gender_spelling_audit(_tables(spark, location).facts)
+
+
 # Cleaning and imputation
 
 def dedup_keep_first(spark: SparkSession, location: str) -> DataFrame:
@@ -226,6 +230,17 @@ def child_share_trend_slope(spark: SparkSession, location: str) -> DataFrame:
     return shares.share_trend_slope(_norm(spark, location))
 
 
+def share_trend_by_gender(spark: SparkSession, location: str) -> DataFrame:
+    return shares.share_trend_by_gender(_norm(spark, location))
+
+
+def weighted_prevalence_by_region(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location, with_countries=True)
+    window = _star_join(t.facts, t.country_year, t.diseases,
+                        columns=["disease_id", "country_id", "pop_affected", "prevalence_pct"])
+    return shares.weighted_prevalence_by_region(window, t.countries)
+
+
 def burden_summary(spark: SparkSession, location: str) -> DataFrame:
     return shares.burden_summary(_norm(spark, location))
 

@@ -156,8 +156,9 @@ def late_report_audit(facts: DataFrame, country_year: DataFrame, diseases: DataF
     year_end = F.make_date(F.col("year"), F.lit(12), F.lit(31))
     cutoff = F.make_timestamp(F.col("year") + 1 + grace_years, F.lit(1), F.lit(1), F.lit(0),
                               F.lit(0), F.lit(0), F.lit("UTC"))
+    filed_on = F.date_from_unix_date(F.floor(F.unix_seconds("reported_at") / 86400).cast("int"))
     flagged = rows.select("disease_name", (F.col("reported_at") >= cutoff).alias("late"),
-                          F.datediff(F.to_date(F.col("reported_at")), year_end).alias("delay"))
+                          F.datediff(filed_on, year_end).alias("delay"))
     out = flagged.groupBy("disease_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("late")).alias("late_records"),
@@ -166,3 +167,30 @@ def late_report_audit(facts: DataFrame, country_year: DataFrame, diseases: DataF
                       F.round(F.col("late_records") * 100.0 / F.col("records"), 2)
                       .alias("late_share_pct"),
                       F.col("max_delay_days").cast("long")).orderBy("disease_name")
+
+
+# Spellings read as each cohort once outer white space is removed and case ignored.
+COHORT_SPELLINGS: dict[str, tuple[str, ...]] = {"Male": ("male", "m"), "Female": ("female", "f")}
+
+
+def gender_spelling_audit(facts: DataFrame, cohorts: dict[str, tuple[str, ...]] | None = None
+                          ) -> DataFrame:
+    """Gender values other than the exact cohort labels, with record counts and a likely cohort.
+
+    Reports compare gender exactly, so ``' Male'`` or ``'F'`` fall outside
+    both cohorts; this lists such values (NULL included) for a data owner to
+    map.  ``suggested_cohort`` is the cohort whose spellings match the value
+    trimmed and lower-cased, else NULL.
+    """
+    spellings = cohorts or COHORT_SPELLINGS
+    records = distinct_records(facts.select("stat_id", "gender"))
+    other = records.filter(F.col("gender").isNull() | ~F.col("gender").isin(list(spellings)))
+    counts = other.groupBy("gender").agg(F.count(F.lit(1)).alias("records"))
+    folded = F.lower(F.regexp_replace(F.col("gender"), r"(?U)^\s+|\s+$", ""))
+    suggestion = None
+    for label, forms in spellings.items():
+        cond = folded.isin(list(forms))
+        suggestion = (F.when(cond, F.lit(label)) if suggestion is None
+                      else suggestion.when(cond, F.lit(label)))
+    return counts.select("gender", "records", suggestion.alias("suggested_cohort")) \
+        .orderBy(F.desc("records"), F.asc_nulls_first("gender"))

@@ -444,6 +444,28 @@ SELECT disease_name, count(*) AS records,
        CAST(max(CAST(reported_at AS DATE) - make_date(year, 12, 31)) AS BIGINT) AS max_delay_days
 FROM r GROUP BY disease_name ORDER BY disease_name"""
 
+GENDER_SPELLING_AUDIT_SQL = r"""WITH g AS (SELECT DISTINCT stat_id, gender FROM disease_statistics)
+SELECT gender, count(*) AS records,
+       CASE WHEN lower(regexp_replace(gender, '^\s+|\s+$', '', 'g')) IN ('male', 'm') THEN 'Male'
+            WHEN lower(regexp_replace(gender, '^\s+|\s+$', '', 'g')) IN ('female', 'f') THEN 'Female'
+       END AS suggested_cohort
+FROM g WHERE gender IS NULL OR gender NOT IN ('Male', 'Female')
+GROUP BY gender ORDER BY records DESC, gender NULLS FIRST"""
+
+SHARE_TREND_BY_GENDER_SQL = f"""WITH {NORM_CTE}
+SELECT disease_name, gender, year, {", ".join("%s AS pct_%s_weighted" % (_wshare(b), b) for b in BANDS)},
+       CAST(sum(pop_affected) AS BIGINT) AS total_affected
+FROM norm WHERE pop_affected IS NOT NULL GROUP BY disease_name, gender, year
+ORDER BY disease_name, gender NULLS FIRST, year"""
+
+WEIGHTED_PREVALENCE_BY_REGION_SQL = f"""WITH {WINDOW_CTE}
+SELECT w.disease_name, k.region,
+       {_r("sum(w.pop_affected * w.prevalence_pct) / NULLIF(sum(w.pop_affected), 0)", 3)} AS weighted_prevalence_pct,
+       count(*) AS records, CAST(sum(w.pop_affected) AS BIGINT) AS total_affected
+FROM win w LEFT JOIN countries k ON w.country_id = k.country_id
+WHERE w.pop_affected IS NOT NULL AND w.prevalence_pct IS NOT NULL
+GROUP BY w.disease_name, k.region"""
+
 # Query name -> reference SQL.  Queries whose result is approximate, a
 # clustering, or a p-value (DuckDB has no t distribution) have no entry.
 REFERENCE_SQL: dict[str, str] = {
@@ -509,4 +531,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_ingest_disease_statistics": LOAD_HEALTH_TABLES_SQL,
     "stream_share_sum_audit": SHARE_SUM_AUDIT_SQL,
     "late_report_audit": LATE_REPORT_AUDIT_SQL,
+    "gender_spelling_audit": GENDER_SPELLING_AUDIT_SQL,
+    "share_trend_by_gender": SHARE_TREND_BY_GENDER_SQL,
+    "weighted_prevalence_by_region": WEIGHTED_PREVALENCE_BY_REGION_SQL,
 }

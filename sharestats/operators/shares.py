@@ -143,6 +143,35 @@ def share_trend_all(norm: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
     return out.orderBy("disease_name", "year")
 
 
+def share_trend_by_gender(norm: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
+    """Weighted shares per disease, gender and year; NULL weights dropped."""
+    out = _weighted(norm).groupBy("disease_name", "gender", "year").agg(
+        *[weighted_share(WEIGHT, norm_band(b)).alias(f"pct_{b}_weighted") for b in bands],
+        F.sum(WEIGHT).alias("total_affected"))
+    return out.orderBy(F.asc("disease_name"), F.asc_nulls_first("gender"), F.asc("year"))
+
+
+def weighted_prevalence_by_region(window: DataFrame, countries: DataFrame,
+                                  value: str = "prevalence_pct", digits: int = 3) -> DataFrame:
+    """Population-weighted mean prevalence per disease and region.
+
+    Rows need both a weight and a prevalence.  Like :func:`region_burden`,
+    additive sums are taken per (disease, unit) before the unit-to-region
+    join, so the join sees one row per cell instead of one per record.
+    """
+    rows = window.filter(F.col(WEIGHT).isNotNull() & F.col(value).isNotNull())
+    per_unit = rows.groupBy("disease_name", "country_id").agg(
+        F.sum(F.col(WEIGHT) * F.col(value)).alias("num"), F.sum(WEIGHT).alias("den"),
+        F.count(F.lit(1)).alias("records"))
+    with_region = per_unit.join(countries.select("country_id", "region"), "country_id", "left")
+    out = with_region.groupBy("disease_name", "region").agg(
+        F.sum("num").alias("num"), F.sum("den").alias("den"), F.sum("records").alias("records"))
+    return out.select("disease_name", "region",
+                      half_up(F.try_divide(F.col("num"), F.col("den")), digits)
+                      .alias("weighted_prevalence_pct"),
+                      F.col("records").cast("long"), F.col("den").alias("total_affected"))
+
+
 def year_over_year_change(trend: DataFrame, share: str = "pct_0_18_weighted") -> DataFrame:
     """Change of a yearly share against the calendar year before; gaps break the chain.
 

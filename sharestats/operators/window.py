@@ -52,7 +52,7 @@ def star_join(facts: DataFrame, country_year: DataFrame, diseases: DataFrame,
     """
     base = ["stat_id", "cy_id", "disease_id", "gender", *FACT_VALUE_COLUMNS]
     keep = base if columns is None else ["stat_id", "cy_id", "disease_id"] + [
-        c for c in columns if c not in ("stat_id", "cy_id", "disease_id")]
+        c for c in columns if c in facts.columns and c not in ("stat_id", "cy_id", "disease_id")]
     joined = (facts.select(*keep)
               .join(country_years_in(country_year, years), "cy_id")
               .join(F.broadcast(diseases.select("disease_id", "disease_name")), "disease_id"))

@@ -40,7 +40,7 @@ FACTS = [
 
 def write_golden(spark: SparkSession, folder: str, facts=None) -> str:
     """Write the four tables as Parquet below ``folder``; returns ``folder``."""
-    rows = [r + (T0,) for r in (facts or FACTS)]
+    rows = [r + (T0,) for r in (FACTS if facts is None else facts)]
     spark.createDataFrame(rows, FACT_SCHEMA).write.parquet(f"{folder}/disease_statistics.parquet")
     spark.createDataFrame(COUNTRY_YEARS, COUNTRY_YEAR_SCHEMA).write.parquet(
         f"{folder}/country_year_stats.parquet")
