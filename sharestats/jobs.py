@@ -345,6 +345,11 @@ def full_burden_report(spark: SparkSession, location: str) -> DataFrame:
     return report.full_burden_report(_tables(spark, location), f"{output_root(spark)}/report")
 
 
+def report_suite(spark: SparkSession, location: str) -> DataFrame:
+    """Writes the normalized facts once and every share report from them; returns row counts."""
+    return report.report_suite(_tables(spark, location), f"{output_root(spark)}/reports")
+
+
 def save_normalized_facts(spark: SparkSession, location: str) -> DataFrame:
     return report.save_normalized_facts(_norm(spark, location),
                                         f"{output_root(spark)}/normalized_facts")

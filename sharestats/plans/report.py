@@ -16,6 +16,7 @@ from sharestats.operators.clean import (
     clean_records, group_means_coarse, group_means_fine, normalized_view,
 )
 from sharestats.operators.profile import quality_profile
+from sharestats.operators import shares
 from sharestats.operators.shares import burden_summary
 from sharestats.sources.sinks import (
     append_with_run_time, export_csv, read_csv_export, save_table, write_parquet,
@@ -107,3 +108,36 @@ def data_quality_profile(tables: HealthTables, history_path: str) -> DataFrame:
 
 def session_of(tables: HealthTables) -> SparkSession:
     return tables.facts.sparkSession
+
+
+def report_suite(tables: HealthTables, out_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+    """Materialize the normalized rows once, then write every share report from them.
+
+    The raw feed is read, de-duplicated and imputed a single time: the
+    normalized rows are written partitioned by year, and each report reads
+    that table, which also cuts the lineage of every report to one scan.
+    Returns one row per report with the number of rows written.
+    """
+    norm = normalized_view(tables.facts, tables.country_year, tables.diseases, years)
+    saved = save_normalized_facts(norm, f"{out_dir}/normalized_facts")
+    summary = burden_summary(saved)
+    reports = {
+        "burden_summary": summary,
+        "weighted_shares": shares.weighted_shares(saved),
+        "mean_shares": shares.mean_shares(saved),
+        "absolute_burden": shares.absolute_burden(saved),
+        "rank_by_band": shares.rank_by_band(saved),
+        "cohort_shares_all_bands": shares.cohort_shares(saved, bands=("0_18", "19_35", "36_60",
+                                                                       "61_plus")),
+        "share_trend": shares.share_trend(saved, tables.country_year),
+        "share_trend_all": shares.share_trend_all(saved),
+        "share_trend_by_gender": shares.share_trend_by_gender(saved),
+        "child_share_trend_slope": shares.share_trend_slope(saved),
+        "top_burden": shares.top_burden(summary),
+    }
+    spark = saved.sparkSession
+    written = []
+    for name, df in reports.items():
+        back = write_parquet(df, f"{out_dir}/{name}")
+        written.append((name, back.count()))
+    return spark.createDataFrame(written, "report string, rows long")

@@ -150,3 +150,14 @@ def test_streams_survive_restart(spark, small_dir, scratch_dir):
     summary = feed.stream_burden_summary(spark, landing, t.country_year, t.diseases,
                                          f"{root}/summary", f"{root}/c4", max_files_per_trigger=2)
     assert as_set(summary) == as_set(jobs.burden_summary(spark, small_dir))
+
+
+def test_report_suite_matches_single_reports(spark, small_dir):
+    counts = {r.report: r.rows for r in jobs.report_suite(spark, small_dir).collect()}
+    assert counts["burden_summary"] == jobs.burden_summary(spark, small_dir).count()
+    assert counts["top_burden"] == jobs.top_burden(spark, small_dir).count()
+    root = f"{jobs.output_root(spark)}/reports"
+    saved = spark.read.parquet(f"{root}/weighted_shares")
+    assert as_set(saved) == as_set(jobs.weighted_shares(spark, small_dir))
+    trend = spark.read.parquet(f"{root}/share_trend")
+    assert as_set(trend) == as_set(jobs.share_trend(spark, small_dir))
