@@ -131,6 +131,18 @@ def weighted_share(weight: str, share: str, where: Column | None = None,
     return share_value if digits is None else half_up(share_value, digits)
 
 
+def exact_weighted_share(weight: str, share: str, digits: int = 2) -> Column:
+    """:func:`weighted_share` for stored (short decimal) shares, in decimal arithmetic.
+
+    ``sum(w * p / 100) / sum(w) * 100`` equals ``sum(w * p) / sum(w)``; with
+    ``p`` as the decimal it was written as, a share of exactly 0.145 rounds
+    to 0.15 instead of landing on either side of the tie.
+    """
+    numerator = F.sum(F.col(weight).cast("decimal(19,0)") * exact(share))
+    value = F.try_divide(numerator, F.sum(weight).cast("decimal(20,0)"))
+    return half_up(value, digits).cast("double")
+
+
 def rounded_long(value: Column) -> Column:
     """Round to a whole number, half away from zero, as a bigint."""
     return F.round(value, 0).cast("long")

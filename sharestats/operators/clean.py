@@ -29,7 +29,6 @@ from sharestats.functions.columns import (
     strict_total,
 )
 from sharestats.operators.window import star_join, year_window
-from sharestats.sources.tables import distinct_records
 
 FINE_KEYS: tuple[str, ...] = ("disease_id", "gender")
 COARSE_KEYS: tuple[str, ...] = ("disease_id",)

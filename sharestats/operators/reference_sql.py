@@ -32,6 +32,12 @@ def _wshare(band: str, cond: str | None = None, digits: int | None = 2) -> str:
     return value if digits is None else _r(value, digits)
 
 
+def _exact_wshare(band: str) -> str:
+    value = (f"sum(pop_affected * CAST(norm_{band}_pct AS DECIMAL(28, 10)))"
+             f" / NULLIF(sum(pop_affected), 0)")
+    return f"CAST(round(CAST({value} AS DECIMAL(38, 12)), 2) AS DOUBLE)"
+
+
 def _nan(col: str) -> str:
     return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END AS {col}"
 
@@ -417,16 +423,16 @@ FROM zf WHERE disease_name IN {FOCUS} GROUP BY disease_name, gender
 ORDER BY disease_name, gender NULLS FIRST"""
 
 WEIGHTED_SHARES_ZERO_FILL_SQL = f"""WITH {ZERO_FILL_CTE}
-SELECT disease_name, gender, {", ".join("%s AS weighted_pct_%s" % (_wshare(b), b) for b in BANDS)}
+SELECT disease_name, gender, {", ".join("%s AS weighted_pct_%s" % (_exact_wshare(b), b) for b in BANDS)}
 FROM zf WHERE disease_name IN {FOCUS} GROUP BY disease_name, gender
 ORDER BY disease_name, gender NULLS FIRST"""
 
 RANK_BY_BAND_ZERO_FILL_SQL = f"""WITH {ZERO_FILL_CTE}
-SELECT disease_name, {_wshare('0_18')} AS pct_children FROM zf GROUP BY disease_name
+SELECT disease_name, {_exact_wshare('0_18')} AS pct_children FROM zf GROUP BY disease_name
 ORDER BY pct_children DESC NULLS LAST, disease_name LIMIT 10"""
 
 SHARE_TREND_ZERO_FILL_SQL = f"""WITH {ZERO_FILL_CTE}
-SELECT c.year, {_wshare('0_18')} AS pct_children
+SELECT c.year, {_exact_wshare('0_18')} AS pct_children
 FROM zf v JOIN country_year_stats c ON v.country_id = c.country_id AND v.year = c.year
 WHERE v.disease_name = 'Malaria' GROUP BY c.year ORDER BY c.year"""
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharestats.functions.columns import (
-    BANDS, COHORTS, FOCUS_DISEASES, exact_mean, half_up, norm_band, rounded_long, weight_total,
+    BANDS, COHORTS, FOCUS_DISEASES, exact_mean, exact_weighted_share, half_up, norm_band, rounded_long, weight_total,
     weighted_numerator, weighted_share,
 )
 
@@ -307,19 +307,23 @@ def weighted_shares_zero_fill(zero_filled: DataFrame,
                               bands: Sequence[str] = BANDS) -> DataFrame:
     """Weighted zero-filled shares per focus disease and gender; no weight filter."""
     out = _in_focus(zero_filled, focus).groupBy(*GROUP).agg(
-        *[weighted_share(WEIGHT, norm_band(b)).alias(f"weighted_pct_{b}") for b in bands])
+        *[exact_weighted_share(WEIGHT, norm_band(b)).alias(f"weighted_pct_{b}") for b in bands])
     return _sorted(out, GROUP)
 
 
 def rank_by_band_zero_fill(zero_filled: DataFrame, band: str = "0_18", k: int = 10) -> DataFrame:
     """Top ``k`` diseases by weighted zero-filled child share; NULL shares sort last."""
     cand = zero_filled.groupBy("disease_name").agg(
-        weighted_share(WEIGHT, norm_band(band)).alias("pct_children"))
+        exact_weighted_share(WEIGHT, norm_band(band)).alias("pct_children"))
     return cand.orderBy(F.desc_nulls_last("pct_children"), F.asc("disease_name")).limit(k)
 
 
 def share_trend_zero_fill(zero_filled: DataFrame, country_year: DataFrame,
                           disease: str = "Malaria", band: str = "0_18") -> DataFrame:
-    """Yearly weighted zero-filled share of one band for one disease."""
-    trend = share_trend(zero_filled, country_year, disease, band)
-    return trend.select("year", F.col(f"pct_{band}_weighted").alias("pct_children"))
+    """Yearly weighted zero-filled share of one band for one disease (pairs joined as in
+    :func:`share_trend`), in decimal arithmetic on the stored shares."""
+    rows = zero_filled.filter(F.col("disease_name") == F.lit(disease))
+    joined = rows.join(country_year.select("country_id", "year"), ["country_id", "year"])
+    out = joined.groupBy("year").agg(
+        exact_weighted_share(WEIGHT, norm_band(band)).alias("pct_children"))
+    return out.orderBy("year")

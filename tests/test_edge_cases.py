@@ -74,3 +74,13 @@ def test_cluster_labels_follow_member_profiles(spark, small_dir):
 
 def test_golden_fixture_is_unchanged():
     assert len(FACTS) == 15
+
+
+def test_stored_share_ties_round_up(spark, tmp_path):
+    # Made-up record on the 0-1 scale whose first band sits exactly on a rounding tie.
+    facts = [(1, 1, 1, "Male", 0.145, 0.3, 0.4, 0.155, 3, 1.0)]
+    folder = write_golden(spark, str(tmp_path), facts)
+    weighted = jobs.weighted_shares_zero_fill(spark, folder).first()
+    assert weighted.weighted_pct_0_18 == 0.15
+    assert jobs.mean_shares_zero_fill(spark, folder).first().avg_0_18 == 0.15
+    assert jobs.rank_by_band_zero_fill(spark, folder).first().pct_children == 0.15
