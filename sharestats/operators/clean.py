@@ -28,6 +28,7 @@ from sharestats.functions.columns import (
     BANDS, IMPUTED_NAMES, NATURAL_KEY, YEARS, norm_band, orig_band, raw_band, raw_bands,
     strict_total,
 )
+from sharestats.functions.joins import checked_lookup
 from sharestats.operators.window import star_join, year_window
 
 FINE_KEYS: tuple[str, ...] = ("disease_id", "gender")
@@ -92,18 +93,20 @@ def top_supported_groups(fine: DataFrame, diseases: DataFrame, k: int = 20) -> D
 def with_group_means(window: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
     """Window rows with the disease-and-gender (``fine_*``) and disease (``coarse_*``) band means.
 
-    The means are keyed by disease (a fixed-size dimension) and gender, so
-    they are broadcast and the fact rows are never shuffled by the skewed
-    disease key.  The join on gender is a plain equi-join, so a NULL gender
-    finds no gender mean.  Both levels come from one aggregation of the
-    window: per (disease, gender) sums and counts, rolled up per disease.
+    Both levels come from one aggregation of the window: per (disease,
+    gender) sums and counts, rolled up per disease.  That aggregate has one
+    row per disease and gender spelling, so it is materialized once and,
+    after a size check, broadcast: the fact rows are then never shuffled by
+    the skewed disease key.  The join on gender is a plain equi-join, so a
+    NULL gender finds no gender mean.
     """
-    sums = band_sums(window, FINE_KEYS, bands)
+    sums = checked_lookup(band_sums(window, FINE_KEYS, bands))
     fine = _divide(sums, FINE_KEYS, bands).select(
         *FINE_KEYS, *[F.col(_mean_name(b)).alias(f"fine_{b}") for b in bands])
     coarse = means_from_sums(sums, COARSE_KEYS, bands).select(
         *COARSE_KEYS, *[F.col(_mean_name(b)).alias(f"coarse_{b}") for b in bands])
-    return (window.join(F.broadcast(fine), list(FINE_KEYS), "left")
+    return (window.join(fine, list(FINE_KEYS), "left")
+            # one row per disease of the fixed-size disease dimension
             .join(F.broadcast(coarse), list(COARSE_KEYS), "left"))
 
 
@@ -223,10 +226,11 @@ def impute_complete_case(facts: DataFrame, bands: Sequence[str] = BANDS,
     """Fill NULL bands with the group's complete-case mean; groups without one keep NULLs.
 
     ``facts`` must hold one row per record.  The means have one row per
-    disease id and are broadcast; the left join keeps every fact.
+    disease id; they are materialized and broadcast after a size check, and
+    the left join keeps every fact.
     """
-    means = complete_case_means(facts, bands, by)
-    joined = facts.join(F.broadcast(means), by, "left")
+    means = checked_lookup(complete_case_means(facts, bands, by))
+    joined = facts.join(means, by, "left")
     filled = {raw_band(b): F.coalesce(F.col(raw_band(b)), F.col(f"cc_{b}")) for b in bands}
     return joined.select(*[filled.get(c, F.col(c)).alias(c) for c in facts.columns])
 
