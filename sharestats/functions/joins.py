@@ -16,11 +16,12 @@ def checked_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFr
 
     The lookup is written as a reliable checkpoint to the session's shared
     folder (so a lost executor does not recompute it and its lineage is
-    cut), counted from there, and hinted for broadcast only if it has at
-    most ``max_rows`` rows; a larger lookup is joined with a shuffle.
+    cut); the count that checks its size is the job that materializes it.
+    It is hinted for broadcast only if it has at most ``max_rows`` rows; a
+    larger lookup is joined with a shuffle.
     """
     work_dir(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
+    frozen = df.checkpoint(eager=False)
     if frozen.count() <= max_rows:
         return F.broadcast(frozen)
     return frozen
