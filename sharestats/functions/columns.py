@@ -19,6 +19,8 @@ IMPUTED_NAMES: dict[str, str] = {"0_18": "a0", "19_35": "a19", "36_60": "a36", "
 
 # The five diseases the focus reports cover, exact names as stored.
 FOCUS_DISEASES: tuple[str, ...] = ("Malaria", "Diabetes", "HIV/AIDS", "Tuberculosis", "COVID-19")
+# The disease whose yearly child share the trend reports follow.
+TREND_DISEASE = "Malaria"
 
 # The analysis window: reference years 2010 to 2020, both included.
 YEARS: tuple[int, int] = (2010, 2020)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharestats.functions.columns import BANDS
+from sharestats.functions.columns import BANDS, FOCUS_DISEASES, TREND_DISEASE
 from sharestats.operators import audit, clean, compare, profile, shares, sketches
 from sharestats.operators.clusters import age_profile_clusters
 from sharestats.operators.window import star_join as _star_join
@@ -36,9 +36,10 @@ def _window(spark, location):
     return _star_join(t.facts, t.country_year, t.diseases)
 
 
-def _norm(spark, location):
+def _norm(spark, location, disease_names=None):
     t = _tables(spark, location)
-    return clean.normalized_view(t.facts, t.country_year, t.diseases)
+    return clean.normalized_view(t.facts, t.country_year, t.diseases,
+                                 disease_names=disease_names)
 
 
 def _zero_filled(spark, location):
@@ -189,15 +190,15 @@ def clean_disease_statistics(spark: SparkSession, location: str) -> DataFrame:
 # Weighted shares and rankings
 
 def mean_shares(spark: SparkSession, location: str) -> DataFrame:
-    return shares.mean_shares(_norm(spark, location))
+    return shares.mean_shares(_norm(spark, location, FOCUS_DISEASES))
 
 
 def weighted_shares(spark: SparkSession, location: str) -> DataFrame:
-    return shares.weighted_shares(_norm(spark, location))
+    return shares.weighted_shares(_norm(spark, location, FOCUS_DISEASES))
 
 
 def absolute_burden(spark: SparkSession, location: str) -> DataFrame:
-    return shares.absolute_burden(_norm(spark, location))
+    return shares.absolute_burden(_norm(spark, location, FOCUS_DISEASES))
 
 
 def rank_by_band(spark: SparkSession, location: str) -> DataFrame:
@@ -214,8 +215,9 @@ def cohort_shares_all_bands(spark: SparkSession, location: str) -> DataFrame:
 
 def share_trend(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
-    return shares.share_trend(clean.normalized_view(t.facts, t.country_year, t.diseases),
-                              t.country_year)
+    norm = clean.normalized_view(t.facts, t.country_year, t.diseases,
+                                 disease_names=[TREND_DISEASE])
+    return shares.share_trend(norm, t.country_year, disease=TREND_DISEASE)
 
 
 def share_trend_all(spark: SparkSession, location: str) -> DataFrame:

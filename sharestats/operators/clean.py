@@ -156,8 +156,17 @@ def normalize_shares(imputed: DataFrame, bands: Sequence[str] = BANDS) -> DataFr
 
 
 def normalized_view(facts: DataFrame, country_year: DataFrame, diseases: DataFrame,
-                    years: Sequence[int] = YEARS) -> DataFrame:
-    """Window rows -> hierarchical imputation -> shares scaled to 100."""
+                    years: Sequence[int] = YEARS,
+                    disease_names: Sequence[str] | None = None) -> DataFrame:
+    """Window rows -> hierarchical imputation -> shares scaled to 100.
+
+    ``disease_names`` keeps only those diseases.  A disease's means depend
+    on its own records alone, so restricting the disease dimension before
+    the join gives the same rows for those diseases, while the scan, the
+    copy-removal shuffle and the means job only see their records.
+    """
+    if disease_names is not None:
+        diseases = diseases.filter(F.col("disease_name").isin(list(disease_names)))
     return normalize_shares(impute_hierarchical(star_join(facts, country_year, diseases, years)))
 
 

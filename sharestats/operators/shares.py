@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharestats.functions.columns import (
-    BANDS, COHORTS, FOCUS_DISEASES, exact_mean, exact_weighted_share, half_up, norm_band, rounded_long, weight_total,
-    weighted_numerator, weighted_share,
+    BANDS, COHORTS, FOCUS_DISEASES, TREND_DISEASE, exact_mean, exact_weighted_share, half_up,
+    norm_band, rounded_long, weight_total, weighted_numerator, weighted_share,
 )
 
 WEIGHT = "pop_affected"
@@ -104,7 +104,7 @@ def cohort_shares(norm: DataFrame, bands: Sequence[str] = ("0_18",),
     return out.orderBy(by)
 
 
-def share_trend(norm: DataFrame, country_year: DataFrame, disease: str = "Malaria",
+def share_trend(norm: DataFrame, country_year: DataFrame, disease: str = TREND_DISEASE,
                 band: str = "0_18") -> DataFrame:
     """Weighted share of one band per year for one disease; no weight filter.
 
@@ -319,7 +319,7 @@ def rank_by_band_zero_fill(zero_filled: DataFrame, band: str = "0_18", k: int =
 
 
 def share_trend_zero_fill(zero_filled: DataFrame, country_year: DataFrame,
-                          disease: str = "Malaria", band: str = "0_18") -> DataFrame:
+                          disease: str = TREND_DISEASE, band: str = "0_18") -> DataFrame:
     """Yearly weighted zero-filled share of one band for one disease (pairs joined as in
     :func:`share_trend`), in decimal arithmetic on the stored shares."""
     rows = zero_filled.filter(F.col("disease_name") == F.lit(disease))

@@ -84,3 +84,17 @@ def test_stored_share_ties_round_up(spark, tmp_path):
     assert weighted.weighted_pct_0_18 == 0.15
     assert jobs.mean_shares_zero_fill(spark, folder).first().avg_0_18 == 0.15
     assert jobs.rank_by_band_zero_fill(spark, folder).first().pct_children == 0.15
+
+
+def test_disease_subset_keeps_the_full_view_rows(spark, odd_dir):
+    from sharestats.functions.columns import FOCUS_DISEASES
+    from sharestats.operators.clean import normalized_view
+    from sharestats.sources.tables import load_tables
+
+    t = load_tables(spark, odd_dir)
+    full = normalized_view(t.facts, t.country_year, t.diseases)
+    full = full.filter(full.disease_name.isin(list(FOCUS_DISEASES)))
+    subset = normalized_view(t.facts, t.country_year, t.diseases, disease_names=FOCUS_DISEASES)
+    assert subset.count() > 0
+    assert sorted(map(tuple, subset.collect()), key=repr) == \
+        sorted(map(tuple, full.collect()), key=repr)
