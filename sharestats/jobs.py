@@ -273,6 +273,12 @@ def doctors_vs_child_share(spark: SparkSession, location: str) -> DataFrame:
     return shares.doctors_vs_child_share(norm, t.country_year)
 
 
+def band_share_by_doctor_density(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    norm = clean.normalized_view(t.facts, t.country_year, t.diseases)
+    return shares.band_share_by_doctor_density(norm, t.country_year)
+
+
 def disease_age_profile_clusters(spark: SparkSession, location: str) -> DataFrame:
     return age_profile_clusters(_norm(spark, location))
 

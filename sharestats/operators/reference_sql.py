@@ -391,6 +391,23 @@ SELECT disease_name, count(*) AS n_cells,
          AS slope_child_share_per_doctor
 FROM p GROUP BY disease_name"""
 
+# Doctor-density bands by lower bound: under 1, 1-2, 2-3, 3-5, 5 or more.
+BAND_SHARE_BY_DOCTOR_DENSITY_SQL = f"""WITH {NORM_CTE},
+doc AS (SELECT country_id, year, avg(doctors_per_1000) AS d FROM country_year_stats
+        GROUP BY country_id, year),
+rows AS (
+  SELECT n.*, CASE WHEN doc.d IS NULL THEN NULL WHEN doc.d >= 5 THEN 5.0 WHEN doc.d >= 3 THEN 3.0
+                WHEN doc.d >= 2 THEN 2.0 WHEN doc.d >= 1 THEN 1.0 ELSE 0.0 END AS doctors_from
+  FROM norm n LEFT JOIN doc ON n.country_id = doc.country_id AND n.year = doc.year
+  WHERE n.pop_affected IS NOT NULL)
+SELECT disease_name, doctors_from,
+       CASE doctors_from WHEN 0.0 THEN 1.0 WHEN 1.0 THEN 2.0 WHEN 2.0 THEN 3.0
+                         WHEN 3.0 THEN 5.0 END AS doctors_to,
+       count(DISTINCT (country_id, year)) AS unit_years, count(*) AS records,
+       {", ".join(_wshare(b) + f" AS pct_{b}_weighted" for b in BANDS)},
+       sum(pop_affected) AS total_pop_affected
+FROM rows GROUP BY disease_name, doctors_from"""
+
 COHORT_STATS_CTE = f"""{WINDOW_CTE},
 stats AS (
   SELECT disease_id, disease_name, gender, avg(prevalence_pct) AS mean_prev,
@@ -540,4 +557,5 @@ REFERENCE_SQL: dict[str, str] = {
     "gender_spelling_audit": GENDER_SPELLING_AUDIT_SQL,
     "share_trend_by_gender": SHARE_TREND_BY_GENDER_SQL,
     "weighted_prevalence_by_region": WEIGHTED_PREVALENCE_BY_REGION_SQL,
+    "band_share_by_doctor_density": BAND_SHARE_BY_DOCTOR_DENSITY_SQL,
 }

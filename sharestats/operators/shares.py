@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharestats.functions.columns import (
@@ -294,6 +294,57 @@ def doctors_vs_child_share(norm: DataFrame, country_year: DataFrame,
         F.try_divide(F.col("cov"), F.col("var_d")).alias("slope_child_share_per_doctor"))
 
 
+# Doctor-density bands in physicians per 1,000 inhabitants, by lower bound:
+# under 1, 1 to 2, 2 to 3, 3 to 5, and 5 or more.
+DOCTOR_DENSITY_BOUNDS: tuple[float, ...] = (0.0, 1.0, 2.0, 3.0, 5.0)
+
+
+def _density_band(density: str, bounds: Sequence[float]) -> tuple[Column, Column]:
+    """Lower and upper bound of the band holding ``density`` (upper NULL for the last band).
+
+    Values under the second bound fall into the first band; a NULL density
+    has NULL bounds.
+    """
+    lower = F.lit(float(bounds[0]))
+    upper = F.lit(float(bounds[1])) if len(bounds) > 1 else F.lit(None).cast("double")
+    for i, lo in enumerate(bounds[1:], start=1):
+        hi = bounds[i + 1] if i + 1 < len(bounds) else None
+        hit = F.col(density) >= F.lit(float(lo))
+        lower = F.when(hit, F.lit(float(lo))).otherwise(lower)
+        upper = F.when(hit, F.lit(hi).cast("double")).otherwise(upper)
+    known = F.col(density).isNotNull()
+    return F.when(known, lower), F.when(known, upper)
+
+
+def band_share_by_doctor_density(norm: DataFrame, country_year: DataFrame,
+                                 bounds: Sequence[float] = DOCTOR_DENSITY_BOUNDS,
+                                 bands: Sequence[str] = BANDS) -> DataFrame:
+    """Weighted band shares per disease and doctor-density band; NULL weights dropped.
+
+    A record's density is the mean ``doctors_per_1000`` over the
+    country-year rows of its (country, year); records of a country-year
+    without a known density form their own band with NULL bounds.  The
+    records are first reduced to one cell per (disease, country, year)
+    holding weighted sums, so the join with the densities and the second
+    aggregation only see cells, never records.
+    """
+    cells = _weighted(norm).groupBy("disease_name", "country_id", "year").agg(
+        *[F.sum(F.col(WEIGHT) * F.col(norm_band(b)) / 100).alias(f"_n_{b}") for b in bands],
+        F.sum(WEIGHT).alias("_w"), F.count(F.lit(1)).alias("_records"))
+    doctors = country_year.groupBy("country_id", "year").agg(
+        F.avg("doctors_per_1000").alias("_d"))
+    lower, upper = _density_band("_d", bounds)
+    banded = (cells.join(doctors, ["country_id", "year"], "left")
+              .withColumns({"doctors_from": lower, "doctors_to": upper}))
+    out = banded.groupBy("disease_name", "doctors_from", "doctors_to").agg(
+        F.count(F.lit(1)).alias("unit_years"),
+        F.sum("_records").alias("records"),
+        *[half_up(F.try_divide(F.sum(f"_n_{b}"), F.sum("_w")) * 100, 2).alias(f"pct_{b}_weighted")
+          for b in bands],
+        F.sum("_w").alias("total_pop_affected"))
+    return _sorted(out, ("disease_name", "doctors_from"))
+
+
 def mean_shares_zero_fill(zero_filled: DataFrame, focus: Sequence[str] | None = FOCUS_DISEASES,
                           bands: Sequence[str] = BANDS) -> DataFrame:
     """Unweighted mean of zero-filled shares per focus disease and gender, 2 decimals."""
