@@ -1,4 +1,4 @@
-"""Size-checked broadcast of small lookup tables."""
+"""Size-checked broadcast of small lookup tables, and materialized aggregates."""
 
 from __future__ import annotations
 
@@ -25,3 +25,14 @@ def checked_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFr
     if frozen.count() <= max_rows:
         return F.broadcast(frozen)
     return frozen
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write an aggregate once to the session's shared folder and read it from there.
+
+    For an aggregate that a plan reads twice (a self-join): without it,
+    both branches would re-run the scan and shuffles below the aggregate.
+    The checkpoint is reliable, so a lost executor does not recompute it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -24,6 +24,7 @@ from sharestats.functions.columns import (
     BANDS, COHORTS, FOCUS_DISEASES, TREND_DISEASE, exact_mean, exact_weighted_share, half_up,
     norm_band, rounded_long, weight_total, weighted_numerator, weighted_share,
 )
+from sharestats.functions.joins import materialized
 
 WEIGHT = "pop_affected"
 GROUP = ("disease_name", "gender")
@@ -238,8 +239,12 @@ def rank_within(df: DataFrame, group: str, value: str, rank_name: str) -> DataFr
 
 def country_rank_within_disease(child_burden: DataFrame,
                                 share: str = "pct_0_18_weighted") -> DataFrame:
-    """Rank units within each disease by their rounded weighted child share, highest first."""
-    present = child_burden.filter(F.col(share).isNotNull())
+    """Rank units within each disease by their rounded weighted child share, highest first.
+
+    The per-unit shares (one row per disease and unit) are materialized
+    once, since the ranking reads them twice.
+    """
+    present = materialized(child_burden.filter(F.col(share).isNotNull()))
     ranked = rank_within(present, "disease_name", share, "child_share_rank")
     return ranked.select("disease_name", "country_id", "country_name", share, "total_affected",
                          "child_share_rank")

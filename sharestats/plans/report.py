@@ -6,6 +6,7 @@ Only these functions (and the sinks they call) trigger Spark actions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,13 +107,15 @@ def data_quality_profile(tables: HealthTables, history_path: str) -> DataFrame:
     return row
 
 
-def report_suite(tables: HealthTables, out_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+def report_suite(tables: HealthTables, out_dir: str, years: Sequence[int] = YEARS,
+                 parallel_reports: int = 4) -> DataFrame:
     """Materialize the normalized rows once, then write every share report from them.
 
     The raw feed is read, de-duplicated and imputed a single time: the
     normalized rows are written partitioned by year, and each report reads
     that table, which also cuts the lineage of every report to one scan.
-    Returns one row per report with the number of rows written.
+    Up to ``parallel_reports`` report jobs run at the same time.  Returns
+    one row per report with the number of rows written.
     """
     norm = normalized_view(tables.facts, tables.country_year, tables.diseases, years)
     saved = save_normalized_facts(norm, f"{out_dir}/normalized_facts")
@@ -132,8 +135,13 @@ def report_suite(tables: HealthTables, out_dir: str, years: Sequence[int] = YEAR
         "top_burden": shares.top_burden(summary),
     }
     spark = saved.sparkSession
-    written = []
-    for name, df in reports.items():
-        back = write_parquet(df, f"{out_dir}/{name}")
-        written.append((name, back.count()))
+
+    def write(name: str) -> tuple[str, int]:
+        back = write_parquet(reports[name], f"{out_dir}/{name}")
+        return name, back.count()
+
+    # The reports are independent jobs over the same table; submitting them
+    # from several threads lets the scheduler run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        written = list(pool.map(write, reports))
     return spark.createDataFrame(written, "report string, rows long")
