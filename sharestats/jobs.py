@@ -27,8 +27,14 @@ def output_root(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/sharestats"
 
 
+# Session setting naming a collation for the text columns (e.g. UNICODE_CI_AI);
+# unset means names compare exactly.
+COLLATION_SETTING = "sharestats.collation"
+
+
 def _tables(spark, location, with_countries=False):
-    return load_tables(spark, location, with_countries)
+    collation = spark.conf.get(COLLATION_SETTING, None) or None
+    return load_tables(spark, location, with_countries, collation=collation)
 
 
 def _window(spark, location):

@@ -71,6 +71,15 @@ NAN_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Text columns that reports filter, join or group on by value.
+TEXT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "disease_statistics": ("gender",),
+    "country_year_stats": (),
+    "countries": ("country_name", "region"),
+    "diseases": ("disease_name",),
+}
+
+
 class SchemaMismatchError(ValueError):
     """A stored table does not have the declared columns and types."""
 
@@ -99,11 +108,24 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one table with its declared schema; NaN measures become NULL."""
+def with_collation(df: DataFrame, columns: tuple[str, ...], collation: str | None) -> DataFrame:
+    """The text ``columns`` under ``collation`` (e.g. ``UNICODE_CI_AI``); unchanged for None."""
+    if collation is None or not columns:
+        return df
+    return df.select(*[F.collate(F.col(c), collation).alias(c) if c in columns else F.col(c)
+                       for c in df.columns])
+
+
+def read_table(spark: SparkSession, location: str, name: str,
+               collation: str | None = None) -> DataFrame:
+    """Read one table with its declared schema; NaN measures become NULL.
+
+    With ``collation``, the text columns compare, group and join under that
+    collation instead of exactly.
+    """
     df = spark.read.parquet(table_path(location, name))
     check_schema(df, SCHEMAS[name], name)
-    return clean_measures(df, NAN_COLUMNS[name])
+    return with_collation(clean_measures(df, NAN_COLUMNS[name]), TEXT_COLUMNS[name], collation)
 
 
 @dataclass(frozen=True)
@@ -116,17 +138,25 @@ class HealthTables:
     countries: DataFrame | None = None
 
 
-def load_tables(spark: SparkSession, location: str, with_countries: bool = False) -> HealthTables:
+def load_tables(spark: SparkSession, location: str, with_countries: bool = False,
+                collation: str | None = None) -> HealthTables:
     """Resolve and type the base tables of one location.
 
     Nothing is read beyond file footers until an action runs, so column
-    pruning and filter pushdown reach the Parquet scans.
+    pruning and filter pushdown reach the Parquet scans.  Names (gender,
+    disease, country, region) compare exactly by default; a ``collation``
+    such as ``UNICODE_CI_AI`` makes every filter, grouping and join on them
+    ignore case and accents, as the original database's default collation
+    did, so "malaria" and "Malaria" form one disease.
     """
+    def read(name: str) -> DataFrame:
+        return read_table(spark, location, name, collation)
+
     return HealthTables(
-        facts=read_table(spark, location, "disease_statistics"),
-        country_year=read_table(spark, location, "country_year_stats"),
-        diseases=read_table(spark, location, "diseases"),
-        countries=read_table(spark, location, "countries") if with_countries else None,
+        facts=read("disease_statistics"),
+        country_year=read("country_year_stats"),
+        diseases=read("diseases"),
+        countries=read("countries") if with_countries else None,
     )
 
 

@@ -38,12 +38,13 @@ FACTS = [
 ]
 
 
-def write_golden(spark: SparkSession, folder: str, facts=None) -> str:
+def write_golden(spark: SparkSession, folder: str, facts=None, diseases=None) -> str:
     """Write the four tables as Parquet below ``folder``; returns ``folder``."""
     rows = [r + (T0,) for r in (FACTS if facts is None else facts)]
     spark.createDataFrame(rows, FACT_SCHEMA).write.parquet(f"{folder}/disease_statistics.parquet")
     spark.createDataFrame(COUNTRY_YEARS, COUNTRY_YEAR_SCHEMA).write.parquet(
         f"{folder}/country_year_stats.parquet")
     spark.createDataFrame(COUNTRIES, COUNTRY_SCHEMA).write.parquet(f"{folder}/countries.parquet")
-    spark.createDataFrame(DISEASES, DISEASE_SCHEMA).write.parquet(f"{folder}/diseases.parquet")
+    spark.createDataFrame(DISEASES if diseases is None else diseases, DISEASE_SCHEMA).write.parquet(
+        f"{folder}/diseases.parquet")
     return folder

@@ -98,3 +98,25 @@ def test_disease_subset_keeps_the_full_view_rows(spark, odd_dir):
     assert subset.count() > 0
     assert sorted(map(tuple, subset.collect()), key=repr) == \
         sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_collation_setting_merges_name_spellings(spark, tmp_path):
+    # Made-up records: one disease stored under two spellings, genders in odd case.
+    diseases = [(1, "malaria"), (2, "Diabetes"), (4, "MALARIA")]
+    facts = [(1, 1, 1, "male", 60.0, 20.0, 10.0, 10.0, 1000, 10.0),
+             (2, 1, 4, "Male", 40.0, 20.0, 30.0, 10.0, 1000, 14.0),
+             (3, 1, 2, "FEMALE", 40.0, 20.0, 30.0, 10.0, 1000, 14.0)]
+    folder = write_golden(spark, str(tmp_path), facts, diseases)
+    exact = jobs.weighted_shares(spark, folder).collect()
+    assert [(r.disease_name, r.gender) for r in exact] == [("Diabetes", "FEMALE")]
+    spark.conf.set(jobs.COLLATION_SETTING, "UNICODE_CI_AI")
+    try:
+        folded = jobs.weighted_shares(spark, folder).collect()
+        cohorts = jobs.cohort_shares(spark, folder).collect()
+    finally:
+        spark.conf.unset(jobs.COLLATION_SETTING)
+    assert [(r.disease_name.lower(), r.gender.lower(), r.weighted_pct_0_18,
+             r.total_pop_affected_in_group) for r in folded] == [
+        ("diabetes", "female", 40.0, 1000), ("malaria", "male", 50.0, 2000)]
+    assert [(r.disease_name.lower(), r.male_pct_0_18, r.female_pct_0_18) for r in cohorts] == [
+        ("diabetes", None, 40.0), ("malaria", 50.0, None)]
