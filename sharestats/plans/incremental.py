@@ -13,40 +13,13 @@ in mind.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharestats.operators.clean import attach_natural_key, keep_first
 from sharestats.plans.snapshots import SnapshotLog
-from sharestats.sources.tables import distinct_records
-
-
-class SnapshotMerger:
-    """Fold batches into a table below ``root`` with ``combine(current, batch)``."""
-
-    def __init__(self, spark: SparkSession, root: str,
-                 combine: Callable[[DataFrame | None, DataFrame], DataFrame]):
-        self.spark = spark
-        self.log = SnapshotLog(spark, root)
-        self.combine = combine
-
-    def current(self) -> DataFrame | None:
-        return self.log.read_latest()
-
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch; returns False when ``batch_id`` was already merged."""
-        if batch_id in self.log.committed_batches():
-            return False
-        self.log.commit(self.combine(self.current(), batch), batch_id)
-        return True
-
-
-def union_distinct(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Current records plus the batch's new ones, one row per ``stat_id``."""
-    combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    return distinct_records(combined)
 
 
 class KeepFirstMerger:

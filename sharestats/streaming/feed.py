@@ -19,7 +19,7 @@ from sharestats.functions.columns import BANDS, YEARS, exact_total, raw_bands
 from sharestats.operators.clean import normalized_view
 from sharestats.operators.profile import audit_aggregates
 from sharestats.operators.shares import burden_summary
-from sharestats.plans.incremental import KeepFirstMerger, SnapshotMerger, union_distinct
+from sharestats.plans.incremental import KeepFirstMerger
 from sharestats.plans.snapshots import SnapshotLog
 from sharestats.sources.tables import FACT_MEASURES, FACT_SCHEMA, clean_measures
 
@@ -79,23 +79,28 @@ def stream_burden_summary(spark: SparkSession, source: str, country_year: DataFr
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the disease-and-gender summary current as records arrive.
 
-    The imputation means depend on every record read so far, so each
-    micro-batch first lands its new records and then recomputes the summary
-    from all landed records, committing it as a new snapshot.
+    Streaming de-duplication on ``stat_id`` lets each record through once,
+    so a micro-batch only appends its new records to the landed table, in a
+    folder named by its batch id (a replayed micro-batch rewrites just that
+    folder with the same rows).  The imputation means depend on every record
+    read so far, so the summary is then recomputed from all landed records
+    and committed as a new snapshot.
     """
-    landing = SnapshotMerger(spark, f"{root}/records", union_distinct)
+    records = f"{root}/records"
     summaries = SnapshotLog(spark, f"{root}/summary")
+    columns = [f.name for f in FACT_SCHEMA.fields]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         key = f"micro-{batch_id}"
-        landing.merge(batch, key)
-        if key not in summaries.committed_batches():
-            records = landing.current()
-            summaries.commit(burden_summary(normalized_view(records, country_year, diseases,
-                                                            years)), key)
+        if key in summaries.committed_batches():
+            return
+        batch.select(*columns).write.mode("overwrite").parquet(f"{records}/batch={batch_id}")
+        landed = spark.read.parquet(records).select(*columns)
+        summaries.commit(burden_summary(normalized_view(landed, country_year, diseases, years)),
+                         key)
 
-    _run(read_feed(spark, source, max_files_per_trigger).writeStream
-         .foreachBatch(update).option("checkpointLocation", checkpoint))
+    feed = read_feed(spark, source, max_files_per_trigger).dropDuplicates(["stat_id"])
+    _run(feed.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
     return summaries.read_latest()
 
 
