@@ -285,6 +285,10 @@ def band_share_by_doctor_density(spark: SparkSession, location: str) -> DataFram
     return shares.band_share_by_doctor_density(norm, t.country_year)
 
 
+def imputation_effect_on_shares(spark: SparkSession, location: str) -> DataFrame:
+    return shares.imputation_effect(_norm(spark, location))
+
+
 def disease_age_profile_clusters(spark: SparkSession, location: str) -> DataFrame:
     return age_profile_clusters(_norm(spark, location))
 

@@ -408,6 +408,19 @@ SELECT disease_name, doctors_from,
        sum(pop_affected) AS total_pop_affected
 FROM rows GROUP BY disease_name, doctors_from"""
 
+def _effect_cols(band: str) -> str:
+    imputed = _wshare(band, digits=None)
+    zero = (f"sum(pop_affected * coalesce(orig_{band}_pct, 0) / 100)"
+            f" / NULLIF(sum(pop_affected), 0) * 100")
+    return (f"{_r(imputed, 2)} AS pct_{band}_imputed, {_r(zero, 2)} AS pct_{band}_zero_filled, "
+            f"{_r(f'({imputed}) - ({zero})', 2)} AS shift_{band}")
+
+
+IMPUTATION_EFFECT_ON_SHARES_SQL = f"""WITH {NORM_CTE}
+SELECT disease_name, gender, count(*) AS weighted_records,
+       {", ".join(_effect_cols(b) for b in BANDS)}
+FROM norm WHERE pop_affected IS NOT NULL GROUP BY disease_name, gender"""
+
 COHORT_STATS_CTE = f"""{WINDOW_CTE},
 stats AS (
   SELECT disease_id, disease_name, gender, avg(prevalence_pct) AS mean_prev,
@@ -558,4 +571,5 @@ REFERENCE_SQL: dict[str, str] = {
     "share_trend_by_gender": SHARE_TREND_BY_GENDER_SQL,
     "weighted_prevalence_by_region": WEIGHTED_PREVALENCE_BY_REGION_SQL,
     "band_share_by_doctor_density": BAND_SHARE_BY_DOCTOR_DENSITY_SQL,
+    "imputation_effect_on_shares": IMPUTATION_EFFECT_ON_SHARES_SQL,
 }

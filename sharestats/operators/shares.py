@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sharestats.functions.columns import (
     BANDS, COHORTS, FOCUS_DISEASES, TREND_DISEASE, exact_mean, exact_weighted_share, half_up,
-    norm_band, rounded_long, weight_total, weighted_numerator, weighted_share,
+    norm_band, orig_band, rounded_long, weight_total, weighted_numerator, weighted_share,
 )
 from sharestats.functions.joins import materialized
 
@@ -299,6 +299,27 @@ def doctors_vs_child_share(norm: DataFrame, country_year: DataFrame,
         F.try_divide(F.col("cov"), F.col("var_d")).alias("slope_child_share_per_doctor"))
 
 
+def imputation_effect(norm: DataFrame, by: Sequence[str] = GROUP,
+                      bands: Sequence[str] = BANDS) -> DataFrame:
+    """Weighted shares under hierarchical imputation next to zero fill, per group.
+
+    Both come from the normalized rows in one aggregation: the imputed share
+    uses ``norm_{b}_pct``, the zero-filled one the original band with a
+    missing value read as 0 and no rescaling.  ``shift_{b}`` is the imputed
+    minus the zero-filled share, rounded after subtracting.  NULL weights
+    are dropped first.
+    """
+    aggs = [F.count(F.lit(1)).alias("weighted_records")]
+    for b in bands:
+        imputed = weighted_share(WEIGHT, norm_band(b), digits=None)
+        zero_term = F.col(WEIGHT) * F.coalesce(F.col(orig_band(b)), F.lit(0.0)) / 100
+        zero = F.try_divide(F.sum(zero_term), F.sum(WEIGHT)) * 100
+        aggs += [half_up(imputed, 2).alias(f"pct_{b}_imputed"),
+                 half_up(zero, 2).alias(f"pct_{b}_zero_filled"),
+                 half_up(imputed - zero, 2).alias(f"shift_{b}")]
+    return _sorted(_weighted(norm).groupBy(*by).agg(*aggs), by)
+
+
 # Doctor-density bands in physicians per 1,000 inhabitants, by lower bound:
 # under 1, 1 to 2, 2 to 3, 3 to 5, and 5 or more.
 DOCTOR_DENSITY_BOUNDS: tuple[float, ...] = (0.0, 1.0, 2.0, 3.0, 5.0)
