@@ -273,6 +273,12 @@ def region_child_burden(spark: SparkSession, location: str) -> DataFrame:
     return shares.region_burden(norm, t.countries)
 
 
+def region_share_trend(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location, with_countries=True)
+    norm = clean.normalized_view(t.facts, t.country_year, t.diseases)
+    return shares.region_share_trend(norm, t.countries)
+
+
 def doctors_vs_child_share(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     norm = clean.normalized_view(t.facts, t.country_year, t.diseases)

@@ -376,6 +376,13 @@ SELECT v.disease_name, k.region, {", ".join("%s AS pct_%s_weighted" % (_wshare(b
 FROM norm v LEFT JOIN countries k ON v.country_id = k.country_id
 WHERE v.pop_affected IS NOT NULL GROUP BY v.disease_name, k.region"""
 
+REGION_SHARE_TREND_SQL = f"""WITH {NORM_CTE}
+SELECT v.disease_name, k.region, v.year,
+       {", ".join("%s AS pct_%s_weighted" % (_wshare(b), b) for b in BANDS)},
+       CAST(sum(pop_affected) AS BIGINT) AS total_affected
+FROM norm v LEFT JOIN countries k ON v.country_id = k.country_id
+WHERE v.pop_affected IS NOT NULL GROUP BY v.disease_name, k.region, v.year"""
+
 DOCTORS_VS_CHILD_SHARE_SQL = f"""WITH {NORM_CTE},
 cells AS (SELECT disease_name, country_id, year, {_wshare('0_18', digits=None)} AS s
           FROM norm WHERE pop_affected IS NOT NULL GROUP BY disease_name, country_id, year),
@@ -572,4 +579,5 @@ REFERENCE_SQL: dict[str, str] = {
     "weighted_prevalence_by_region": WEIGHTED_PREVALENCE_BY_REGION_SQL,
     "band_share_by_doctor_density": BAND_SHARE_BY_DOCTOR_DENSITY_SQL,
     "imputation_effect_on_shares": IMPUTATION_EFFECT_ON_SHARES_SQL,
+    "region_share_trend": REGION_SHARE_TREND_SQL,
 }

@@ -250,29 +250,39 @@ def country_rank_within_disease(child_burden: DataFrame,
                          "child_share_rank")
 
 
-def region_burden(norm: DataFrame, countries: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
+def region_burden(norm: DataFrame, countries: DataFrame, bands: Sequence[str] = BANDS,
+                  extra_keys: Sequence[str] = ()) -> DataFrame:
     """Weighted shares and total per disease and region, genders pooled.
 
     Two-level aggregation: additive sums per (disease, unit) first, then the
     unit-to-region join on that much smaller table, then the roll-up and the
     division.  A unit without a countries row, or with a NULL region, lands
-    in the NULL region.
+    in the NULL region.  ``extra_keys`` (such as ``year``) split every
+    group further.
     """
-    per_unit = _weighted(norm).groupBy("disease_name", "country_id").agg(
+    keys = list(extra_keys)
+    per_unit = _weighted(norm).groupBy("disease_name", "country_id", *keys).agg(
         *[weighted_numerator(WEIGHT, norm_band(b)).alias(f"num_{b}") for b in bands],
         F.sum(WEIGHT).alias("den"))
     regions = countries.select("country_id", "region")
     with_region = per_unit.join(regions, "country_id", "left")
-    out = with_region.groupBy("disease_name", "region").agg(
+    out = with_region.groupBy("disease_name", "region", *keys).agg(
         *[F.sum(f"num_{b}").alias(f"num_{b}") for b in bands],
         F.sum("den").alias("den"))
     return out.select(
-        "disease_name", "region",
+        "disease_name", "region", *keys,
         *[half_up(F.try_divide(F.col(f"num_{b}"), F.col("den")) * 100, 2).alias(f"pct_{b}_weighted")
           for b in bands],
         F.col("den").alias("total_affected"))
 
 
+def region_share_trend(norm: DataFrame, countries: DataFrame,
+                       bands: Sequence[str] = BANDS) -> DataFrame:
+    """Weighted shares and total per disease, region and year; NULL weights dropped."""
+    out = region_burden(norm, countries, bands, extra_keys=("year",))
+    return _sorted(out, ("disease_name", "region", "year"))
+
+
 def doctors_vs_child_share(norm: DataFrame, country_year: DataFrame,
                            band: str = "0_18") -> DataFrame:
     """Per disease, correlation and slope of country-year child share against doctors per 1,000.
