@@ -120,3 +120,36 @@ def test_collation_setting_merges_name_spellings(spark, tmp_path):
         ("diabetes", "female", 40.0, 1000), ("malaria", "male", 50.0, 2000)]
     assert [(r.disease_name.lower(), r.male_pct_0_18, r.female_pct_0_18) for r in cohorts] == [
         ("diabetes", None, 40.0), ("malaria", 50.0, None)]
+
+
+def test_doctor_density_bands_follow_bounds(spark, tmp_path):
+    # Made-up records in three country-years: 2.0 doctors (band 2-3), 3.0 (band 3-5), unknown.
+    facts = [(1, 1, 1, "Male", 60.0, 20.0, 10.0, 10.0, 1000, 1.0),
+             (2, 2, 1, "Male", 40.0, 20.0, 30.0, 10.0, 3000, 1.0),
+             (3, 3, 1, "Male", 20.0, 20.0, 30.0, 30.0, 1000, 1.0),
+             (4, 3, 1, "Male", 20.0, 20.0, 30.0, 30.0, None, 1.0)]
+    folder = write_golden(spark, str(tmp_path), facts)
+    rows = [(r.doctors_from, r.doctors_to, r.unit_years, r.records, r.pct_0_18_weighted,
+             r.total_pop_affected)
+            for r in jobs.band_share_by_doctor_density(spark, folder).collect()]
+    assert rows == [(None, None, 1, 1, 20.0, 1000), (2.0, 3.0, 1, 1, 60.0, 1000),
+                    (3.0, 5.0, 1, 1, 40.0, 3000)]
+
+
+def test_imputation_effect_is_zero_for_complete_rows(spark, tmp_path):
+    # Made-up records: Diabetes fully reported, Malaria with one missing band.
+    facts = [(1, 1, 2, "Male", 10.0, 20.0, 30.0, 40.0, 100, 1.0),
+             (2, 1, 2, "Male", 40.0, 30.0, 20.0, 10.0, 300, 1.0),
+             (3, 1, 1, "Male", 50.0, 30.0, 20.0, 0.0, 100, 1.0),
+             (4, 1, 1, "Male", None, 30.0, 20.0, 10.0, 100, 1.0)]
+    folder = write_golden(spark, str(tmp_path), facts)
+    rows = {r.disease_name: r for r in jobs.imputation_effect_on_shares(spark, folder).collect()}
+    diabetes = rows["Diabetes"]
+    assert diabetes.pct_0_18_imputed == diabetes.pct_0_18_zero_filled == 32.5
+    assert (diabetes.shift_0_18, diabetes.shift_19_35, diabetes.shift_36_60,
+            diabetes.shift_61_plus) == (0.0, 0.0, 0.0, 0.0)
+    malaria = rows["Malaria"]
+    # Record 4 takes the Malaria-and-Male mean 50 for its child band, then is scaled to 100.
+    assert malaria.pct_0_18_zero_filled == 25.0
+    assert malaria.pct_0_18_imputed == round((50.0 + 50.0 / 110 * 100) / 2, 2)
+    assert malaria.shift_0_18 == round((50.0 + 50.0 / 110 * 100) / 2 - 25.0, 2)
