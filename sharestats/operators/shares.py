@@ -365,7 +365,7 @@ def band_share_by_doctor_density(norm: DataFrame, country_year: DataFrame,
     aggregation only see cells, never records.
     """
     cells = _weighted(norm).groupBy("disease_name", "country_id", "year").agg(
-        *[F.sum(F.col(WEIGHT) * F.col(norm_band(b)) / 100).alias(f"_n_{b}") for b in bands],
+        *[weighted_numerator(WEIGHT, norm_band(b)).alias(f"_n_{b}") for b in bands],
         F.sum(WEIGHT).alias("_w"), F.count(F.lit(1)).alias("_records"))
     doctors = country_year.groupBy("country_id", "year").agg(
         F.avg("doctors_per_1000").alias("_d"))
