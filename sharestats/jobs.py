@@ -267,6 +267,12 @@ def country_rank_within_disease(spark: SparkSession, location: str) -> DataFrame
     return shares.country_rank_within_disease(country_child_burden(spark, location))
 
 
+def unit_share_outliers(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location, with_countries=True)
+    norm = clean.normalized_view(t.facts, t.country_year, t.diseases)
+    return shares.unit_share_outliers(norm, t.countries)
+
+
 def region_child_burden(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location, with_countries=True)
     norm = clean.normalized_view(t.facts, t.country_year, t.diseases)

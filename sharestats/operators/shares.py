@@ -250,6 +250,52 @@ def country_rank_within_disease(child_burden: DataFrame,
                          "child_share_rank")
 
 
+# Modified z-score outliers (Iglewicz and Hoaglin): 0.6745 scales the median
+# absolute deviation to a normal standard deviation; 3.5 is the usual cut.
+MAD_SCALE = 0.6745
+OUTLIER_Z = 3.5
+
+
+def unit_share_outliers(norm: DataFrame, countries: DataFrame, band: str = "0_18",
+                        threshold: float = OUTLIER_Z, accuracy: int = 10_000) -> DataFrame:
+    """Units whose weighted share of one band lies far from the other units of the disease.
+
+    Per disease, each unit's share is the weighted share of its records
+    (NULL weights dropped).  The median of the unit shares and the median
+    absolute deviation from it come from ``percentile_approx`` (a bounded
+    sketch per disease, exact while a disease has fewer than ``accuracy``
+    units), so no disease's units are gathered in one task.  A unit is
+    returned when its modified z-score ``0.6745 * (share - median) / MAD``
+    exceeds ``threshold`` in absolute value; a zero MAD flags nothing.
+    """
+    share = f"pct_{band}_weighted"
+    cells = _weighted(norm).groupBy("disease_name", "country_id").agg(
+        weighted_share(WEIGHT, norm_band(band), digits=None).alias("_s"),
+        F.sum(WEIGHT).alias("total_affected")).filter(F.col("_s").isNotNull())
+    # one row per disease name: bounded by the fixed-size disease dimension
+    medians = F.broadcast(cells.groupBy("disease_name").agg(
+        F.percentile_approx("_s", 0.5, accuracy).alias("_median"),
+        F.count(F.lit(1)).alias("units")))
+    spread = cells.join(medians, "disease_name").withColumn(
+        "_dev", F.abs(F.col("_s") - F.col("_median")))
+    mads = F.broadcast(spread.groupBy("disease_name").agg(
+        F.percentile_approx("_dev", 0.5, accuracy).alias("_mad")))
+    scored = spread.join(mads, "disease_name").withColumn(
+        "modified_z", F.try_divide(F.lit(MAD_SCALE) * (F.col("_s") - F.col("_median")),
+                                   F.when(F.col("_mad") > 0, F.col("_mad"))))
+    flagged = scored.filter(F.abs(F.col("modified_z")) > F.lit(float(threshold)))
+    named = flagged.join(countries.select("country_id", "country_name"), "country_id", "left")
+    out = named.select(
+        "disease_name", "country_id", "country_name", "units",
+        half_up(F.col("_s"), 2).alias(share),
+        half_up(F.col("_median"), 2).alias(f"median_{share}"),
+        half_up(F.col("_mad"), 2).alias("median_abs_deviation"),
+        half_up(F.col("modified_z"), 2).alias("modified_z"),
+        "total_affected")
+    return out.orderBy(F.asc("disease_name"), F.desc(F.abs(F.col("modified_z"))),
+                       F.asc("country_id"))
+
+
 def region_burden(norm: DataFrame, countries: DataFrame, bands: Sequence[str] = BANDS,
                   extra_keys: Sequence[str] = ()) -> DataFrame:
     """Weighted shares and total per disease and region, genders pooled.
