@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharestats.functions.columns import BANDS, FOCUS_DISEASES, TREND_DISEASE
+from sharestats.functions.columns import BANDS, FOCUS_DISEASES, TREND_DISEASE, raw_bands
 from sharestats.operators import audit, clean, compare, profile, shares, sketches
 from sharestats.operators.clusters import age_profile_clusters
 from sharestats.operators.window import star_join as _star_join
@@ -138,6 +138,13 @@ def late_report_audit(spark: SparkSession, location: str) -> DataFrame:
     return audit.late_report_audit(t.facts, t.country_year, t.diseases)
 
 
+def band_completeness_by_year(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    window = _star_join(t.facts, t.country_year, t.diseases,
+                        columns=["disease_id", *raw_bands(), "pop_affected"])
+    return audit.band_completeness(window)
+
+
 def gender_spelling_audit(spark: SparkSession, location: str) -> DataFrame:
     return audit.gender_spelling_audit(_tables(spark, location).facts)
 

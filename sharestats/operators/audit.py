@@ -173,6 +173,29 @@ def late_report_audit(facts: DataFrame, country_year: DataFrame, diseases: DataF
 COHORT_SPELLINGS: dict[str, tuple[str, ...]] = {"Male": ("male", "m"), "Female": ("female", "f")}
 
 
+def band_completeness(window: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
+    """Per disease and year: records reporting every band, some bands or none, and NULL weights.
+
+    ``window`` holds one row per record (the analysis window).  The share of
+    complete records tells how much of a year's shares rests on imputed
+    values.  One aggregation with a map-side partial step.
+    """
+    reported = [F.col(raw_band(b)).isNotNull().cast("int") for b in bands]
+    count = reported[0]
+    for term in reported[1:]:
+        count = count + term
+    counted = window.withColumn("_reported", count)
+    out = counted.groupBy("disease_name", "year").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_reported") == len(bands)).alias("complete_records"),
+        F.count_if(F.col("_reported").between(1, len(bands) - 1)).alias("partial_records"),
+        F.count_if(F.col("_reported") == 0).alias("empty_records"),
+        F.count_if(F.col("pop_affected").isNull()).alias("null_weight_records"))
+    out = out.withColumn("pct_complete", F.round(
+        F.col("complete_records") / F.col("records") * 100, 2))
+    return out.orderBy("disease_name", "year")
+
+
 def gender_spelling_audit(facts: DataFrame, cohorts: dict[str, tuple[str, ...]] | None = None
                           ) -> DataFrame:
     """Gender values other than the exact cohort labels, with record counts and a likely cohort.

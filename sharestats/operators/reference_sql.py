@@ -428,6 +428,18 @@ SELECT disease_name, gender, count(*) AS weighted_records,
        {", ".join(_effect_cols(b) for b in BANDS)}
 FROM norm WHERE pop_affected IS NOT NULL GROUP BY disease_name, gender"""
 
+BAND_COMPLETENESS_BY_YEAR_SQL = f"""WITH {WINDOW_CTE},
+c AS (SELECT disease_name, year, pop_affected,
+             CASE WHEN ages_0_18_pct IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN ages_19_35_pct IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN ages_36_60_pct IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN ages_61_plus_pct IS NOT NULL THEN 1 ELSE 0 END AS reported
+      FROM win)
+SELECT disease_name, year, count(*) AS records,
+       count(*) FILTER (WHERE reported = 4) AS complete_records,
+       count(*) FILTER (WHERE reported BETWEEN 1 AND 3) AS partial_records,
+       count(*) FILTER (WHERE reported = 0) AS empty_records,
+       count(*) FILTER (WHERE pop_affected IS NULL) AS null_weight_records,
+       {_r("count(*) FILTER (WHERE reported = 4) * 100.0 / count(*)", 2)} AS pct_complete
+FROM c GROUP BY disease_name, year"""
+
 COHORT_STATS_CTE = f"""{WINDOW_CTE},
 stats AS (
   SELECT disease_id, disease_name, gender, avg(prevalence_pct) AS mean_prev,
@@ -580,4 +592,5 @@ REFERENCE_SQL: dict[str, str] = {
     "band_share_by_doctor_density": BAND_SHARE_BY_DOCTOR_DENSITY_SQL,
     "imputation_effect_on_shares": IMPUTATION_EFFECT_ON_SHARES_SQL,
     "region_share_trend": REGION_SHARE_TREND_SQL,
+    "band_completeness_by_year": BAND_COMPLETENESS_BY_YEAR_SQL,
 }
