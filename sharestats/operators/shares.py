@@ -269,9 +269,10 @@ def unit_share_outliers(norm: DataFrame, countries: DataFrame, band: str = "0_18
     exceeds ``threshold`` in absolute value; a zero MAD flags nothing.
     """
     share = f"pct_{band}_weighted"
-    cells = _weighted(norm).groupBy("disease_name", "country_id").agg(
+    # one row per disease and unit, read three times below: materialized once
+    cells = materialized(_weighted(norm).groupBy("disease_name", "country_id").agg(
         weighted_share(WEIGHT, norm_band(band), digits=None).alias("_s"),
-        F.sum(WEIGHT).alias("total_affected")).filter(F.col("_s").isNotNull())
+        F.sum(WEIGHT).alias("total_affected")).filter(F.col("_s").isNotNull()))
     # one row per disease name: bounded by the fixed-size disease dimension
     medians = F.broadcast(cells.groupBy("disease_name").agg(
         F.percentile_approx("_s", 0.5, accuracy).alias("_median"),
