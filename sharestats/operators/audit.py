@@ -17,20 +17,28 @@ def orphan_reference_audit(facts: DataFrame, country_year: DataFrame,
                            diseases: DataFrame) -> DataFrame:
     """Fact references to missing country-years or diseases, with how many records use each.
 
-    Anti joins run on the de-duplicated (id, reference) pairs; only the few
-    orphan rows reach the counting aggregation.
+    One pass over the de-duplicated (id, reference) rows: each is left-joined
+    to the distinct known ids of both dimensions (distinct, so a repeated
+    dimension key cannot multiply records), and only rows with a missing
+    reference reach the counting aggregation.  A NULL reference never
+    matches, so it is reported as missing.
     """
     refs = distinct_records(facts.select("stat_id", "cy_id", "disease_id"))
-    missing_cy = (refs.join(country_year.select("cy_id"), "cy_id", "left_anti")
-                  .groupBy("cy_id").agg(F.count(F.lit(1)).alias("records"))
-                  .select(F.lit("cy_id").alias("reference"), F.col("cy_id").alias("missing_id"),
-                          "records"))
-    missing_disease = (refs.join(F.broadcast(diseases.select("disease_id")), "disease_id",
-                                 "left_anti")
-                       .groupBy("disease_id").agg(F.count(F.lit(1)).alias("records"))
-                       .select(F.lit("disease_id").alias("reference"),
-                               F.col("disease_id").alias("missing_id"), "records"))
-    return missing_cy.unionByName(missing_disease).orderBy("reference", "missing_id")
+    known_cy = country_year.select(F.col("cy_id").alias("_known_cy")).distinct()
+    # ids of the fixed-size disease dimension
+    known_disease = F.broadcast(diseases.select(F.col("disease_id").alias("_known_d")).distinct())
+    flagged = (refs.join(known_cy, F.col("cy_id") == F.col("_known_cy"), "left")
+               .join(known_disease, F.col("disease_id") == F.col("_known_d"), "left")
+               .filter(F.col("_known_cy").isNull() | F.col("_known_d").isNull()))
+    misses = F.array(
+        F.when(F.col("_known_cy").isNull(), F.struct(F.lit("cy_id").alias("reference"),
+                                                     F.col("cy_id").alias("missing_id"))),
+        F.when(F.col("_known_d").isNull(), F.struct(F.lit("disease_id").alias("reference"),
+                                                    F.col("disease_id").alias("missing_id"))))
+    exploded = flagged.select(F.explode(F.filter(misses, lambda m: m.isNotNull())).alias("_m"))
+    counted = exploded.groupBy("_m.reference", "_m.missing_id").agg(
+        F.count(F.lit(1)).alias("records"))
+    return counted.orderBy("reference", "missing_id")
 
 
 def _differs(column: str) -> F.Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharestats.functions.columns import BANDS, norm_band, weighted_share
+from sharestats.functions.joins import materialized
 
 # Cluster label for each dominant band, in band order.
 BAND_LABELS: dict[str, str] = {
@@ -43,7 +44,8 @@ def weighted_profiles(norm: DataFrame, bands: Sequence[str] = BANDS) -> DataFram
 def age_profile_clusters(norm: DataFrame, k: int = 4, seed: int = 7,
                          bands: Sequence[str] = BANDS) -> DataFrame:
     """Assign each disease to one of ``k`` k-means clusters of its weighted age profile."""
-    profiles = weighted_profiles(norm, bands).cache()
+    # one row per disease; fitting reads it several times
+    profiles = materialized(weighted_profiles(norm, bands))
     n = profiles.count()
     features = VectorAssembler(inputCols=[f"pct_{b}" for b in bands], outputCol="features")
     assembled = features.transform(profiles)
