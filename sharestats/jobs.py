@@ -226,6 +226,10 @@ def cohort_shares_all_bands(spark: SparkSession, location: str) -> DataFrame:
     return shares.cohort_shares(_norm(spark, location), bands=BANDS)
 
 
+def gender_gap_by_band(spark: SparkSession, location: str) -> DataFrame:
+    return shares.gender_gap_by_band(_norm(spark, location))
+
+
 def share_trend(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     norm = clean.normalized_view(t.facts, t.country_year, t.diseases,

@@ -440,6 +440,19 @@ SELECT disease_name, year, count(*) AS records,
        {_r("count(*) FILTER (WHERE reported = 4) * 100.0 / count(*)", 2)} AS pct_complete
 FROM c GROUP BY disease_name, year"""
 
+def _gap_rows(band: str) -> str:
+    male = _wshare(band, "gender = 'Male'", digits=None)
+    female = _wshare(band, "gender = 'Female'", digits=None)
+    return (f"SELECT disease_name, '{band}' AS band, {_r(male, 2)} AS male_pct, "
+            f"{_r(female, 2)} AS female_pct, {_r(f'({male}) - ({female})', 2)} AS gap, "
+            f"count(*) FILTER (WHERE gender = 'Male') AS male_records, "
+            f"count(*) FILTER (WHERE gender = 'Female') AS female_records "
+            f"FROM norm WHERE pop_affected IS NOT NULL GROUP BY disease_name")
+
+
+GENDER_GAP_BY_BAND_SQL = f"""WITH {NORM_CTE}
+{" UNION ALL ".join(_gap_rows(b) for b in BANDS)}"""
+
 COHORT_STATS_CTE = f"""{WINDOW_CTE},
 stats AS (
   SELECT disease_id, disease_name, gender, avg(prevalence_pct) AS mean_prev,
@@ -593,4 +606,5 @@ REFERENCE_SQL: dict[str, str] = {
     "imputation_effect_on_shares": IMPUTATION_EFFECT_ON_SHARES_SQL,
     "region_share_trend": REGION_SHARE_TREND_SQL,
     "band_completeness_by_year": BAND_COMPLETENESS_BY_YEAR_SQL,
+    "gender_gap_by_band": GENDER_GAP_BY_BAND_SQL,
 }

@@ -105,6 +105,39 @@ def cohort_shares(norm: DataFrame, bands: Sequence[str] = ("0_18",),
     return out.orderBy(by)
 
 
+def gender_gap_by_band(norm: DataFrame, cohorts: Sequence[str] = COHORTS,
+                       cohort_col: str = "gender", bands: Sequence[str] = BANDS) -> DataFrame:
+    """Per disease and band: each cohort's weighted share, their gap and record counts.
+
+    One conditional aggregation per disease (NULL weights dropped), then one
+    row per band.  ``gap`` is the first cohort's share minus the second's,
+    rounded after subtracting; NULL when either share is NULL.
+    """
+    first, second = cohorts
+    aggs = []
+    for value in cohorts:
+        member = F.col(cohort_col) == F.lit(value)
+        aggs.append(F.count_if(member).alias(f"_n_{value}"))
+        aggs += [weighted_share(WEIGHT, norm_band(b), where=member, digits=None)
+                 .alias(f"_s_{value}_{b}") for b in bands]
+    per_disease = _weighted(norm).groupBy("disease_name").agg(*aggs)
+    rows = F.array(*[F.struct(
+        F.lit(b).alias("band"),
+        F.col(f"_s_{first}_{b}").alias("a"),
+        F.col(f"_s_{second}_{b}").alias("b")) for b in bands])
+    long = per_disease.select("disease_name", F.col(f"_n_{first}").alias("n_a"),
+                              F.col(f"_n_{second}").alias("n_b"),
+                              F.posexplode(rows).alias("_pos", "_r"))
+    out = long.select(
+        "disease_name", F.col("_r.band").alias("band"),
+        half_up(F.col("_r.a"), 2).alias(f"{first.lower()}_pct"),
+        half_up(F.col("_r.b"), 2).alias(f"{second.lower()}_pct"),
+        half_up(F.col("_r.a") - F.col("_r.b"), 2).alias("gap"),
+        F.col("n_a").alias(f"{first.lower()}_records"),
+        F.col("n_b").alias(f"{second.lower()}_records"), "_pos")
+    return out.orderBy("disease_name", "_pos").drop("_pos")
+
+
 def share_trend(norm: DataFrame, country_year: DataFrame, disease: str = TREND_DISEASE,
                 band: str = "0_18") -> DataFrame:
     """Weighted share of one band per year for one disease; no weight filter.
