@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharestats.llm.decontaminate import find_contamination
+from sharestats.llm.order_minhash import near_duplicate_classes
 from sharestats.llm.tables import read_table
 
 
@@ -21,3 +22,9 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         (hit > 0).alias("contaminated"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Per document the smallest doc_id of its near-duplicate class."""
+    found = near_duplicate_classes(read_table(spark, location, "documents"))
+    return found.select("doc_id", "class_id")
