@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,7 +127,8 @@ def _candidates(docs: DataFrame, known: np.ndarray, lengths: list[int], window:
                     [pa.array(prints.view(np.int64)), pa.array(places - found.firsts[row]),
                      pa.array(sizes.astype(np.int64))], ["print", "at", "length"]))
                 own = batch.slice(part.rows.start, len(found.counts))
-                text = pc.if_else(pa.array(np.diff(bounds) > 0), own.column("text"), pa.scalar(None, pa.string()))
+                text = own.column("text").take(
+                    pa.array(np.arange(len(found.counts)), mask=np.diff(bounds) == 0))
                 yield pa.RecordBatch.from_arrays(
                     [own.column("id"), pa.array(found.counts), hits, text],
                     names=["id", "n_words", "hits", "text"])
