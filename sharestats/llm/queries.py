@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharestats.llm.decontaminate import find_contamination
+from sharestats.llm.kd_shards import kd_shards
+from sharestats.llm.mixing import mix_sources
 from sharestats.llm.order_minhash import near_duplicate_classes
-from sharestats.llm.tables import read_table
+from sharestats.llm.quality import judge_quality, text_features
+from sharestats.llm.tables import read_table, store
 
 
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
@@ -28,3 +31,25 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Per document the smallest doc_id of its near-duplicate class."""
     found = near_duplicate_classes(read_table(spark, location, "documents"))
     return found.select("doc_id", "class_id")
+
+
+def mixed_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Per document how many words the weighted mix of all sources takes from it."""
+    mixed = mix_sources(read_table(spark, location, "documents"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                        (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Per document the measured features and whether the quality rules keep it."""
+    measured = text_features(read_table(spark, location, "documents")).select("doc_id", "lang", "features")
+    judged = judge_quality(store(measured), read_table(spark, location, "labels"))
+    return judged.select("doc_id", *[f"features.{c}" for c in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], "base_failed", "kept")
+
+
+def balanced_shards(spark: SparkSession, location: str) -> DataFrame:
+    """Per document its place in one of 16 shards of nearly equal bytes."""
+    placed = kd_shards(read_table(spark, location, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

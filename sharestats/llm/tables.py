@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_key(text: Column) -> Column:
-    """96 bits that stand for a whole text; equal texts have equal keys, null has none."""
-    return F.when(text.isNotNull(), F.struct(F.xxhash64(text).alias("h64"),
-                                             F.hash(text).alias("h32")))
+def store(df: DataFrame) -> DataFrame:
+    """Like ``freeze``, but as compressed Parquet: for rows that carry texts."""
+    path = f"{work_dir(df.sparkSession)}/stored-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
