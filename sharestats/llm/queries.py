@@ -14,6 +14,7 @@ from sharestats.llm.mixing import mix_sources
 from sharestats.llm.order_minhash import near_duplicate_classes
 from sharestats.llm.quality import judge_quality, text_features
 from sharestats.llm.tables import read_table, store
+from sharestats.llm.warc import archive_folder, read_records, write_archives
 
 
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
@@ -53,3 +54,11 @@ def balanced_shards(spark: SparkSession, location: str) -> DataFrame:
     placed = kd_shards(read_table(spark, location, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Every page as read back from WARC archives, with what its record says."""
+    pages = read_table(spark, location, "pages")
+    folder = archive_folder(pages)
+    return read_records(write_archives(pages, folder), folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
