@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sharestats.llm.decontaminate import find_contamination
 from sharestats.llm.kd_shards import kd_shards
+from sharestats.llm.licenses import scan_licenses
 from sharestats.llm.mixing import mix_sources
 from sharestats.llm.order_minhash import near_duplicate_classes
 from sharestats.llm.quality import judge_quality, text_features
@@ -62,3 +63,8 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     folder = archive_folder(pages)
     return read_records(write_archives(pages, folder), folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def licensed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every licence statement found in the documents, by document and line."""
+    return scan_licenses(read_table(spark, location, "documents")).select("doc_id", "line", "family", "score")
