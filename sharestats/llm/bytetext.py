@@ -92,6 +92,11 @@ def span_hashes(prefix: tuple[np.ndarray, np.ndarray], starts: np.ndarray,
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit code for each byte."""
+    return _BYTE_CODES[data]
+
+
 @dataclass
 class Words:
     """The words of a slice: spans, 64-bit hashes, and the first word of each row."""

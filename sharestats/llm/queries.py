@@ -14,6 +14,7 @@ from sharestats.llm.licenses import scan_licenses
 from sharestats.llm.mixing import mix_sources
 from sharestats.llm.order_minhash import near_duplicate_classes
 from sharestats.llm.quality import judge_quality, text_features
+from sharestats.llm.repeats import remove_repeats
 from sharestats.llm.tables import read_table, store
 from sharestats.llm.warc import archive_folder, read_records, write_archives
 
@@ -68,3 +69,11 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every licence statement found in the documents, by document and line."""
     return scan_licenses(read_table(spark, location, "documents")).select("doc_id", "line", "family", "score")
+
+
+def repeats_removed(spark: SparkSession, location: str) -> DataFrame:
+    """Per document the bytes left when strings of 50 bytes seen in earlier documents are cut."""
+    cut = remove_repeats(read_table(spark, location, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", gone.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
