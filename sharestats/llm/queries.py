@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharestats.llm.decontaminate import find_contamination
+from sharestats.llm.katz import score_texts
 from sharestats.llm.kd_shards import kd_shards
 from sharestats.llm.licenses import scan_licenses
 from sharestats.llm.mixing import mix_sources
@@ -77,3 +78,9 @@ def repeats_removed(spark: SparkSession, location: str) -> DataFrame:
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", gone.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's log10 probability under a model learned from about four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_texts(read_table(spark, location, "documents"), held_out)

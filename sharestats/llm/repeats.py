@@ -27,18 +27,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharestats.llm.bytetext import byte_codes, prefix_hashes, slices, sliding_min, span_hashes
+from sharestats.llm.bytetext import byte_codes, mix, prefix_hashes, slices, sliding_min, span_hashes
 
 LENGTH = 50
-GRAM = 14
+GRAM = 12
 SHARD_BYTES = 12 << 20
 _LAST = np.iinfo(np.int64).max
 _PIECE = pa.schema([("doc", pa.int64()), ("mark", pa.int32()), ("start", pa.int64()), ("strings", pa.int16()),
-                    ("text", pa.binary())])
+                    ("place", pa.int16()), ("text", pa.binary())])
 
 
 def _meeting_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each piece its first string's start, its number of strings, and its meeting place's hash."""
+    """For each piece its first string's start, its number of strings, and where its meeting place is."""
     at = np.arange(len(data) - GRAM + 1)
     hashes = span_hashes(prefix_hashes(byte_codes(data)), at, at + GRAM)
     shift = np.uint64(max(1, len(data).bit_length()))
@@ -52,7 +52,15 @@ def _meeting_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     new = np.ones(len(string), bool)
     new[1:] = (chosen[1:] != chosen[:-1]) | (string[1:] != string[:-1] + 1)
     first = np.flatnonzero(new)
-    return string[first], np.diff(np.append(first, len(string))), hashes[chosen[first]]
+    return string[first], np.diff(np.append(first, len(string))), chosen[first]
+
+
+def _place_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hashes of the GRAM bytes at each place, the same in every slice."""
+    hashes = np.zeros(len(places), np.uint64)
+    for k in range(GRAM):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + byte_codes(data[places + k])
+    return mix(hashes)
 
 
 def _pieces(docs: DataFrame, shards: int) -> DataFrame:
@@ -63,9 +71,9 @@ def _pieces(docs: DataFrame, shards: int) -> DataFrame:
                 if len(part.data) < LENGTH:
                     continue
                 start, strings, place = _meeting_places(part.data, part.starts)
-                shard = (place % np.uint64(shards)).astype(np.int64)
+                shard = (_place_hashes(part.data, place) % np.uint64(shards)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
-                start, strings, shard = start[order], strings[order], shard[order]
+                start, strings, place, shard = start[order], strings[order], place[order], shard[order]
                 row = np.searchsorted(part.starts, start, "right") - 1
                 ids, marks = (batch.column(c).slice(part.rows.start, len(part.sizes)).fill_null(null).to_numpy()
                               for c, null in (("doc", _LAST), ("mark", 0)))
@@ -80,9 +88,11 @@ def _pieces(docs: DataFrame, shards: int) -> DataFrame:
                         None, pa.py_buffer(local.astype(np.int32)), pa.py_buffer(text)])
                     pieces = pa.record_batch([pa.array(ids[row[a:b]]), pa.array(marks[row[a:b]]),
                                               pa.array(start[a:b] - part.starts[row[a:b]]),
-                                              pa.array(strings[a:b].astype(np.int16)), texts], schema=_PIECE)
+                                              pa.array(strings[a:b].astype(np.int16)),
+                                              pa.array((place[a:b] - start[a:b]).astype(np.int16)), texts], schema=_PIECE)
                     out = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(out, _PIECE, options=pa.ipc.IpcWriteOptions(compression="zstd")) as sink:
+                    packed = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+                    with pa.ipc.new_stream(out, _PIECE, options=packed) as sink:
                         sink.write_batch(pieces)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([int(s)]), pa.array([out.getvalue().to_pybytes()], pa.binary())],
@@ -108,9 +118,9 @@ def _mark(shard: pa.Table) -> pa.Table:
     """Spans of removed bytes, for all pieces that met in one shard."""
     pieces = pa.concat_tables(pa.ipc.open_stream(p.as_buffer()).read_all() for p in shard.column("pieces"))
     pieces = pieces.combine_chunks()
-    doc, mark, start, strings = (pieces.column(c).to_numpy() for c in ("doc", "mark", "start", "strings"))
+    doc, mark, start, strings, place = (pieces.column(c).to_numpy() for c in _PIECE.names[:5])
     part = next(slices(pieces.column("text").combine_chunks(), 1 << 62))
-    _, _, place = _meeting_places(part.data, part.starts)
+    place = _place_hashes(part.data, part.starts[:-1] + place)
     # Only pieces whose meeting place others use too can hold a repeated string.
     order = np.argsort(place, kind="stable")
     same = place[order][1:] == place[order][:-1]
