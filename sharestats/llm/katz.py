@@ -34,8 +34,8 @@ from sharestats.llm.bytetext import mix, slices, words
 from sharestats.llm.tables import freeze, store
 
 K = 5
-BLOCK_BYTES = 12 << 20
-SHARD_TOKENS = 4_000_000
+BLOCK_BYTES = 6 << 20
+SHARD_TOKENS = 1_200_000
 START, END = np.uint64(2), np.uint64(1)
 PAIR = pa.schema([("h", pa.uint64()), ("low", pa.uint32()), ("high", pa.uint8()), ("count", pa.int64()),
                   ("seen", pa.int32()), ("uses", pa.int32())])

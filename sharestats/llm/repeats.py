@@ -31,7 +31,8 @@ from sharestats.llm.bytetext import byte_codes, mix, prefix_hashes, slices, slid
 
 LENGTH = 50
 GRAM = 12
-SHARD_BYTES = 12 << 20
+SLICE_BYTES = 3 << 20
+SHARD_BYTES = 4 << 20
 _LAST = np.iinfo(np.int64).max
 _PIECE = pa.schema([("doc", pa.int64()), ("mark", pa.int32()), ("start", pa.int64()), ("strings", pa.int16()),
                     ("place", pa.int16()), ("text", pa.binary())])
@@ -67,7 +68,7 @@ def _pieces(docs: DataFrame, shards: int) -> DataFrame:
     """Rows (shard, pieces): all pieces of one slice of documents that meet in one shard."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text"), SHARD_BYTES):
+            for part in slices(batch.column("text"), SLICE_BYTES):
                 if len(part.data) < LENGTH:
                     continue
                 start, strings, place = _meeting_places(part.data, part.starts)
