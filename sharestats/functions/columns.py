@@ -57,15 +57,6 @@ def nan_to_null(name: str) -> Column:
     return F.nanvl(F.col(name), F.lit(None).cast("double")).alias(name)
 
 
-def null_safe_total(names: Iterable[str]) -> Column:
-    """Sum of the columns with NULL counted as 0."""
-    total = None
-    for name in names:
-        term = F.coalesce(F.col(name), F.lit(0.0))
-        total = term if total is None else total + term
-    return total
-
-
 # Stored band values are short decimals (12.4, 0.145).  Totals and means of
 # them are computed in this decimal type, so that a total of exactly 105 is
 # 105 and not 105.00000000000001, and a mean of exactly 16.075 rounds up.
@@ -108,7 +99,7 @@ def weighted_numerator(weight: str, share: str, where: Column | None = None) ->
     """``sum(weight * share / 100)``; a NULL share adds nothing."""
     term = F.col(weight) * F.col(share) / 100
     if where is not None:
-        term = F.when(where, term).otherwise(F.lit(0.0))
+        term = F.when(where, F.coalesce(term, F.lit(0.0))).otherwise(F.lit(0.0))
     return F.sum(term)
 
 
@@ -140,9 +131,12 @@ def exact_weighted_share(weight: str, share: str, digits: int = 2) -> Column:
     ``p`` as the decimal it was written as, a share of exactly 0.145 rounds
     to 0.15 instead of landing on either side of the tie.
     """
-    numerator = F.sum(F.col(weight).cast("decimal(19,0)") * exact(share))
-    value = F.try_divide(numerator, F.sum(weight).cast("decimal(20,0)"))
-    return half_up(value, digits).cast("double")
+    # Rounded by whole-number division: a quotient cut to its last digit first could round up twice.
+    total = F.sum(F.col(weight).cast("decimal(19,0)") * exact(share)).cast("decimal(32,10)")
+    weights = F.sum(weight).cast("decimal(20,0)")
+    steps = (F.abs(total) * F.lit(2 * 10**digits) + F.abs(weights)).cast("decimal(38,10)")
+    rounded = F.call_function("div", steps, F.nullif(F.abs(weights) * 2, F.lit(0))) / 10.0**digits
+    return rounded * F.signum(total.cast("double")) * F.signum(weights.cast("double"))
 
 
 def rounded_long(value: Column) -> Column:

@@ -3,8 +3,8 @@
 Every job reads the whole fact table and its dimensions from ``location``
 (one Parquet file or folder per table) and returns a DataFrame; jobs that
 write (tables, exports, histories, merged targets, stream outputs) write
-below :func:`output_root`, the shared work folder of the session, replacing
-their own earlier output, and return what they wrote as read back.
+below the lasting output folder of that location (see
+:func:`sharestats.session.output_dir`), replacing their own earlier output, and return what they wrote as read back.
 """
 
 from __future__ import annotations
@@ -16,17 +16,12 @@ from sharestats.operators import audit, clean, compare, profile, shares, sketche
 from sharestats.operators.clusters import age_profile_clusters
 from sharestats.operators.window import star_join as _star_join
 from sharestats.plans import ingest, report
-from sharestats.plans.incremental import KeepFirstMerger, arrival_periods
-from sharestats.session import work_dir
-from sharestats.sources.tables import load_tables, typed_facts
+from sharestats.plans.incremental import KeepFirstMerger
+from sharestats.session import output_dir as output_root
+from sharestats.sources.tables import load_tables, table_path, typed_facts
 from sharestats.streaming import feed
 
 
-def output_root(spark: SparkSession) -> str:
-    """Folder for everything the jobs write: the session's shared work folder."""
-    return f"{work_dir(spark)}/sharestats"
-
-
 # Session setting naming a collation for the text columns (e.g. UNICODE_CI_AI);
 # unset means names compare exactly.
 COLLATION_SETTING = "sharestats.collation"
@@ -107,7 +102,7 @@ def normalized_sum_check(spark: SparkSession, location: str) -> DataFrame:
 
 def data_quality_profile(spark: SparkSession, location: str) -> DataFrame:
     return report.data_quality_profile(_tables(spark, location),
-                                       f"{output_root(spark)}/quality_profile_history")
+                                       f"{output_root(spark, location)}/quality_profile_history")
 
 
 # Audits
@@ -128,9 +123,9 @@ def disease_name_collision_audit(spark: SparkSession, location: str) -> DataFram
 
 
 def invalid_row_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    t = _tables(spark, location)
-    return audit.invalid_row_quarantine(ingest.read_raw_facts(spark, location), t.country_year,
-                                        t.diseases)
+    """Writes flagged records with their flags to one table and all others, unchanged, to another."""
+    root = f"{output_root(spark, location)}/validity"
+    return ingest.quarantine_invalid(spark, location, f"{root}/accepted", f"{root}/quarantine")
 
 
 def late_report_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -197,7 +192,7 @@ def imputation_source_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def clean_disease_statistics(spark: SparkSession, location: str) -> DataFrame:
     return report.clean_disease_statistics(_tables(spark, location),
-                                           f"{output_root(spark)}/clean_disease_statistics")
+                                           f"{output_root(spark, location)}/clean_disease_statistics")
 
 
 # Weighted shares and rankings
@@ -241,6 +236,10 @@ def share_trend_all(spark: SparkSession, location: str) -> DataFrame:
     return shares.share_trend_all(_norm(spark, location))
 
 
+def late_filing_trend_revision(spark: SparkSession, location: str) -> DataFrame:
+    return shares.late_filing_revision(_norm(spark, location), _tables(spark, location).facts)
+
+
 def year_over_year_child_share_change(spark: SparkSession, location: str) -> DataFrame:
     return shares.year_over_year_change(shares.share_trend_all(_norm(spark, location)))
 
@@ -374,39 +373,39 @@ def register_views(spark: SparkSession, location: str) -> DataFrame:
 
 def save_summary(spark: SparkSession, location: str) -> DataFrame:
     return report.save_summary(shares.burden_summary(_norm(spark, location)),
-                               f"{output_root(spark)}/{report.SUMMARY_TABLE}")
+                               f"{output_root(spark, location)}/{report.SUMMARY_TABLE}")
 
 
 def export_csv(spark: SparkSession, location: str) -> DataFrame:
     return report.export_summary(shares.burden_summary(_norm(spark, location)),
-                                 f"{output_root(spark)}/{report.SUMMARY_TABLE}_csv")
+                                 f"{output_root(spark, location)}/{report.SUMMARY_TABLE}_csv")
 
 
 def full_burden_report(spark: SparkSession, location: str) -> DataFrame:
-    return report.full_burden_report(_tables(spark, location), f"{output_root(spark)}/report")
+    return report.full_burden_report(_tables(spark, location), f"{output_root(spark, location)}/report")
 
 
 def report_suite(spark: SparkSession, location: str) -> DataFrame:
     """Writes the normalized facts once and every share report from them; returns row counts."""
-    return report.report_suite(_tables(spark, location), f"{output_root(spark)}/reports")
+    return report.report_suite(_tables(spark, location), f"{output_root(spark, location)}/reports")
 
 
 def save_normalized_facts(spark: SparkSession, location: str) -> DataFrame:
     return report.save_normalized_facts(_norm(spark, location),
-                                        f"{output_root(spark)}/normalized_facts")
+                                        f"{output_root(spark, location)}/normalized_facts")
 
 
 def ingest_disease_statistics(spark: SparkSession, location: str) -> DataFrame:
-    root = output_root(spark)
+    root = output_root(spark, location)
     return ingest.ingest_disease_statistics(spark, location, f"{root}/typed_facts",
                                             f"{root}/quarantine")
 
 
 def incremental_dedup_merge(spark: SparkSession, location: str) -> DataFrame:
-    """Replays the feed in filing-period batches through the restartable keep-first merge."""
+    """Merges the feed's new or changed files into the keep-first table; earlier ones are done."""
     t = _tables(spark, location)
-    merger = KeepFirstMerger(spark, f"{output_root(spark)}/dedup_merge", t.country_year)
-    return merger.merge_all(arrival_periods(t.facts))
+    merger = KeepFirstMerger(spark, f"{output_root(spark, location)}/dedup_merge", t.country_year)
+    return merger.merge_files(table_path(location, "disease_statistics"))
 
 
 def _feed_source(location: str) -> str:
@@ -415,25 +414,25 @@ def _feed_source(location: str) -> str:
 
 
 def stream_ingest_disease_statistics(spark: SparkSession, location: str) -> DataFrame:
-    root = f"{output_root(spark)}/stream_ingest"
+    root = f"{output_root(spark, location)}/stream_ingest"
     return feed.stream_ingest(spark, _feed_source(location), f"{root}/table", f"{root}/checkpoint")
 
 
 def stream_dedup_keep_first(spark: SparkSession, location: str) -> DataFrame:
-    root = f"{output_root(spark)}/stream_dedup"
+    root = f"{output_root(spark, location)}/stream_dedup"
     t = _tables(spark, location)
     return feed.stream_dedup_keep_first(spark, _feed_source(location), t.country_year,
                                         f"{root}/table", f"{root}/checkpoint")
 
 
 def stream_burden_summary(spark: SparkSession, location: str) -> DataFrame:
-    root = f"{output_root(spark)}/stream_summary"
+    root = f"{output_root(spark, location)}/stream_summary"
     t = _tables(spark, location)
     return feed.stream_burden_summary(spark, _feed_source(location), t.country_year, t.diseases,
                                       f"{root}/state", f"{root}/checkpoint")
 
 
 def stream_share_sum_audit(spark: SparkSession, location: str) -> DataFrame:
-    root = f"{output_root(spark)}/stream_audit"
+    root = f"{output_root(spark, location)}/stream_audit"
     return feed.stream_share_sum_audit(spark, _feed_source(location), f"{root}/results",
                                        f"{root}/checkpoint")

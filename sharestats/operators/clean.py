@@ -28,7 +28,7 @@ from sharestats.functions.columns import (
     BANDS, IMPUTED_NAMES, NATURAL_KEY, YEARS, norm_band, orig_band, raw_band, raw_bands,
     strict_total,
 )
-from sharestats.functions.joins import checked_lookup
+from sharestats.functions.joins import checked_lookup, materialized
 from sharestats.operators.window import star_join, year_window
 
 FINE_KEYS: tuple[str, ...] = ("disease_id", "gender")
@@ -93,6 +93,9 @@ def top_supported_groups(fine: DataFrame, diseases: DataFrame, k: int = 20) -> D
 def with_group_means(window: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
     """Window rows with the disease-and-gender (``fine_*``) and disease (``coarse_*``) band means.
 
+    The window is materialized once in the shared folder: the means and the rows
+    both read it, and the feed is scanned and freed of copies a single time.
+
     Both levels come from one aggregation of the window: per (disease,
     gender) sums and counts, rolled up per disease.  That aggregate has one
     row per disease and gender spelling, so it is materialized once and,
@@ -100,6 +103,7 @@ def with_group_means(window: DataFrame, bands: Sequence[str] = BANDS) -> DataFra
     the skewed disease key.  The join on gender is a plain equi-join, so a
     NULL gender finds no gender mean.
     """
+    window = materialized(window)
     sums = checked_lookup(band_sums(window, FINE_KEYS, bands))
     fine = _divide(sums, FINE_KEYS, bands).select(
         *FINE_KEYS, *[F.col(_mean_name(b)).alias(f"fine_{b}") for b in bands])
@@ -116,7 +120,9 @@ def impute_hierarchical(window: DataFrame, bands: Sequence[str] = BANDS,
 
     ``window`` is the output of :func:`~sharestats.operators.window.star_join`.
     """
-    joined = with_group_means(window, bands)
+    joined = with_group_means(window.select(
+        "stat_id", "disease_id", "disease_name", "gender", "country_id", "year", "pop_affected",
+        *raw_bands(bands)), bands)
     return joined.select(
         "stat_id", "disease_id", "disease_name", "gender", "country_id", "year", "pop_affected",
         *[F.col(raw_band(b)).alias(orig_band(b)) for b in bands],
@@ -190,22 +196,22 @@ def keep_first(keyed: DataFrame, key: Sequence[str] = NATURAL_KEY,
     One aggregation does both jobs: rows are grouped by the key plus a
     tie-breaker that is the record id when a key part is NULL (so such rows
     only merge with their own copies) and NULL otherwise, and each group
-    keeps the minimum of a struct that starts with ``order``.  The partial
+    keeps the values of its lowest ``order``.  The partial
     aggregation runs map-side, so a key repeated millions of times is reduced
     before the shuffle instead of landing whole in one task, and re-delivered
     copies collapse in the same step.  The operation is associative and
     idempotent: merging batches in any order and split gives the same rows.
     """
     columns = list(keyed.columns)
-    record_cols = [order] + [c for c in columns if c != order]
     any_null = None
     for part in key:
         cond = F.col(part).isNull()
         any_null = cond if any_null is None else (any_null | cond)
     tiebreak = F.when(any_null, F.col(order)).alias("_tiebreak")
     kept = (keyed.groupBy(*[F.col(k) for k in key], tiebreak)
-            .agg(F.min(F.struct(*record_cols)).alias("_r")))
-    return kept.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
+            .agg(F.min(order).alias(order),
+                 *[F.min_by(c, order).alias(c) for c in columns if c not in (order, *key)]))
+    return kept.select(*columns)
 
 
 def dedup_keep_first(facts: DataFrame, country_year: DataFrame,

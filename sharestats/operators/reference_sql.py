@@ -305,8 +305,8 @@ ORDER BY pct_children_weighted DESC, disease_name LIMIT 20"""
 
 
 def _cohorts(bands) -> str:
-    shares = [f"{_wshare(b, chr(39).join(['gender = ', 'Male', '']))} AS male_pct_{b}" for b in bands]
-    shares += [f"{_wshare(b, chr(39).join(['gender = ', 'Female', '']))} AS female_pct_{b}" for b in bands]
+    shares = [f"{_wshare(b, "gender = 'Male'")} AS male_pct_{b}" for b in bands]
+    shares += [f"{_wshare(b, "gender = 'Female'")} AS female_pct_{b}" for b in bands]
     return f"""WITH {NORM_CTE}
 SELECT disease_name, {", ".join(shares)},
        CAST(sum(CASE WHEN gender = 'Male' THEN pop_affected ELSE 0 END) AS BIGINT) AS male_total_affected,

@@ -177,6 +177,25 @@ def share_trend_all(norm: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
     return out.orderBy("disease_name", "year")
 
 
+def late_filing_revision(norm: DataFrame, facts: DataFrame, band: str = BANDS[0]) -> DataFrame:
+    """Per disease and year, the weighted share of timely records next to that of all records.
+
+    A record is timely if it was filed before the second 1 January after its reference
+    year.  The revision shows how far late filings move a published trend.
+    """
+    filed = facts.groupBy("stat_id").agg(F.max("reported_at").alias("reported_at"))
+    deadline = F.make_timestamp(F.col("year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    timely = F.col("reported_at") < deadline
+    shares = _weighted(norm).join(filed, "stat_id").withColumn("timely_weight", F.when(timely, F.col(WEIGHT)))
+    early, total = f"pct_{band}_timely", f"pct_{band}_all"
+    out = shares.groupBy("disease_name", "year").agg(
+        weighted_share("timely_weight", norm_band(band)).alias(early),
+        weighted_share(WEIGHT, norm_band(band)).alias(total),
+        F.count("timely_weight").alias("records_timely"), F.count(F.lit(1)).alias("records_all"))
+    return out.select("disease_name", "year", early, total, F.round(F.col(total) - F.col(early), 2)
+                      .alias("revision_pct_points"), "records_timely", "records_all")
+
+
 def share_trend_by_gender(norm: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
     """Weighted shares per disease, gender and year; NULL weights dropped."""
     out = _weighted(norm).groupBy("disease_name", "gender", "year").agg(

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharestats.functions.columns import BANDS, YEARS, raw_bands
+from sharestats.functions.columns import YEARS, raw_bands
 from sharestats.sources.tables import distinct_records
 
 FACT_VALUE_COLUMNS: tuple[str, ...] = tuple(raw_bands()) + ("pop_affected", "prevalence_pct")
@@ -60,7 +60,3 @@ def star_join(facts: DataFrame, country_year: DataFrame, diseases: DataFrame,
     order = ["stat_id", "cy_id", "disease_id", "disease_name", "gender", "country_id", "year",
              *FACT_VALUE_COLUMNS]
     return rows.select(*[c for c in order if c in rows.columns])
-
-
-def window_band_columns(bands: Sequence[str] = BANDS) -> list[str]:
-    return raw_bands(bands)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sharestats.operators.clean import attach_natural_key, keep_first
 from sharestats.plans.snapshots import SnapshotLog
+from sharestats.sources.tables import FACT_MEASURES, clean_measures
 
 
 class KeepFirstMerger:
@@ -33,24 +34,38 @@ class KeepFirstMerger:
     def current(self) -> DataFrame | None:
         return self.log.read_latest()
 
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch of raw facts; returns False when ``batch_id`` was already merged."""
-        if batch_id in self.log.committed_batches():
+    def merge(self, batch: DataFrame, *batch_ids: str) -> bool:
+        """Merge one batch of raw facts; returns False when all its ids were already merged."""
+        if self.log.is_committed(*batch_ids):
             return False
         incoming = attach_natural_key(batch, self.country_year)
         held = self.current()
         combined = incoming if held is None else held.select(*incoming.columns).unionByName(incoming)
-        self.log.commit(keep_first(combined), batch_id)
+        self.log.commit(keep_first(combined), *batch_ids)
         return True
 
+    def merge_files(self, path: str) -> DataFrame | None:
+        """Merge the records of all files at ``path`` that are new or were changed since."""
+        raw = self.spark.read.parquet(path)
+        new = changed_files(raw, self.log.commits().select("batch_id"))
+        if new:
+            facts = raw.filter(F.col("_metadata.file_path").isin([file for file, _ in new]))
+            self.merge(clean_measures(facts, FACT_MEASURES), *[batch_id for _, batch_id in new])
+        return self.current()
+
     def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame | None:
-        done = self.log.committed_batches()
         for batch_id, batch in batches:
-            if batch_id not in done:
-                self.merge(batch, batch_id)
+            self.merge(batch, batch_id)
         return self.current()
 
 
+def changed_files(raw: DataFrame, done: DataFrame) -> list[tuple[str, str]]:
+    """Files behind ``raw`` that ``done`` (batch_id) doesn't list: (path, name with modification time)."""
+    files = raw.select(F.col("_metadata.file_path").alias("path"), F.concat_ws(
+        "@", "_metadata.file_path", "_metadata.file_modification_time").alias("batch_id")).distinct()
+    return [(r.path, r.batch_id) for r in files.join(done, "batch_id", "left_anti").collect()]
+
+
 def arrival_periods(facts: DataFrame, years_per_batch: int = 5,
                     column: str = "reported_at") -> list[tuple[str, DataFrame]]:
     """Split a feed into batches by filing period, oldest first.

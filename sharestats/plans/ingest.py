@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sharestats.functions.joins import materialized
 from sharestats.operators.audit import FLAGS, any_flag, validity_flags
 from sharestats.sources.tables import (
     FACT_MEASURES, FACT_SCHEMA, check_schema, clean_measures, distinct_records, read_table,
@@ -21,24 +20,36 @@ def read_raw_facts(spark: SparkSession, location: str) -> DataFrame:
     return raw
 
 
+def split_flagged(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct records as stored: those with a validity flag, with all flags, and the others.
+
+    The flagged feed is materialized once in the shared folder, so both parts come
+    from one scan and one removal of copies.
+    """
+    raw = read_raw_facts(spark, location)
+    flagged = materialized(validity_flags(distinct_records(raw), read_table(spark, location, "country_year_stats"),
+                                          read_table(spark, location, "diseases")))
+    return (flagged.filter(any_flag()).select(*raw.columns, *FLAGS),
+            flagged.filter(~any_flag()).select(*raw.columns))
+
+
+def quarantine_invalid(spark: SparkSession, location: str, accepted: str, quarantine: str) -> DataFrame:
+    """Write records with a flag to ``quarantine`` and the others, unchanged, to ``accepted``.
+
+    Returns the flags of the quarantined records.
+    """
+    bad, good = split_flagged(spark, location)
+    write_parquet(good, accepted)
+    return write_parquet(bad, quarantine).select("stat_id", *FLAGS)
+
+
 def ingest_disease_statistics(spark: SparkSession, location: str, target: str,
                               quarantine: str) -> DataFrame:
     """Typed load: schema enforced, copies dropped, flagged records set aside, NaN read as NULL.
 
     Writes valid records to ``target`` and flagged ones, with their flags,
-    to ``quarantine`` (both replaced).  The flagged rows are persisted
-    between the two writes so the feed is scanned and de-duplicated once;
-    a lost executor only costs recomputing its blocks.
+    to ``quarantine`` (both replaced).
     """
-    raw = read_raw_facts(spark, location)
-    country_year = read_table(spark, location, "country_year_stats")
-    diseases = read_table(spark, location, "diseases")
-    flagged = validity_flags(distinct_records(raw), country_year, diseases)
-    flagged = flagged.withColumn("_flagged", any_flag()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet(flagged.filter(F.col("_flagged")).select(*raw.columns, *FLAGS), quarantine)
-        valid = clean_measures(flagged.filter(~F.col("_flagged")).select(*raw.columns),
-                               FACT_MEASURES)
-        return write_parquet(valid, target)
-    finally:
-        flagged.unpersist()
+    bad, good = split_flagged(spark, location)
+    write_parquet(bad, quarantine)
+    return write_parquet(clean_measures(good, FACT_MEASURES), target)

@@ -39,8 +39,10 @@ class SnapshotLog:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def committed_batches(self) -> set[str]:
-        return {r.batch_id for r in self.commits().select("batch_id").collect()}
+    def is_committed(self, *batch_ids: str) -> bool:
+        """Whether every one of the ids has a commit row."""
+        found = self.commits().filter(F.col("batch_id").isin(*batch_ids)).select("batch_id").distinct()
+        return found.count() == len(set(batch_ids))
 
     def latest(self) -> tuple[int, str] | None:
         row = self.commits().orderBy(F.desc("seq")).select("seq", "path").first()
@@ -50,15 +52,15 @@ class SnapshotLog:
         latest = self.latest()
         return None if latest is None else self.spark.read.parquet(latest[1])
 
-    def commit(self, df: DataFrame, batch_id: str) -> str | None:
-        """Write ``df`` as the next snapshot for ``batch_id``; skip an already committed id."""
-        if batch_id in self.committed_batches():
+    def commit(self, df: DataFrame, *batch_ids: str) -> str | None:
+        """Write ``df`` as the next snapshot for ``batch_ids``; skip it if all are committed."""
+        if self.is_committed(*batch_ids):
             return None
         latest = self.latest()
         seq = 1 if latest is None else latest[0] + 1
         path = f"{self.root}/snapshots/{seq:08d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
-        marker = self.spark.createDataFrame([(batch_id, seq, path)],
+        marker = self.spark.createDataFrame([(b, seq, path) for b in batch_ids],
                                             "batch_id string, seq long, path string")
         (marker.withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self._commits_dir))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
+OUTPUT_SETTING = "sharestats.output.dir"
+
 # Settings that matter for this workload: adaptive execution re-plans joins
 # and coalesces small shuffle partitions at run time, and splits skewed join
 # partitions (one disease holds a large part of all records).
@@ -43,7 +44,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables of this application.
 
     This is the folder the cluster names in ``spark.checkpoint.dir``.  Only
     when the session has none (local runs and tests) a fresh folder is made
@@ -58,24 +59,21 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sharestats-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path below the shared work folder."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def strip_scheme(path: str) -> str:
-    """Local filesystem path of a ``file:`` URI (other URIs unchanged)."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def output_dir(spark: SparkSession, location: str) -> str:
+    """The lasting folder for what the jobs write about the tables at ``location``.
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith(os.sep)
+    It lies below the setting ``sharestats.output.dir``, or else below the
+    folder named in ``spark.checkpoint.dir``, so the next application finds
+    it again; each location has a folder of its own.  A local session with
+    neither setting uses its temporary folder.
+    """
+    base = spark.conf.get(OUTPUT_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)
+    key = hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/sharestats/{key}"

@@ -52,7 +52,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
 
 

@@ -92,7 +92,7 @@ def stream_burden_summary(spark: SparkSession, source: str, country_year: DataFr
 
     def update(batch: DataFrame, batch_id: int) -> None:
         key = f"micro-{batch_id}"
-        if key in summaries.committed_batches():
+        if summaries.is_committed(key):
             return
         batch.select(*columns).write.mode("overwrite").parquet(f"{records}/batch={batch_id}")
         landed = spark.read.parquet(records).select(*columns)

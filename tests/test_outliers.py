@@ -7,6 +7,7 @@ import math
 import pandas as pd
 
 from sharestats import jobs
+from sharestats.operators import shares
 from sharestats.operators.shares import MAD_SCALE, OUTLIER_Z
 
 
@@ -40,3 +41,16 @@ def test_unit_share_outliers_match_brute_force(spark, odd_dir):
     assert expected
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) <= 0.011 for k in got)
+
+
+def test_late_filing_revision(spark, small_dir):
+    got = {(r.disease_name, r.year): r for r in jobs.late_filing_trend_revision(spark, small_dir).collect()}
+    norm = jobs.normalize_shares(spark, small_dir)
+    filed = spark.read.parquet(f"{small_dir}/disease_statistics.parquet").select("stat_id", "reported_at").distinct()
+    early = norm.join(filed, "stat_id").filter("reported_at < make_timestamp(year + 2, 1, 1, 0, 0, 0, 'UTC')")
+    for rows, name in ((norm, "pct_0_18_all"), (early, "pct_0_18_timely")):
+        trend = {(r.disease_name, r.year): r.pct_0_18_weighted for r in shares.share_trend_all(rows).collect()}
+        assert {k: r[name] for k, r in got.items() if r[name] is not None} == {
+            k: v for k, v in trend.items() if v is not None}
+    assert all(not r.revision_pct_points for r in got.values() if r.records_all == r.records_timely)
+    assert any(r.revision_pct_points for r in got.values())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sharestats import jobs
 from sharestats.operators.clean import dedup_keep_first
 from sharestats.plans import ingest, report
+from sharestats.functions.columns import exact_weighted_share
 from sharestats.plans.incremental import KeepFirstMerger, arrival_periods
 from sharestats.sources.sinks import export_csv, read_csv_export
 from sharestats.sources.tables import (
@@ -156,8 +157,44 @@ def test_report_suite_matches_single_reports(spark, small_dir):
     counts = {r.report: r.rows for r in jobs.report_suite(spark, small_dir).collect()}
     assert counts["burden_summary"] == jobs.burden_summary(spark, small_dir).count()
     assert counts["top_burden"] == jobs.top_burden(spark, small_dir).count()
-    root = f"{jobs.output_root(spark)}/reports"
+    root = f"{jobs.output_root(spark, small_dir)}/reports"
     saved = spark.read.parquet(f"{root}/weighted_shares")
     assert as_set(saved) == as_set(jobs.weighted_shares(spark, small_dir))
     trend = spark.read.parquet(f"{root}/share_trend")
     assert as_set(trend) == as_set(jobs.share_trend(spark, small_dir))
+
+
+def test_merge_takes_late_records_and_keeps_locations_apart(spark, small_dir, scratch_dir):
+    feeds = []
+    for name, half in (("a", 0), ("b", 1)):
+        folder = f"{scratch_dir}/{name}"
+        for table in ("country_year_stats", "diseases"):
+            spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+        facts = spark.read.parquet(f"{small_dir}/disease_statistics.parquet").filter(F.col("stat_id") % 3 == half)
+        facts.write.parquet(f"{folder}/disease_statistics.parquet")
+        feeds.append(folder)
+    for folder in feeds:
+        assert as_set(jobs.incremental_dedup_merge(spark, folder)) == as_set(jobs.dedup_keep_first(spark, folder))
+    # Records of periods that were merged before arrive in a new file.
+    late = spark.read.parquet(f"{small_dir}/disease_statistics.parquet").filter("stat_id % 3 = 2")
+    late.write.mode("append").parquet(f"{feeds[0]}/disease_statistics.parquet")
+    assert as_set(jobs.incremental_dedup_merge(spark, feeds[0])) == as_set(jobs.dedup_keep_first(spark, feeds[0]))
+
+
+def test_quarantine_splits_the_feed(spark, small_dir):
+    flags = jobs.invalid_row_quarantine(spark, small_dir)
+    root = f"{jobs.output_root(spark, small_dir)}/validity"
+    bad, good = spark.read.parquet(f"{root}/quarantine"), spark.read.parquet(f"{root}/accepted")
+    raw = spark.read.parquet(f"{small_dir}/disease_statistics.parquet").distinct()
+    assert good.columns == raw.columns and bad.columns == [*raw.columns, *flags.columns[1:]]
+    assert bad.count() == flags.count() and bad.count() + good.count() == raw.count()
+    assert good.exceptAll(raw).count() == 0
+
+
+def test_exact_share_rounds_once(spark):
+    rows = [(1, 1449996, 10_000_000), (2, 145, 1000), (3, -145, 1000), (4, 144, 1000), (5, 1, 0)]
+    frame = spark.createDataFrame(
+        [(g, w, p) for g, n, d in rows for w, p in ((n if n > 0 else -n, 1.0 if n > 0 else -1.0), (d - abs(n), 0.0))],
+        "g int, w long, p double")
+    got = {r.g: r.v for r in frame.groupBy("g").agg(exact_weighted_share("w", "p").alias("v")).collect()}
+    assert got == {1: 0.14, 2: 0.15, 3: -0.15, 4: 0.14, 5: None}
