@@ -19,7 +19,6 @@ don't clean each other; a null id counts as the largest.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +31,34 @@ from sharestats.llm.bytetext import byte_codes, mix, prefix_hashes, slices, slid
 LENGTH = 50
 GRAM = 12
 SLICE_BYTES = 3 << 20
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 12 << 20
+SORTED_AT_ONCE = 400_000
 _LAST = np.iinfo(np.int64).max
-_PIECE = pa.schema([("doc", pa.int64()), ("mark", pa.int32()), ("start", pa.int64()), ("strings", pa.int16()),
-                    ("place", pa.int16()), ("text", pa.binary())])
+# What describes the documents of a block and its pieces, besides the text.
+_DOC = (("doc", np.int64), ("mark", np.int32), ("count", np.int32))
+_PIECE = (("start", np.int32), ("strings", np.uint8), ("place", np.uint8))
+
+
+def _pack(data: np.ndarray) -> bytes:
+    return pa.Codec("zstd", compression_level=6).compress(np.ascontiguousarray(data), asbytes=True)
+
+
+def _unpack(data: pa.BinaryScalar, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data.as_buffer(), size, "zstd"), np.uint8)
+
+
+def _encode(columns: list[np.ndarray]) -> bytes:
+    """Compress numbers byte by byte: all lowest bytes, then all second ones, and so on."""
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.ravel() for c in columns]
+    return _pack(np.concatenate(planes))
+
+
+def _decode(data: pa.BinaryScalar, rows: int, kinds: tuple) -> dict[str, np.ndarray]:
+    """The columns that ``_encode`` packed, by the names in ``kinds``."""
+    widths = [np.dtype(kind).itemsize for _, kind in kinds]
+    planes = _unpack(data, rows * sum(widths)).reshape(-1, rows)
+    return {name: np.ascontiguousarray(part.T).view(kind).ravel()
+            for (name, kind), part in zip(kinds, np.split(planes, np.cumsum(widths)[:-1]))}
 
 
 def _meeting_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +88,7 @@ def _place_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _pieces(docs: DataFrame, shards: int) -> DataFrame:
-    """Rows (shard, pieces): all pieces of one slice of documents that meet in one shard."""
+    """One row per slice of documents and shard: the pieces of that slice that meet there."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text"), SLICE_BYTES):
@@ -85,20 +108,18 @@ def _pieces(docs: DataFrame, shards: int) -> DataFrame:
                     a, b = bounds[s], bounds[s + 1]
                     local = edges[a:b + 1] - edges[a]
                     text = part.data[np.arange(local[-1]) + np.repeat(start[a:b] - local[:-1], size[a:b])]
-                    texts = pa.Array.from_buffers(pa.binary(), b - a, [
-                        None, pa.py_buffer(local.astype(np.int32)), pa.py_buffer(text)])
-                    pieces = pa.record_batch([pa.array(ids[row[a:b]]), pa.array(marks[row[a:b]]),
-                                              pa.array(start[a:b] - part.starts[row[a:b]]),
-                                              pa.array(strings[a:b].astype(np.int16)),
-                                              pa.array((place[a:b] - start[a:b]).astype(np.int16)), texts], schema=_PIECE)
-                    out = pa.BufferOutputStream()
-                    packed = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
-                    with pa.ipc.new_stream(out, _PIECE, options=packed) as sink:
-                        sink.write_batch(pieces)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(s)]), pa.array([out.getvalue().to_pybytes()], pa.binary())],
-                        names=["shard", "pieces"])
-    return docs.mapInArrow(cut, "shard long, pieces binary")
+                    own = row[a:b]
+                    first = np.flatnonzero(np.diff(own, prepend=-1))
+                    about = [np.diff(ids[own[first]], prepend=0), marks[own[first]],
+                             np.diff(first, append=b - a).astype(np.int32)]
+                    pieces = [(start[a:b] - part.starts[own]).astype(np.int32), strings[a:b].astype(np.uint8),
+                              (place[a:b] - start[a:b]).astype(np.uint8)]
+                    yield pa.RecordBatch.from_pylist([{
+                        "shard": int(s), "n_docs": len(first), "n_pieces": int(b - a), "docs": _encode(about),
+                        "pieces": _encode(pieces), "text": _pack(text)}], schema=block)
+    block = pa.schema([("shard", pa.int64()), ("n_docs", pa.int64()), ("n_pieces", pa.int64()),
+                       ("docs", pa.binary()), ("pieces", pa.binary()), ("text", pa.binary())])
+    return docs.mapInArrow(cut, "shard long, n_docs long, n_pieces long, docs binary, pieces binary, text binary")
 
 
 def repeated(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -115,32 +136,51 @@ def repeated(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarr
     return out
 
 
+def _read_blocks(shard: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The text of all pieces back to back, and per piece its document, mark, start, strings and place."""
+    texts, found = [], []
+    for i in range(shard.num_rows):
+        get = lambda name: shard.column(name)[i]
+        docs = _decode(get("docs"), get("n_docs").as_py(), _DOC)
+        pieces = _decode(get("pieces"), get("n_pieces").as_py(), _PIECE)
+        pieces["doc"] = np.repeat(np.cumsum(docs["doc"]), docs["count"])
+        pieces["mark"] = np.repeat(docs["mark"], docs["count"])
+        size = int(pieces["strings"].sum(dtype=np.int64)) + (LENGTH - 1) * len(pieces["start"])
+        texts.append(_unpack(get("text"), size))
+        found.append(pieces)
+    return np.concatenate(texts), {c: np.concatenate([f[c] for f in found]) for c in found[0]}
+
+
 def _mark(shard: pa.Table) -> pa.Table:
     """Spans of removed bytes, for all pieces that met in one shard."""
-    pieces = pa.concat_tables(pa.ipc.open_stream(p.as_buffer()).read_all() for p in shard.column("pieces"))
-    pieces = pieces.combine_chunks()
-    doc, mark, start, strings, place = (pieces.column(c).to_numpy() for c in _PIECE.names[:5])
-    part = next(slices(pieces.column("text").combine_chunks(), 1 << 62))
-    place = _place_hashes(part.data, part.starts[:-1] + place)
-    # Only pieces whose meeting place others use too can hold a repeated string.
+    text, pieces = _read_blocks(shard)
+    strings = pieces["strings"].astype(np.int64)
+    size = strings + LENGTH - 1
+    begin = np.cumsum(size) - size
+    place = _place_hashes(text, begin + pieces["place"])
     order = np.argsort(place, kind="stable")
-    same = place[order][1:] == place[order][:-1]
-    shared = np.zeros(len(place), bool)
-    shared[order[1:][same]] = shared[order[:-1][same]] = True
-    keep = np.flatnonzero(shared)
-    count = strings[keep].astype(np.int64)
-    edges = np.cumsum(count) - count
-    within = np.arange(count.sum()) - np.repeat(edges, count)
-    piece = np.repeat(keep, count)
-    result = {"doc": [], "mark": [], "start": [], "end": []}
-    if len(piece):
-        hit = repeated(part.data, part.starts[piece] + within, doc[piece])
-        first = hit & ~(np.append(False, hit[:-1]) & (within > 0))
-        last = hit & ~(np.append(hit[1:], False) & (np.append(within[1:], 0) > 0))
-        a, b = np.flatnonzero(first), np.flatnonzero(last)
-        result = {"doc": doc[piece[a]], "mark": mark[piece[a]], "start": start[piece[a]] + within[a],
-                  "end": start[piece[a]] + within[b] + LENGTH}
-    return pa.table({c: pa.array(v, pa.int32() if c == "mark" else pa.int64()) for c, v in result.items()})
+    edges = np.append(np.flatnonzero(np.diff(place[order], prepend=~place[order[:1]])), len(order))
+    users = np.diff(edges)
+    # Only pieces whose meeting place others use too can hold a repeated string.
+    keep = order[np.repeat(users > 1, users)]
+    users = users[users > 1]
+    # Pieces of one place are sorted together, and as many places at once as memory allows.
+    before = np.concatenate([[0], np.cumsum(strings[keep])])[np.cumsum(users) - users]
+    turn = np.repeat(before // SORTED_AT_ONCE, users)
+    spans = [(np.zeros(0, np.int64),) * 3]
+    for some in np.split(keep, np.flatnonzero(np.diff(turn)) + 1):
+        count = strings[some]
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        piece = np.repeat(some, count)
+        if len(piece):
+            hit = repeated(text, begin[piece] + within, pieces["doc"][piece])
+            a = np.flatnonzero(hit & ~(np.append(False, hit[:-1]) & (within > 0)))
+            b = np.flatnonzero(hit & ~(np.append(hit[1:], False) & (np.append(within[1:], 0) > 0)))
+            spans.append((piece[a], within[a], within[b] + LENGTH))
+    piece, first, end = map(np.concatenate, zip(*spans))
+    start = pieces["start"][piece].astype(np.int64)
+    return pa.table({"doc": pieces["doc"][piece], "mark": pieces["mark"][piece],
+                     "start": start + first, "end": start + end})
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
