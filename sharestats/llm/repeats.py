@@ -23,14 +23,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharestats.llm.bytetext import byte_codes, mix, prefix_hashes, slices, sliding_min, span_hashes
+from sharestats.llm.bytetext import Slice, byte_codes, mix, prefix_hashes, slices, sliding_min, span_hashes
 
 LENGTH = 50
 GRAM = 12
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 12 << 20
+HASHED_AT_ONCE = 1 << 18
+CUT_BYTES = 4 << 20
 SHARD_BYTES = 12 << 20
 SORTED_AT_ONCE = 400_000
 _LAST = np.iinfo(np.int64).max
@@ -40,7 +43,7 @@ _PIECE = (("start", np.int32), ("strings", np.uint8), ("place", np.uint8))
 
 
 def _pack(data: np.ndarray) -> bytes:
-    return pa.Codec("zstd", compression_level=6).compress(np.ascontiguousarray(data), asbytes=True)
+    return pa.Codec("zstd", compression_level=5).compress(np.ascontiguousarray(data), asbytes=True)
 
 
 def _unpack(data: pa.BinaryScalar, size: int) -> np.ndarray:
@@ -79,6 +82,21 @@ def _meeting_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     return string[first], np.diff(np.append(first, len(string))), chosen[first]
 
 
+def _all_meeting_places(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_meeting_places`` of a slice, a few documents at a time: hashing takes many times their bytes."""
+    found, first = [(np.zeros(0, np.int64),) * 3], 0
+    while first < len(part.sizes):
+        last = int(np.searchsorted(part.starts, part.starts[first] + HASHED_AT_ONCE, "right")) - 1
+        last = max(last, first + 1)
+        a, b = part.starts[first], part.starts[last]
+        if b - a >= LENGTH:
+            start, strings, place = _meeting_places(part.data[a:b], part.starts[first:last + 1] - a)
+            found.append((start + a, strings, place + a))
+        first = last
+    start, strings, place = map(np.concatenate, zip(*found))
+    return start, strings, place
+
+
 def _place_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Hashes of the GRAM bytes at each place, the same in every slice."""
     hashes = np.zeros(len(places), np.uint64)
@@ -94,7 +112,7 @@ def _pieces(docs: DataFrame, shards: int) -> DataFrame:
             for part in slices(batch.column("text"), SLICE_BYTES):
                 if len(part.data) < LENGTH:
                     continue
-                start, strings, place = _meeting_places(part.data, part.starts)
+                start, strings, place = _all_meeting_places(part)
                 shard = (_place_hashes(part.data, place) % np.uint64(shards)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 start, strings, place, shard = start[order], strings[order], place[order], shard[order]
@@ -183,6 +201,30 @@ def _mark(shard: pa.Table) -> pa.Table:
                      "start": start + first, "end": start + end})
 
 
+def _pack_texts(docs: DataFrame) -> DataFrame:
+    """The documents with their texts compressed, as all of them are shuffled to their marks."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_buffer() for text in batch.column("text")]
+            codec = pa.Codec("zstd", compression_level=3)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("mark"), pa.array([text.size for text in texts], pa.int64()),
+                 pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())],
+                names=["doc", "mark", "n_bytes", "text"])
+    return docs.mapInArrow(pack, "doc long, mark int, n_bytes long, text binary")
+
+
+def _unpack_texts(batch: pa.RecordBatch) -> Iterator[Slice]:
+    """The texts that ``_pack_texts`` compressed, about ``CUT_BYTES`` at a time."""
+    sizes = batch.column("n_bytes").to_numpy()
+    turn = np.cumsum(sizes) // CUT_BYTES
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(turn)) + 1, [len(sizes)]])
+    for a, b in zip(edges[:-1], edges[1:]):
+        texts = [_unpack(text, int(size)) for text, size in zip(batch.column("text").slice(a, b - a), sizes[a:b])]
+        if texts:
+            yield Slice(slice(a, b), np.concatenate(texts), np.append(0, np.cumsum(sizes[a:b])))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_bytes, the removed byte spans and the bytes that stay."""
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.hash(text_col).alias("mark"),
@@ -195,26 +237,30 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {"id": batch.column("doc"), "n_bytes": [], "removed": [], "kept": []}
-            for text, marks in zip(batch.column("text"), batch.column("marks")):
-                data = np.frombuffer(text.as_buffer() or b"", np.uint8)
-                rows["n_bytes"].append(len(data))
-                cover = np.zeros(len(data) + 1, np.int32)
-                if marks.is_valid:
-                    spans = marks.values
-                    np.add.at(cover, spans.field("start").to_numpy(), 1)
-                    np.add.at(cover, spans.field("end").to_numpy(), -1)
+            for part in _unpack_texts(batch):
+                ids, spans = (batch.column(c).slice(part.rows.start, len(part.sizes)) for c in ("doc", "marks"))
+                cover = np.zeros(len(part.data) + 1, np.int32)
+                owner = np.repeat(part.starts[:-1], pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
+                np.add.at(cover, owner + spans.flatten().field("start").to_numpy(), 1)
+                np.add.at(cover, owner + spans.flatten().field("end").to_numpy(), -1)
                 gone = np.cumsum(cover)[:-1] > 0
-                edges = np.diff(np.concatenate([[0], gone.astype(np.int8), [0]]))
-                rows["removed"].append([{"start": int(a), "end": int(b)} for a, b in zip(
-                    np.flatnonzero(edges > 0), np.flatnonzero(edges < 0))])
-                rows["kept"].append(data[~gone].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [rows["id"], pa.array(rows["n_bytes"], pa.int64()),
-                 pa.array(rows["removed"], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(rows["kept"], pa.binary())], names=["id", "n_bytes", "removed", "kept"])
-    joined = docs.join(marks, F.coalesce("doc", F.lit(int(_LAST))).eqNullSafe(F.col("of"))
+                # Where removal begins or ends; a document's first byte begins anew.
+                before = np.append(False, gone[:-1])
+                before[part.starts[:-1][part.sizes > 0]] = False
+                after = np.append(gone[1:], False)
+                after[part.starts[1:][part.sizes > 0] - 1] = False
+                begin, end = np.flatnonzero(gone & ~before), np.flatnonzero(gone & ~after) + 1
+                first = np.searchsorted(begin, part.starts)
+                base = np.repeat(part.starts[:-1], np.diff(first))
+                removed = pa.StructArray.from_arrays([pa.array(begin - base), pa.array(end - base)], ["start", "end"])
+                left = np.append(0, np.cumsum(~gone))[part.starts]
+                kept = pa.Array.from_buffers(pa.binary(), len(ids), [
+                    None, pa.py_buffer(left.astype(np.int32)), pa.py_buffer(part.data[~gone])])
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(part.sizes), pa.ListArray.from_arrays(pa.array(first, pa.int32()), removed), kept],
+                    names=["id", "n_bytes", "removed", "kept"])
+    joined = _pack_texts(docs).join(marks, F.coalesce("doc", F.lit(int(_LAST))).eqNullSafe(F.col("of"))
                        & (F.col("mark") == F.col("with")), "left")
-    return (joined.select("doc", "text", "marks")
+    return (joined.select("doc", "n_bytes", "text", "marks")
             .mapInArrow(cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
             .withColumnRenamed("id", id_col))
