@@ -6,9 +6,14 @@ document whose share of symbols, repeated lines or repeated runs is above a
 cutoff.  The cutoffs are learned for each stratum (by default the language)
 from labelled documents: a cutoff is allowed only if an exact binomial test
 shows that it rejects less than its rule's part of ``max_loss`` of the good
-documents, at an error level divided by the number of all tests made.  Among the allowed
-cutoffs of a rule the one that rejects most bad documents is used; a stratum
-with too few labels, or where a rule catches nothing bad, gets no cutoff.
+documents, at an error level divided by the number of strata and rules.  The
+cutoffs of a rule are nested: from the loosest to the strictest they lose ever
+more, so testing them in this order up to the first failure needs no further
+division.  Among the allowed cutoffs of a rule the one that rejects most bad
+documents is used; where a rule catches nothing bad, there is none.
+
+Strata with too few good labels for any test to succeed are merged into a
+common one, which also serves strata without labels.
 
 A null text has no words and fails the base rules.  A null stratum is a
 stratum of its own.  Labels without a document, and null labels, are ignored.
@@ -89,7 +94,10 @@ def _log_tail(hits: Column, trials: Column, rate: float) -> Column:
 
 def learn_cutoffs(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum: str = "lang",
                   good: str = "quality", max_loss: float = MAX_LOSS, error: float = ERROR) -> DataFrame:
-    """From measured documents, one row per stratum: ``cutoffs``, a map from rule to the largest share allowed."""
+    """From measured documents, one row per stratum: ``cutoffs``, a map from rule to the largest share allowed.
+
+    The row with ``common`` is for all strata without a row of their own.
+    """
     measured = docs.select(F.col(id_col).alias("id"), F.col(stratum).alias("stratum"), "features")
     labelled = (labels.where(F.col(good).isNotNull() & F.col(id_col).isNotNull())
                 .groupBy(F.col(id_col).alias("id")).agg(F.max(good).alias("good")))
@@ -104,13 +112,17 @@ def learn_cutoffs(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", st
                    F.count_if((F.col("good") == 0) & (F.col("share") > F.col("cutoff"))).alias("caught")))
     strata = tested.select(F.count_distinct(F.struct("stratum")).alias("strata"))
     rate = max_loss / len(shares)  # so that all rules together stay below max_loss
+    level = F.log(F.lit(error) / (F.col("strata") * len(shares)))
+    few = F.col("n_good") * F.log1p(F.lit(-rate)) > level  # fails even if nothing is lost
+    merged = (tested.crossJoin(F.broadcast(strata))  # one row: the number of strata
+              .groupBy(few.alias("common"), F.when(~few, F.col("stratum")).alias("stratum"), "rule", "cutoff")
+              .agg(*[F.sum(c).alias(c) for c in ("n_good", "lost", "caught")], F.max("strata").alias("strata")))
     risk = F.when(F.col("lost") < F.col("n_good") * rate, _log_tail(F.col("lost"), F.col("n_good"), rate))
-    allowed = tested.crossJoin(F.broadcast(strata)).where(  # one row: the number of strata
-        (F.col("caught") > F.col("lost"))
-        & (risk <= F.log(F.lit(error) / (F.col("strata") * len(shares) * len(CUTOFFS)))))
-    best = allowed.groupBy("stratum", "rule").agg(
-        F.max_by("cutoff", F.struct(F.col("caught") - F.col("lost"), "cutoff")).alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    allowed = (F.col("caught") > F.col("lost")) & (risk <= level)
+    best = merged.groupBy("common", "stratum", "rule").agg(
+        F.max_by("cutoff", F.when(allowed, F.struct(F.col("caught") - F.col("lost"), "cutoff"))).alias("cutoff"))
+    found = F.when(F.col("cutoff").isNotNull(), F.struct("rule", "cutoff"))
+    return best.groupBy("common", "stratum").agg(F.map_from_entries(F.collect_list(found)).alias("cutoffs"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum: str = "lang",
@@ -120,12 +132,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", st
     ``docs`` comes from ``text_features``.  It is read twice, for the cutoffs and for
     the verdicts, so store it first.
     """
-    cutoffs = learn_cutoffs(docs, labels, id_col, stratum, **options).select(
-        F.struct("stratum", "cutoffs").alias("learned"))
-    judged = docs.join(
-        cutoffs, F.col(stratum).eqNullSafe(F.col("learned.stratum")), "left")
-    above = [F.coalesce(share > F.col("learned.cutoffs")[rule], F.lit(False))
+    cutoffs = learn_cutoffs(docs, labels, id_col, stratum, **options).agg(
+        F.collect_list(F.struct("common", "stratum", "cutoffs")).alias("_learned"))
+    own = F.filter("_learned", lambda x: ~x["common"] & x["stratum"].eqNullSafe(F.col(stratum)))
+    common = F.filter("_learned", lambda x: x["common"])
+    judged = (docs.crossJoin(F.broadcast(cutoffs))  # one row with the few strata that have enough labels
+              .withColumn("_learned", F.coalesce(F.get(own, F.lit(0)), F.get(common, F.lit(0)))["cutoffs"]))
+    above = [F.coalesce(share > F.col("_learned")[rule], F.lit(False))
              for rule, share in _shares(F.col("features")).items()]
     failed = base_failed(F.col("features"))
     return (judged.withColumn("base_failed", failed)
-            .withColumn("kept", ~(failed | above[0] | above[1] | above[2])).drop("learned"))
+            .withColumn("kept", ~(failed | above[0] | above[1] | above[2])).drop("_learned"))

@@ -59,6 +59,19 @@ def test_cutoffs_reject_bad_and_spare_good(spark):
     assert got[20_000] and got[20_001] and not got[20_002]  # no labels in these strata
 
 
+def test_cutoffs_for_strata_with_few_labels(spark):
+    clean = " ".join(f"w{i}" for i in range(60))
+    noisy = " ".join(f"#$%&w{i}" for i in range(60))
+    good = {"en": 1900, "de": 700, "fr": 700, None: 700}
+    rows = [(lang, text, label) for lang, n in good.items() for text, label, m in ((clean, 1, n), (noisy, 0, 30))
+            for _ in range(m)]
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t, _) in enumerate(rows)] + [(-1, noisy, "new")],
+                                 "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, label) for i, (*_, label) in enumerate(rows)], "doc_id long, quality int")
+    got = {r.doc_id: r.kept for r in judge_quality(text_features(docs), labels).collect()}
+    assert got == {i: label == 1 for i, (*_, label) in enumerate(rows)} | {-1: False}
+
+
 def test_mix(spark):
     rng = random.Random(3)
     sizes = {"a": 4000, "b": 40, "é": 900, None: 300, "z": 0}
