@@ -12,10 +12,12 @@ words together are one more word.
 
 The corpus is packed once into blocks of documents with their word lists.
 Word counts are one aggregation over these lists, and each block gets the
-counts of its words back.  The blocks then send their word pairs to shards by
-the first word, so a shard knows all that followed a word: it counts pairs,
-normalises, scores every pair, and returns sums per document.  Discounts of
-pairs are estimated from all pairs of a shard.
+counts of its words back.  The blocks then send their distinct word pairs to
+shards by both words, so the pairs of a frequent first word are spread over all
+shards.  A shard counts its pairs, returns the counts to the blocks, and adds up
+what each first word had.  These sums are joined over all shards: they give the
+discounts, from all pairs of the corpus, and each first word's total and a(h).
+Blocks get those of their words back and score their documents.
 
 A null text is empty: only the end token.  Documents are blocks' rows, so
 repeated or null ids are scored one by one.
@@ -38,7 +40,9 @@ BLOCK_BYTES = 6 << 20
 SHARD_TOKENS = 1_200_000
 START, END = np.uint64(2), np.uint64(1)
 PAIR = pa.schema([("h", pa.uint64()), ("low", pa.uint32()), ("high", pa.uint8()), ("count", pa.int64()),
-                  ("seen", pa.int32()), ("uses", pa.int32())])
+                  ("seen", pa.int32())])
+# How many different words followed a history once, twice, and so on.
+TIMES = [f"n{r}" for r in range(1, K + 2)]
 
 
 def _zip(array: np.ndarray) -> bytes:
@@ -51,7 +55,12 @@ def _unzip(data: bytes, count: int, kind: type) -> np.ndarray:
 
 def discounts(counts: np.ndarray) -> np.ndarray:
     """Katz's factors for counts 0 to K from the counts of all seen events; halved steps where they fail."""
-    n = np.bincount(np.minimum(counts, K + 2), minlength=K + 3).astype(float)
+    return factors(np.bincount(np.minimum(counts, K + 2), minlength=K + 3))
+
+
+def factors(n: np.ndarray) -> np.ndarray:
+    """``discounts`` from how many events were seen 0, 1, ... K + 1 times."""
+    n = n.astype(float)
     r = np.arange(1, K + 1)
     with np.errstate(all="ignore"):
         rest = (K + 1) * n[K + 1] / n[1]
@@ -81,69 +90,98 @@ def _pack(docs: DataFrame) -> DataFrame:
                            "trained array<long>, codes binary")
 
 
+def _distinct_pairs(sizes: np.ndarray, codes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a block as places of their words, and each token's pair; ``words`` stands for the start."""
+    before = np.roll(codes, 1).astype(np.int64)
+    before[np.cumsum(sizes) - sizes] = words
+    pairs, pair = np.unique(before * (words + 1) + codes, return_inverse=True)
+    return pairs // (words + 1), pairs % (words + 1), pair
+
+
+def _shards(h: np.ndarray, w: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of pairs by shard, and where each shard's pairs begin."""
+    shard = (mix(h + mix(w)) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+
+
+def _place(answers: pa.ListScalar, name: str, size: int) -> np.ndarray:
+    """Values that came back for some of a block's words, at the places of these words."""
+    out = np.zeros(size, answers.values.field(name).type.to_pandas_dtype())
+    out[answers.values.field("at").to_numpy()] = answers.values.field(name).to_numpy()
+    return out
+
+
 def _pairs(blocks: DataFrame, shards: int) -> DataFrame:
-    """Rows (shard, block, pairs, users): the distinct word pairs of a block and the documents using them."""
+    """Rows (shard, block, pairs): the distinct word pairs of a block."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 get = lambda name: batch.column(name)[i]
                 sizes, vocabulary = get("sizes").values.to_numpy(), get("words").values.to_numpy().view(np.uint64)
-                counts = np.zeros(len(vocabulary), np.int64)
-                counts[get("counts").values.field("at").to_numpy()] = get("counts").values.field("n").to_numpy()
+                counts = _place(get("counts"), "n", len(vocabulary))
                 codes = _unzip(get("codes").as_py(), int(sizes.sum()), np.int32)
-                after = vocabulary[codes]
-                before = np.roll(after, 1)
-                before[np.cumsum(sizes) - sizes] = START
-                doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-                learned = ~get("held").values.to_numpy(zero_copy_only=False)[doc]
-                shard = (mix(before) % np.uint64(shards)).astype(np.int64)
-                order = np.lexsort((codes, before, shard))
-                before, codes, doc, shard = before[order], codes[order], doc[order], shard[order]
-                new = np.ones(len(order), bool)
-                new[1:] = (before[1:] != before[:-1]) | (codes[1:] != codes[:-1])
-                first = np.flatnonzero(new)
-                uses = np.diff(np.append(first, len(order)))
-                seen = np.add.reduceat(learned[order].astype(np.int32), first)
-                word = vocabulary[codes[first]]
+                before, after, pair = _distinct_pairs(sizes, codes, len(vocabulary))
+                learned = np.repeat(~get("held").values.to_numpy(zero_copy_only=False), sizes)
+                seen = np.bincount(pair[learned], minlength=len(before))
+                h, word = np.append(vocabulary, START)[before], vocabulary[after]
+                order, bounds = _shards(h, word, shards)
+                word = word[order]
                 pairs = pa.record_batch([
-                    pa.array(before[first]), pa.array((word & np.uint64(0xFFFFFFFF)).astype(np.uint32)),
-                    pa.array((word >> np.uint64(56)).astype(np.uint8)), pa.array(counts[codes[first]]),
-                    pa.array(seen.astype(np.int32)), pa.array(uses.astype(np.int32))], schema=PAIR)
-                bounds = np.searchsorted(shard, np.arange(shards + 1))
-                edges = np.searchsorted(first, bounds)
+                    pa.array(h[order]), pa.array((word & np.uint64(0xFFFFFFFF)).astype(np.uint32)),
+                    pa.array((word >> np.uint64(56)).astype(np.uint8)), pa.array(counts[after[order]]),
+                    pa.array(seen[order].astype(np.int32))], schema=PAIR)
                 for s in np.flatnonzero(np.diff(bounds)):
                     out = pa.BufferOutputStream()
                     with pa.ipc.new_stream(out, PAIR, options=pa.ipc.IpcWriteOptions(compression="zstd")) as sink:
-                        sink.write_batch(pairs.slice(edges[s], edges[s + 1] - edges[s]))
+                        sink.write_batch(pairs.slice(bounds[s], bounds[s + 1] - bounds[s]))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(s)]), batch.column("block").slice(i, 1), pa.array([len(sizes)]),
-                         pa.array([out.getvalue().to_pybytes()], pa.binary()),
-                         pa.array([_zip(doc[bounds[s]:bounds[s + 1]])], pa.binary())],
-                        names=["shard", "block", "docs", "pairs", "users"])
-    return blocks.mapInArrow(send, "shard long, block long, docs long, pairs binary, users binary")
+                        [pa.array([int(s)]), batch.column("block").slice(i, 1),
+                         pa.array([out.getvalue().to_pybytes()], pa.binary())], names=["shard", "block", "pairs"])
+    return blocks.mapInArrow(send, "shard long, block long, pairs binary")
 
 
-def pair_scores(h: np.ndarray, w: np.ndarray, seen: np.ndarray, unigram: np.ndarray) -> np.ndarray:
-    """log10 P(w | h) for all pairs of whole histories; equal pairs may come in several entries."""
+def count_pairs(h: np.ndarray, w: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One entry of each distinct pair, the pair's count, and the pair of each entry."""
     order = np.lexsort((w, h))
-    h, w, unigram = h[order], w[order], unigram[order]
-    new_h = np.append(True, h[1:] != h[:-1])
-    new = new_h | np.append(True, w[1:] != w[:-1])
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(h[order]) != 0) | (np.diff(w[order]) != 0)
     first = np.flatnonzero(new)
-    count = np.add.reduceat(seen[order].astype(np.int64), first)
-    history = np.cumsum(new_h[first]) - 1
-    total = np.bincount(history, count)
-    factor = np.append(discounts(count[count > 0]), 1.0)[np.minimum(count, K + 1)]
-    lower = unigram[first]
-    kept = np.bincount(history, factor * count)
+    pair = np.empty(len(order), np.int64)
+    pair[order] = np.cumsum(new) - 1
+    return order[first], np.add.reduceat(seen[order].astype(np.int64), first), pair
+
+
+def history_sums(h: np.ndarray, count: np.ndarray, unigram: np.ndarray) -> dict[str, np.ndarray]:
+    """For each history of distinct pairs: its total, P of the words that followed it, and ``TIMES``."""
+    names, at = np.unique(h, return_inverse=True)
+    return {"h": names, "total": np.bincount(at, count).astype(np.int64), "lower": np.bincount(at, unigram * (count > 0)),
+            **{name: np.bincount(at, count == r + 1).astype(np.int64) for r, name in enumerate(TIMES)}}
+
+
+def history_terms(sums: dict[str, np.ndarray], factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each history's divisor and a(h)."""
+    total = sums["total"]
+    kept = total - sum((1 - factor[r]) * r * sums[f"n{r}"] for r in range(1, K + 1))
     # A history with nothing discounted keeps one count for what never followed it.
     total = np.where(kept >= total, total + 1, total)
-    with np.errstate(all="ignore"):
-        backoff = (1 - kept / total) / (1 - np.bincount(history, lower * (count > 0)))
-        chance = np.where(count > 0, factor * count / total[history], backoff[history] * lower)
-    out = np.empty(len(order))
-    out[order] = np.log10(chance)[np.cumsum(new) - 1]
-    return out
+    return total, (1 - kept / total) / (1 - sums["lower"])
+
+
+def chances(count: np.ndarray, total: np.ndarray, backoff: np.ndarray, unigram: np.ndarray,
+            factor: np.ndarray) -> np.ndarray:
+    """log10 P(w | h) of pairs, from their counts and their histories' terms."""
+    cut = np.append(factor, 1.0)[np.minimum(count, K + 1)] * count
+    return np.log10(np.where(count > 0, cut / total, backoff * unigram))
+
+
+def pair_scores(h: np.ndarray, w: np.ndarray, seen: np.ndarray, unigram: np.ndarray) -> np.ndarray:
+    """log10 P(w | h) where all pairs of a corpus are at hand; equal pairs may come in several entries."""
+    first, count, pair = count_pairs(h, w, seen)
+    factor, sums = discounts(count[count > 0]), history_sums(h[first], count, unigram[first])
+    at = np.searchsorted(sums["h"], h[first])
+    total, backoff = history_terms(sums, factor)
+    return chances(count, total[at], backoff[at], unigram[first], factor)[pair]
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,49 +198,79 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = freeze(entries.where("trained > 0").groupBy("word").agg(F.sum("trained").alias("n")))
     by_count = {r.n: r.words for r in counts.groupBy(F.least("n", F.lit(K + 2)).alias("n"))
                 .agg(F.count("*").alias("words")).collect()}
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     factor = np.append(discounts(np.repeat(*map(np.array, ([*by_count] or [1], [*by_count.values()] or [0])))), 1.0)
     kept = counts.select(F.sum(F.col("n") * F.element_at(F.array(*map(F.lit, factor.tolist())),
                                                          (F.least("n", F.lit(K + 1)) + 1).cast("int")))).first()[0]
-    scale = total if kept is not None and kept < total else total + 1
+    scale = total_words if kept is not None and kept < total_words else total_words + 1
 
     def unigram(count: np.ndarray) -> np.ndarray:
         known = factor[np.minimum(count, K + 1)] * count / scale
         return np.where(count > 0, known, 1 - (kept or 0) / scale)
 
-    def shard_sums(shard: pa.Table) -> pa.Table:
+    def count_shard(shard: pa.Table) -> pa.Table:
         parts = [pa.ipc.open_stream(p.as_buffer()).read_all() for p in shard.column("pairs")]
-        size = np.array([len(p) for p in parts])
+        edges = np.cumsum([0, *map(len, parts)])
         pairs = pa.concat_tables(parts).combine_chunks()
-        h, low, high, count, seen, uses = (pairs.column(c).to_numpy() for c in PAIR.names)
-        word = low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32)
-        scores = pair_scores(h, word, seen, unigram(count))
-        base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
-        rows, at = [], 0
-        for n, docs, users in zip(size, shard.column("docs").to_pylist(), shard.column("users")):
-            own = slice(at, at + n)
-            user = _unzip(users.as_py(), int(uses[own].sum()), np.int32)
-            rows.append([np.bincount(user, np.repeat(v[own], uses[own]), docs) for v in (scores, base, count > 0)])
-            at += n
-        return pa.table({"block": shard.column("block"), "sums": pa.array(
-            [np.stack(r).astype(np.float64).tobytes() for r in rows], pa.binary())})
-
-    def block_sums(block: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(s.as_buffer(), np.float64) for s in block.column("sums")).reshape(3, -1)
-        return pa.table({"block": block.column("block")[:1], **{
-            c: pa.array([v], pa.list_(pa.float64())) for c, v in zip(("score", "base", "known"), sums)}})
+        h, low, high, known, seen = (pairs.column(c).to_numpy() for c in PAIR.names)
+        first, count, pair = count_pairs(h, low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32), seen)
+        sums = history_sums(h[first], count, unigram(known[first]))
+        sums["h"] = sums["h"].view(np.int64)
+        replies = pa.table({"shard": shard.column("shard"), "block": shard.column("block"), "pairs": pa.array(
+            [_zip(count[pair[a:b]]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
+        both = pa.concat_tables([replies, pa.table(sums)], promote_options="default")
+        return both.select(["shard", "block", "pairs", "h", "total", "lower", *TIMES])
 
     replies = (entries.join(counts, "word").groupBy("block")
                .agg(F.collect_list(F.struct("at", "n")).alias("counts")))
     none = F.array().cast("array<struct<at:int,n:long>>")
-    answered = (blocks.join(replies, "block", "left").withColumn("counts", F.coalesce("counts", none))
-                .select("block", "held", "sizes", "words", "codes", "counts"))
+    answered = store(blocks.join(replies, "block", "left").withColumn("counts", F.coalesce("counts", none))
+                     .select("block", "ids", "held", "sizes", "words", "codes", "counts"))
     tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    sums = (_pairs(answered, tokens // SHARD_TOKENS + 1).groupBy("shard")
-            .applyInArrow(shard_sums, "block long, sums binary").groupBy("block")
-            .applyInArrow(block_sums, "block long, score array<double>, base array<double>, known array<double>"))
-    return (blocks.select("block", "ids", "held", "sizes").join(sums, "block")
-            .select(F.explode(F.arrays_zip("ids", "held", "sizes", "known", "base", "score")).alias("d"))
-            .select(F.col("d.ids").alias(id_col), F.col("d.held").alias("held_out"), F.col("d.sizes").alias("n_tokens"),
-                    F.col("d.known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    F.col("d.base").alias("base_score"), F.col("d.score").alias("score")))
+    shards = tokens // SHARD_TOKENS + 1
+    counted = store(_pairs(answered, shards).groupBy("shard").applyInArrow(
+        count_shard, "shard long, block long, pairs binary, h long, total long, lower double, "
+        + ", ".join(f"{n} long" for n in TIMES)))
+    histories = freeze(counted.where("h is not null").groupBy("h").agg(
+        *[F.sum(c).alias(c) for c in ("total", "lower", *TIMES)]))
+    pair_factor = factors(np.array([0, *(n or 0 for n in histories.agg(*map(F.sum, TIMES)).first())]))
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total, backoff = history_terms({c: batch.column(c).to_numpy() for c in batch.schema.names}, pair_factor)
+            yield pa.RecordBatch.from_arrays([batch.column("h"), pa.array(total), pa.array(backoff)],
+                                             names=["word", "total", "backoff"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                get = lambda name: batch.column(name)[i]
+                sizes, vocabulary = get("sizes").values.to_numpy(), get("words").values.to_numpy().view(np.uint64)
+                codes = _unzip(get("codes").as_py(), int(sizes.sum()), np.int32)
+                before, after, pair = _distinct_pairs(sizes, codes, len(vocabulary))
+                order, bounds = _shards(np.append(vocabulary, START)[before], vocabulary[after], shards)
+                count = np.zeros(len(order), np.int64)
+                for part in get("replies"):
+                    own = order[bounds[part["shard"].as_py()]:bounds[part["shard"].as_py() + 1]]
+                    count[own] = _unzip(part["pairs"].as_py(), len(own), np.int64)
+                known = _place(get("counts"), "n", len(vocabulary))
+                total, backoff = (_place(get("terms"), c, len(vocabulary) + 1)[before] for c in ("total", "backoff"))
+                scores = chances(count, total, backoff, unigram(known)[after], pair_factor)
+                base = np.log10((known + 0.5) / (total_words + 0.5 * (distinct + 1)))
+                doc = np.repeat(np.arange(len(sizes)), sizes)
+                sums = [np.bincount(doc, v, len(sizes)) for v in (known[codes] > 0, base[codes], scores[pair])]
+                yield pa.RecordBatch.from_arrays(
+                    [get("ids").values, get("held").values, pa.array(sizes), pa.array(sums[0].astype(np.int64)),
+                     *map(pa.array, sums[1:])], names=["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    used = blocks.select("block", F.posexplode(F.concat("words", F.array(F.lit(int(START)).cast("long"))))
+                         .alias("at", "word"))
+    of_words = (used.join(histories.mapInArrow(terms, "word long, total long, backoff double"), "word")
+                .groupBy("block").agg(F.collect_list(F.struct("at", "total", "backoff")).alias("terms")))
+    of_pairs = (counted.where("block is not null").groupBy("block")
+                .agg(F.collect_list(F.struct("shard", "pairs")).alias("replies")))
+    return (answered.join(of_words, "block").join(of_pairs, "block")
+            .select("ids", "held", "sizes", "words", "codes", "counts", "terms", "replies")
+            .mapInArrow(score, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+            .select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
+                    F.lit(total_words).cast("long").alias("train_tokens"), "base_score", "score"))

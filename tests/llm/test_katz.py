@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from sharestats.llm.katz import K, discounts, pair_scores, score_texts
+from sharestats.llm.katz import K, _shards, discounts, pair_scores, score_texts
 
 
 def plain(texts, learned):
@@ -63,3 +63,8 @@ def test_frequent_history_keeps_mass_for_the_unseen():
     h, w = np.zeros(2, np.uint64), np.arange(2, dtype=np.uint64)
     scores = pair_scores(h, w, np.array([50, 0]), np.array([0.5, 0.1]))
     assert np.isfinite(scores).all()
+
+
+def test_pairs_of_one_history_are_spread_over_shards():
+    order, bounds = _shards(np.full(8000, 7, np.uint64), np.arange(8000, dtype=np.uint64), 8)
+    assert sorted(order) == list(range(8000)) and np.diff(bounds).max() < 1200
