@@ -42,6 +42,11 @@ def plain(texts, learned):
                     sum(math.log10(p2(w, h)) for h, w in zip(["<s>", *t], t))) for t in tokens]
 
 
+def test_many_shards_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr("sharestats.llm.katz.SHARD_TOKENS", 1000)
+    test_matches_plain_model(spark)
+
+
 def test_matches_plain_model(spark):
     rng = random.Random(9)
     texts = [" ".join(f"W{int(rng.paretovariate(0.7)) % 300}" for _ in range(rng.randrange(60))) for _ in range(300)]
