@@ -13,6 +13,7 @@ from sharestats.llm.katz import score_texts
 from sharestats.llm.kd_shards import kd_shards
 from sharestats.llm.licenses import scan_licenses
 from sharestats.llm.mixing import mix_sources
+from sharestats.llm.nearest import nearest
 from sharestats.llm.order_minhash import near_duplicate_classes
 from sharestats.llm.quality import judge_quality, text_features
 from sharestats.llm.repeats import remove_repeats
@@ -84,3 +85,8 @@ def text_scores(spark: SparkSession, location: str) -> DataFrame:
     """Every document's log10 probability under a model learned from about four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return score_texts(read_table(spark, location, "documents"), held_out)
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest embeddings by cosine of every fiftieth one."""
+    return nearest(read_table(spark, location, "embeddings"), F.col("vec_id") % 50 == 0)
