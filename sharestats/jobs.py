@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharestats.functions.columns import BANDS, FOCUS_DISEASES, TREND_DISEASE, raw_bands
-from sharestats.operators import audit, clean, compare, profile, shares, sketches
+from sharestats.operators import audit, clean, compare, profile, reporting, shares, sketches, uncertainty
 from sharestats.operators.clusters import age_profile_clusters
 from sharestats.operators.window import star_join as _star_join
-from sharestats.plans import ingest, report
+from sharestats.plans import ingest, live_views, report
 from sharestats.plans.incremental import KeepFirstMerger
 from sharestats.session import output_dir as output_root
 from sharestats.sources.tables import load_tables, table_path, typed_facts
@@ -105,6 +105,20 @@ def data_quality_profile(spark: SparkSession, location: str) -> DataFrame:
                                        f"{output_root(spark, location)}/quality_profile_history")
 
 
+# How units report
+
+def submission_history(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return reporting.submission_history(t.facts, t.country_year)
+
+
+def reporting_continuity(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    window = _star_join(t.facts, t.country_year, t.diseases, columns=["gender", "country_id", "year", *raw_bands()],
+                        dedup=False)
+    return reporting.reporting_continuity(window)
+
+
 # Audits
 
 def orphan_reference_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -248,6 +262,10 @@ def child_share_trend_slope(spark: SparkSession, location: str) -> DataFrame:
     return shares.share_trend_slope(_norm(spark, location))
 
 
+def child_share_change_drivers(spark: SparkSession, location: str) -> DataFrame:
+    return uncertainty.share_change_drivers(_norm(spark, location))
+
+
 def share_trend_by_gender(spark: SparkSession, location: str) -> DataFrame:
     return shares.share_trend_by_gender(_norm(spark, location))
 
@@ -263,6 +281,10 @@ def burden_summary(spark: SparkSession, location: str) -> DataFrame:
     return shares.burden_summary(_norm(spark, location))
 
 
+def weighted_share_confidence(spark: SparkSession, location: str) -> DataFrame:
+    return uncertainty.weighted_share_confidence(_norm(spark, location))
+
+
 def top_burden(spark: SparkSession, location: str) -> DataFrame:
     return shares.top_burden(shares.burden_summary(_norm(spark, location)))
 
@@ -368,7 +390,12 @@ def approx_band_share_quantiles(spark: SparkSession, location: str) -> DataFrame
 # Sinks and end-to-end runs
 
 def register_views(spark: SparkSession, location: str) -> DataFrame:
-    return report.register_views(_tables(spark, location))
+    """Publishes the three reporting views; returns the rows that each gives."""
+    return live_views.read_views(spark, _publish(spark, location)).select("view_name", "rows")
+
+
+def _publish(spark, location):
+    return live_views.publish_views(spark, location, collation=spark.conf.get(COLLATION_SETTING, None) or None)
 
 
 def save_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -382,6 +409,8 @@ def export_csv(spark: SparkSession, location: str) -> DataFrame:
 
 
 def full_burden_report(spark: SparkSession, location: str) -> DataFrame:
+    """Publishes the views, then saves and exports the summary."""
+    _publish(spark, location)
     return report.full_burden_report(_tables(spark, location), f"{output_root(spark, location)}/report")
 
 

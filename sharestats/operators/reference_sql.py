@@ -536,6 +536,76 @@ GROUP BY w.disease_name, k.region"""
 
 # Query name -> reference SQL.  Queries whose result is approximate, a
 # clustering, or a p-value (DuckDB has no t distribution) have no entry.
+_HISTORY_KEY = "country_id, disease_id, year, gender"
+_HISTORY_VALUES = f"{_BAND_COLS}, pop_affected, prevalence_pct"
+_HISTORY_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _HISTORY_VALUES.split(", "))
+
+SUBMISSION_HISTORY_SQL = f"""WITH {FACTS_CTE},
+keyed AS (
+  SELECT f.*, c.country_id, c.year,
+         CASE WHEN c.country_id IS NULL OR f.disease_id IS NULL OR c.year IS NULL OR f.gender IS NULL
+              THEN f.stat_id END AS own
+  FROM facts f LEFT JOIN country_year_stats c ON f.cy_id = c.cy_id),
+marked AS (
+  SELECT *, lag(stat_id) OVER w IS NULL OR {_HISTORY_CHANGED} AS opens FROM keyed
+  WINDOW w AS (PARTITION BY {_HISTORY_KEY}, own ORDER BY reported_at, stat_id))
+SELECT stat_id, {_HISTORY_KEY}, {_HISTORY_VALUES}, CAST(row_number() OVER w AS INTEGER) AS version,
+       reported_at AS valid_from, lead(reported_at) OVER w AS valid_to, lead(stat_id) OVER w IS NULL AS is_current
+FROM marked WHERE opens
+WINDOW w AS (PARTITION BY {_HISTORY_KEY}, own ORDER BY reported_at, stat_id)"""
+
+_ALL_BANDS = " AND ".join(f"ages_{b}_pct IS NOT NULL" for b in BANDS)
+
+REPORTING_CONTINUITY_SQL = f"""WITH {WINDOW_CTE},
+reported AS (SELECT DISTINCT disease_id, country_id, year FROM win
+             WHERE gender IN ('Male', 'Female') AND {_ALL_BANDS}),
+steps AS (SELECT *, year - lag(year) OVER (PARTITION BY disease_id, country_id ORDER BY year) - 1 AS missed FROM reported),
+spans AS (SELECT disease_id, country_id, count(*) AS years_reported, min(year) AS first_year, max(year) AS last_year,
+                 1 + count(*) FILTER (WHERE missed > 0) AS spells, coalesce(max(missed), 0) AS longest_gap
+          FROM steps GROUP BY disease_id, country_id)
+SELECT p.disease_id, p.disease_name, p.country_id, CAST(coalesce(years_reported, 0) AS INTEGER), first_year, last_year,
+       CAST(coalesce(spells, 0) AS INTEGER), longest_gap
+FROM (SELECT DISTINCT disease_id, disease_name, country_id FROM win) p LEFT JOIN spans USING (disease_id, country_id)"""
+
+WEIGHTED_SHARE_CONFIDENCE_SQL = f"""WITH {NORM_CTE},
+long AS ({" UNION ALL ".join(f"SELECT disease_name, gender, '{b}' AS band, country_id, pop_affected AS w, norm_{b}_pct AS p FROM norm WHERE pop_affected IS NOT NULL" for b in BANDS)}),
+units AS (SELECT DISTINCT disease_name, gender, band, country_id FROM long),
+without AS (  -- the share of all rows but those of one unit
+  SELECT u.disease_name, u.gender, u.band, u.country_id, coalesce(sum(l.w), 0) AS weight,
+         coalesce(sum(l.w * l.p / 100), 0) / NULLIF(sum(l.w), 0) * 100 AS share
+  FROM units u LEFT JOIN long l ON l.disease_name = u.disease_name AND l.gender IS NOT DISTINCT FROM u.gender
+       AND l.band = u.band AND l.country_id <> u.country_id
+  GROUP BY ALL),
+errors AS (SELECT disease_name, gender, band, count(*) AS n, bool_or(weight = 0) AS empty,
+                  sqrt((count(*) - 1) * var_pop(share)) AS error FROM without GROUP BY ALL),
+shares AS (SELECT disease_name, gender, band, sum(w * p / 100) / NULLIF(sum(w), 0) * 100 AS share FROM long GROUP BY ALL),
+both_ AS (SELECT s.*, e.n, CASE WHEN NOT e.empty AND s.share IS NOT NULL THEN e.error END AS error
+          FROM shares s JOIN errors e ON s.disease_name = e.disease_name AND s.gender IS NOT DISTINCT FROM e.gender
+          AND s.band = e.band)
+SELECT disease_name, gender, band, n AS n_units, {_r("share", 2)} AS share_pct, {_r("error", 2)} AS std_error,
+       {_r("share - 1.96 * error", 2)} AS ci_low, {_r("share + 1.96 * error", 2)} AS ci_high FROM both_"""
+
+CHILD_SHARE_CHANGE_DRIVERS_SQL = f"""WITH {NORM_CTE},
+units AS (SELECT disease_name, year, country_id, sum(pop_affected) AS w,
+                 coalesce(sum(pop_affected * norm_0_18_pct / 100), 0) AS n
+          FROM norm WHERE pop_affected IS NOT NULL GROUP BY ALL),
+years AS (SELECT disease_name, year, sum(w) AS w, sum(n) AS n FROM units GROUP BY ALL HAVING sum(w) <> 0),
+pairs AS (SELECT t.disease_name, t.year, t.w AS w1, b.w AS w0, 100 * t.n / t.w - 100 * b.n / b.w AS change
+          FROM years t JOIN years b ON t.disease_name = b.disease_name AND b.year = t.year - 1),
+moves AS (
+  SELECT p.disease_name, p.year, t.country_id IS NOT NULL AS here, b.country_id IS NOT NULL AS there,
+         (t.w / p.w1 + b.w / p.w0) / 2 * (100 * t.n / t.w - 100 * b.n / b.w) AS moved
+  FROM pairs p
+  JOIN (SELECT DISTINCT disease_name, country_id FROM units) u ON u.disease_name = p.disease_name
+  LEFT JOIN units t ON t.disease_name = p.disease_name AND t.year = p.year AND t.country_id = u.country_id AND t.w <> 0
+  LEFT JOIN units b ON b.disease_name = p.disease_name AND b.year = p.year - 1 AND b.country_id = u.country_id AND b.w <> 0),
+sums AS (SELECT disease_name, year, sum(moved) AS within_, count(*) FILTER (WHERE here AND there) AS units_both,
+                count(*) FILTER (WHERE here AND NOT there) AS entered, count(*) FILTER (WHERE there AND NOT here) AS gone
+         FROM moves GROUP BY ALL)
+SELECT p.disease_name, p.year, {_r("p.change", 2)}, {_r("s.within_", 2)}, {_r("p.change - s.within_", 2)},
+       s.units_both, s.entered, s.gone
+FROM pairs p JOIN sums s ON s.disease_name = p.disease_name AND s.year = p.year"""
+
 REFERENCE_SQL: dict[str, str] = {
     "load_health_tables": LOAD_HEALTH_TABLES_SQL,
     "star_join": STAR_JOIN_SQL,
@@ -607,4 +677,8 @@ REFERENCE_SQL: dict[str, str] = {
     "region_share_trend": REGION_SHARE_TREND_SQL,
     "band_completeness_by_year": BAND_COMPLETENESS_BY_YEAR_SQL,
     "gender_gap_by_band": GENDER_GAP_BY_BAND_SQL,
+    "submission_history": SUBMISSION_HISTORY_SQL,
+    "reporting_continuity": REPORTING_CONTINUITY_SQL,
+    "weighted_share_confidence": WEIGHTED_SHARE_CONFIDENCE_SQL,
+    "child_share_change_drivers": CHILD_SHARE_CHANGE_DRIVERS_SQL,
 }

@@ -1,7 +1,4 @@
-"""The reporting run and the other runs that write tables.
-
-Only these functions (and the sinks they call) trigger Spark actions.
-"""
+"""The reporting run and the other runs that write tables."""
 
 from __future__ import annotations
 
@@ -9,13 +6,10 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sharestats.functions.columns import YEARS
-from sharestats.operators.clean import (
-    clean_records, group_means_coarse, group_means_fine, normalized_view,
-)
+from sharestats.operators.clean import clean_records, normalized_view
 from sharestats.operators.profile import quality_profile
 from sharestats.operators import shares
 from sharestats.operators.shares import burden_summary
@@ -25,9 +19,6 @@ from sharestats.sources.sinks import (
 from sharestats.sources.tables import HealthTables
 
 SUMMARY_TABLE = "summary_disease_demographics"
-FINE_VIEW = "vw_disease_gender_age_avg_2010_2020"
-COARSE_VIEW = "vw_disease_overall_age_avg_2010_2020"
-NORMALIZED_VIEW = "vw_disease_age_normalized_2010_2020"
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("disease_name", T.StringType()),
@@ -40,27 +31,6 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def register_views(tables: HealthTables, years: Sequence[int] = YEARS) -> DataFrame:
-    """Publish the two imputation-mean views and the normalized view, replacing earlier ones.
-
-    Returns one row per view with the number of rows a full read gives.
-    The views are lazy: every read re-runs its plan against the tables.
-    """
-    views = {
-        FINE_VIEW: group_means_fine(tables.facts, tables.country_year, years),
-        COARSE_VIEW: group_means_coarse(tables.facts, tables.country_year, years),
-        NORMALIZED_VIEW: normalized_view(tables.facts, tables.country_year, tables.diseases, years),
-    }
-    spark = tables.facts.sparkSession
-    counts = None
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        count = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("view_name"), "rows")
-        counts = count if counts is None else counts.unionByName(count)
-    return counts
-
-
 def save_summary(summary: DataFrame, path: str | None = None) -> DataFrame:
     """Replace table ``summary_disease_demographics`` with ``summary``; returns it as read back."""
     return save_table(summary, SUMMARY_TABLE, path)
@@ -75,12 +45,11 @@ def export_summary(summary: DataFrame, path: str) -> DataFrame:
 
 def full_burden_report(tables: HealthTables, out_dir: str,
                        years: Sequence[int] = YEARS) -> DataFrame:
-    """Raw tables -> normalized shares -> saved summary -> CSV export; views published.
+    """Raw tables -> normalized shares -> saved summary -> CSV export.
 
     The summary is computed once and written; the export is made from the
     written table, so the normalized rows are not computed a second time.
     """
-    register_views(tables, years)
     norm = normalized_view(tables.facts, tables.country_year, tables.diseases, years)
     saved = save_summary(burden_summary(norm), f"{out_dir}/{SUMMARY_TABLE}")
     export_summary(saved, f"{out_dir}/{SUMMARY_TABLE}_csv")

@@ -56,12 +56,16 @@ class SnapshotLog:
         """Write ``df`` as the next snapshot for ``batch_ids``; skip it if all are committed."""
         if self.is_committed(*batch_ids):
             return None
+        path = f"{self.root}/snapshots/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.record(path, *batch_ids)
+        return path
+
+    def record(self, path: str, *batch_ids: str) -> None:
+        """Append the commit rows that make ``path`` the latest snapshot."""
         latest = self.latest()
         seq = 1 if latest is None else latest[0] + 1
-        path = f"{self.root}/snapshots/{seq:08d}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
         marker = self.spark.createDataFrame([(b, seq, path) for b in batch_ids],
                                             "batch_id string, seq long, path string")
         (marker.withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self._commits_dir))
-        return path

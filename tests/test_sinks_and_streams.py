@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sharestats import jobs
 from sharestats.operators.clean import dedup_keep_first
-from sharestats.plans import ingest, report
+from sharestats.plans import ingest, live_views, report
 from sharestats.functions.columns import exact_weighted_share
 from sharestats.plans.incremental import KeepFirstMerger, arrival_periods
 from sharestats.sources.sinks import export_csv, read_csv_export
@@ -70,14 +70,14 @@ def test_full_report_reruns_identically(spark, small_dir):
     a = as_set(jobs.full_burden_report(spark, small_dir))
     b = as_set(jobs.full_burden_report(spark, small_dir))
     assert a == b == as_set(jobs.burden_summary(spark, small_dir))
-    for view in (report.FINE_VIEW, report.COARSE_VIEW, report.NORMALIZED_VIEW):
+    for view in (live_views.FINE_VIEW, live_views.COARSE_VIEW, live_views.NORMALIZED_VIEW):
         assert spark.table(view).count() > 0
 
 
 def test_register_views_counts(spark, small_dir):
     counts = {r.view_name: r.rows for r in jobs.register_views(spark, small_dir).collect()}
-    assert counts[report.NORMALIZED_VIEW] == jobs.normalize_shares(spark, small_dir).count()
-    assert counts[report.FINE_VIEW] == spark.table(report.FINE_VIEW).count()
+    assert counts[live_views.NORMALIZED_VIEW] == jobs.normalize_shares(spark, small_dir).count()
+    assert counts[live_views.FINE_VIEW] == spark.table(live_views.FINE_VIEW).count()
 
 
 def test_ingest_laws(spark, odd_dir, scratch_dir):
