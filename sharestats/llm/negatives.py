@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharestats.llm.tables import freeze, store
-from sharestats.llm.vectors import Cells, best_rows, into_cells, matrix, usable
+from sharestats.llm.vectors import Cells, into_cells, matrix, usable
 
 SCALE = 256
 GROUP = 256
@@ -60,9 +60,9 @@ def window_scores(anchors: np.ndarray, low: np.ndarray, high: np.ndarray,
     Arrays hold whole numbers.  Rows that bounds rule out are not scored.
     """
     width = np.sqrt((rows.astype(float) ** 2).sum(axis=1)) * (1 + 1e-9) + 1e-9
-    exact = np.abs(anchors).max(initial=0) * float(np.abs(rows).max(initial=0)) * rows.shape[1] < 2 ** 53
-    # Doubles hold all scores exactly, except for very large vectors.
-    kind = float if exact else np.int64
+    most = np.abs(anchors).max(initial=0) * float(np.abs(rows).max(initial=0)) * rows.shape[1]
+    # The smallest type that holds all scores exactly.
+    kind = np.float32 if most < 2 ** 24 else float if most < 2 ** 53 else np.int64
     anchors, rows = anchors.astype(kind), rows.astype(kind)
     order, parent, length = spanning_tree(anchors.astype(float))
     floor, ceiling = np.empty((2, len(anchors), len(rows)))
@@ -73,7 +73,8 @@ def window_scores(anchors: np.ndarray, low: np.ndarray, high: np.ndarray,
             reach = length[a] * width
             floor[a], ceiling[a] = floor[parent[a]] - reach, ceiling[parent[a]] + reach
             at = np.flatnonzero((ceiling[a] >= low[a]) & (floor[a] <= high[a]))
-        score = rows[at] @ anchors[a] if len(at) < len(rows) else rows @ anchors[a]
+        # Scoring all rows is cheaper than copying many of them.
+        score = rows[at] @ anchors[a] if 8 * len(at) < len(rows) else (rows @ anchors[a])[at]
         floor[a, at] = ceiling[a, at] = score
         score = score.astype(np.int64)
         inside = (score >= low[a]) & (score <= high[a])
@@ -155,21 +156,27 @@ def hard_negatives(df: DataFrame, is_anchor: Column, label: Column | None = None
                   .withColumn("cell", F.col("b.cell")).drop("b"))
         return spread.join(index.drop("anchors"), ["cell", "part"])
 
-    def found(row: dict, slot: np.ndarray, ids: np.ndarray, score: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-        same = {c: np.full(len(slot), row[c].as_py(), np.int64) for c in key}
-        return pa.record_batch({**same, "slot": slot, **more, "id": ids, "score": score})
+    def found(row: dict, names: list[str], parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        """One batch of the parts (numbers, ids, scores) found for a group in a block."""
+        if parts:
+            *numbers, ids, score = zip(*parts)
+            sizes = [len(part) for part in ids]
+            same = {c: np.full(sum(sizes), row[c].as_py(), np.int64) for c in key}
+            same |= {name: np.repeat(np.array(n, np.int64), sizes) for name, n in zip(names, numbers)}
+            yield pa.record_batch({**same, "id": np.concatenate(ids), "score": np.concatenate(score)})
 
     def score_positives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             ids, labels = _values(row, "ids"), _values(row, "labels")
             own, at, least = _values(row, "anchor_labels"), _values(row, "at"), _values(row, "least")
             home = all(row[a].as_py() == row[b].as_py() for a, b in (("cell", "home"), ("part", "home_part")))
-            points = _vectors(row, "points", len(at))
+            points, parts = _vectors(row, "points", len(at)), []
             for a, near, score in window_scores(points, least, np.full(len(at), _HIGH), _vectors(row, "vectors", len(ids))):
                 keep = (labels[near] == own[a]) & ((near != at[a]) if home else True)
                 near, score = near[keep], score[keep]
-                best = best_rows(np.zeros(len(near)), score, ids[near], positives)
-                yield found(row, np.full(len(best), a), ids[near[best]], score[best])
+                best = np.lexsort((ids[near], -score))[:positives]
+                parts.append((a, ids[near[best]], score[best]))
+            yield from found(row, ["slot"], parts)
 
     def score_negatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -179,15 +186,16 @@ def hard_negatives(df: DataFrame, is_anchor: Column, label: Column | None = None
             least, most = np.full(len(own), _HIGH), np.full(len(own), _LOW)
             np.minimum.at(least, slot, low)
             np.maximum.at(most, slot, high)
-            points = _vectors(row, "points", len(own))
+            points, parts = _vectors(row, "points", len(own)), []
             for a, near, score in window_scores(points, least, most, _vectors(row, "vectors", len(ids))):
-                near, score = near[labels[near] != own[a]], score[labels[near] != own[a]]
+                other = np.flatnonzero(labels[near] != own[a])
+                other = other[np.lexsort((ids[near[other]], -score[other]))]
+                near, score = ids[near[other]], score[other]
                 for w in np.flatnonzero(slot == a):
-                    inside = np.flatnonzero((score >= low[w]) & (score <= high[w]))
-                    best = inside[best_rows(np.zeros(len(inside)), score[inside], ids[near[inside]], negatives)]
-                    if len(best):
-                        yield found(row, np.full(len(best), a), ids[near[best]], score[best],
-                                    nth_positive=np.full(len(best), nth[w], np.int64))
+                    first = np.searchsorted(-score, -high[w])
+                    last = min(first + negatives, np.searchsorted(-score, -low[w], "right"))
+                    parts.append((a, nth[w], near[first:last], score[first:last]))
+            yield from found(row, ["slot", "nth_positive"], parts)
 
     place = "home long, home_part long, nth long, slot long"
     order = Window.partitionBy(*key, "slot").orderBy(F.desc("score"), "id")
