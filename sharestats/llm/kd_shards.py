@@ -5,9 +5,10 @@ median of their widest metadata dimension until each leaf holds the target
 bytes.  Documents with like metadata end up together, and shards have nearly
 equal sizes.
 
-The unit that is placed is a text: its exact copies stay in one shard.  Only
-copies that together weigh more than ``HEAVY`` of a shard are placed one by
-one, as no balanced layout could keep them together.
+The unit that is placed is a text: its exact copies stay in one shard.  Texts
+that weigh more than ``HEAVY`` of a shard with all their copies are placed first,
+each whole, the heaviest in the emptiest shard; the tree then fills what is left of
+every shard.  Only copies that no shard can hold are placed one by one.
 
 A coordinate is a whole number: 31 bits for the value within the dimension's
 range, then 31 bits of the text's hash, so that a median can fall inside one
@@ -16,7 +17,8 @@ common value.  A median is found by narrowing an interval with histograms of
 per leaf and never a document.
 
 A null text has size 1 and counts as a text of its own document; null metadata
-sorts first.  An empty table gives an empty result.
+sorts first.  Without metadata the texts' hashes are split.  An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -95,6 +97,8 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
     within a shard without gaps.  Existing columns of the added names are replaced.
     """
     text = F.col(text_col)
+    added = {"size", "text_crc32", "unit", "shard", "slot", "part"}
+    docs = docs.select(*[c for c in docs.columns if c in {id_col, text_col, *dimensions} or c not in added])
     rows = freeze(docs.withColumns({
         "size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1,
         "text_crc32": F.crc32(text.cast("binary")),
@@ -102,19 +106,32 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
     }).drop(text_col))
     total = rows.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, -(-total // (target_bytes or (1 << 30))))
-    heavy = rows.groupBy("unit").agg(F.sum("size").alias("all")).where(F.col("all") > HEAVY * total / shards)
+    target = total / shards
     # At most shards / HEAVY texts can be that heavy.
-    rows = rows.join(F.broadcast(heavy), "unit", "left").withColumn(
-        "unit", F.when(F.col("all").isNull(), F.col("unit")).otherwise(F.xxhash64("unit", id_col))).drop("all")
+    heavy = rows.groupBy("unit").agg(F.sum("size").alias("all")).where(F.col("all") > HEAVY * target).collect()
+    room, whole = [target] * shards, []
+    for unit, size in sorted(heavy, key=lambda r: (-r["all"], r["unit"])):
+        emptiest = max(range(shards), key=lambda n: (room[n], -n))
+        if size <= room[emptiest]:
+            room[emptiest] -= size
+            whole.append((unit, emptiest, True))
+        else:
+            whole.append((unit, None, False))
+    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(whole, "unit long, _own int, _whole boolean")),
+                     "unit", "left")
+    rows = rows.withColumn("unit", F.when(~F.col("_whole"), F.xxhash64("unit", id_col)).otherwise(F.col("unit")))
     dims = [d for d in dimensions if d in docs.columns]
-    units = rows.groupBy("unit").agg(F.sum("size").alias("size"), *[F.min(d).alias(d) for d in dims])
+    units = (rows.where("_own IS NULL").groupBy("unit")
+             .agg(F.sum("size").alias("size"), *[F.min(d).alias(d) for d in dims] or [F.lit(0).alias("none")]))
+    dims = dims or ["none"]
     units = freeze(_scaled(freeze(units), dims).withColumn("leaf", F.lit(0)))
     span = {0: (0, shards)}  # leaf: first shard, number of shards
     while any(n > 1 for _, n in span.values()):
         stats = {r.leaf: r for r in units.groupBy("leaf").agg(
             F.sum("size").alias("size"), *[(F.max(d) - F.min(d)).alias(d) for d in dims]).collect()}
-        splits = {leaf: (max(dims, key=lambda d: stats[leaf][d]), stats[leaf]["size"] * (n // 2) / n)
-                  for leaf, (_, n) in span.items() if n > 1 and leaf in stats}
+        splits = {leaf: (max(dims, key=lambda d: stats[leaf][d]),
+                         stats[leaf]["size"] * sum(room[first:first + n // 2]) / (sum(room[first:first + n]) or 1))
+                  for leaf, (first, n) in span.items() if n > 1 and leaf in stats}
         if not splits:
             break
         cuts = _medians(units, splits, dims)
@@ -128,8 +145,9 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
                 for leaf, (first, n) in span.items() for side in ((0, 1) if n > 1 else (0,))}
     names = units.sparkSession.createDataFrame([(leaf, first) for leaf, (first, _) in span.items()],
                                                "leaf int, shard int")
-    placed = freeze(rows.join(units.join(F.broadcast(names), "leaf").select("unit", "shard"), "unit"))
-    return number_slots(placed.drop("unit"), id_col)
+    placed = rows.join(units.join(F.broadcast(names), "leaf").select("unit", "shard"), "unit", "left")
+    placed = freeze(placed.withColumn("shard", F.coalesce("_own", "shard")).drop("unit", "_own", "_whole"))
+    return number_slots(placed, id_col)
 
 
 def number_slots(rows: DataFrame, id_col: str) -> DataFrame:

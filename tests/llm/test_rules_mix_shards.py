@@ -122,3 +122,18 @@ def test_shards(spark):
     assert all(len(h) == 1 for crc, h in homes.items() if crc not in (copy, None))
     assert kd_shards(docs.limit(0), shards=4).collect() == []
     assert {r.shard for r in kd_shards(docs.limit(1), target_bytes=10).collect()} <= set(range(100))
+
+
+def test_copies_stay_together_where_a_shard_can_hold_them(spark):
+    rng = random.Random(9)
+    texts = ["heavy " * 40] * 30 + ["light " * 30] * 12 + [f"{rng.random()} " * rng.randrange(1, 9) for _ in range(900)]
+    rows = [(i, t, i % 7, "x") for i, t in enumerate(texts)]
+    # Neither language, source nor length; and a column with the name of a result.
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard int, other string")
+    got = kd_shards(docs, shards=5).collect()
+    size, homes = Counter(), defaultdict(set)
+    for r in got:
+        size[r.shard] += r["size"]
+        homes[r.text_crc32].add(r.shard)
+    assert len(got) == len(rows) and got[0].other == "x" and all(len(h) == 1 for h in homes.values())
+    assert sorted(size) == list(range(5)) and max(size.values()) < 1.03 * min(size.values())
