@@ -15,7 +15,7 @@ from sharestats.functions.columns import BANDS, FOCUS_DISEASES, TREND_DISEASE, r
 from sharestats.operators import audit, clean, compare, profile, reporting, shares, sketches, uncertainty
 from sharestats.operators.clusters import age_profile_clusters
 from sharestats.operators.window import star_join as _star_join
-from sharestats.plans import ingest, live_views, report
+from sharestats.plans import bucketed, ingest, live_views, report
 from sharestats.plans.incremental import KeepFirstMerger
 from sharestats.session import output_dir as output_root
 from sharestats.sources.tables import load_tables, table_path, typed_facts
@@ -59,6 +59,13 @@ def star_join(spark: SparkSession, location: str) -> DataFrame:
     return _window(spark, location)
 
 
+def bucketed_star_join(spark: SparkSession, location: str) -> DataFrame:
+    """The star join from facts and country-years that are first stored in matching buckets."""
+    t, root = _tables(spark, location), output_root(spark, location)
+    name = f"health_{root.rsplit('/', 1)[-1]}"
+    return bucketed.bucketed_star_join(*bucketed.save_bucketed(t, name, f"{root}/bucketed"), t.diseases)
+
+
 # Profiling
 
 def row_count(spark: SparkSession, location: str) -> DataFrame:

@@ -264,5 +264,8 @@ def rescale_shares(facts: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
 
 
 def clean_records(facts: DataFrame, country_year: DataFrame) -> DataFrame:
-    """The cleaning chain: keep-first de-duplication, complete-case fill, rescale to 100."""
-    return rescale_shares(impute_complete_case(dedup_keep_first(facts, country_year)))
+    """The cleaning chain: keep-first de-duplication, complete-case fill, rescale to 100.
+
+    The kept records are written once, since the fill reads them for its means and its rows.
+    """
+    return rescale_shares(impute_complete_case(materialized(dedup_keep_first(facts, country_year))))

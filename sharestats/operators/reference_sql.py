@@ -677,6 +677,7 @@ REFERENCE_SQL: dict[str, str] = {
     "region_share_trend": REGION_SHARE_TREND_SQL,
     "band_completeness_by_year": BAND_COMPLETENESS_BY_YEAR_SQL,
     "gender_gap_by_band": GENDER_GAP_BY_BAND_SQL,
+    "bucketed_star_join": STAR_JOIN_SQL,
     "submission_history": SUBMISSION_HISTORY_SQL,
     "reporting_continuity": REPORTING_CONTINUITY_SQL,
     "weighted_share_confidence": WEIGHTED_SHARE_CONFIDENCE_SQL,

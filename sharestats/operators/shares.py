@@ -24,7 +24,7 @@ from sharestats.functions.columns import (
     BANDS, COHORTS, FOCUS_DISEASES, TREND_DISEASE, exact_mean, exact_weighted_share, half_up,
     norm_band, orig_band, rounded_long, weight_total, weighted_numerator, weighted_share,
 )
-from sharestats.functions.joins import materialized
+from sharestats.functions.joins import checked_lookup, materialized
 
 WEIGHT = "pop_affected"
 GROUP = ("disease_name", "gender")
@@ -142,16 +142,17 @@ def share_trend(norm: DataFrame, country_year: DataFrame, disease: str = TREND_D
                 band: str = "0_18") -> DataFrame:
     """Weighted share of one band per year for one disease; no weight filter.
 
-    Each record is joined to every country-year row with its (country,
+    A record counts once for every country-year row with its (country,
     year), so a pair held by two ``cy_id`` counts twice, as in the
-    reporting SQL this reproduces.
+    reporting SQL this reproduces.  Records are added up per pair before
+    that join, which then sees one row per unit and year.
     """
-    rows = norm.filter(F.col("disease_name") == F.lit(disease))
-    pairs = country_year.select("country_id", "year")
-    joined = rows.join(pairs, ["country_id", "year"])
-    out = joined.groupBy("year").agg(
-        weighted_share(WEIGHT, norm_band(band)).alias(f"pct_{band}_weighted"),
-        F.sum(WEIGHT).alias("total_affected"))
+    pair = ["country_id", "year"]
+    units = norm.filter(F.col("disease_name") == F.lit(disease)).groupBy(*pair).agg(
+        weighted_numerator(WEIGHT, norm_band(band)).alias("part"), F.sum(WEIGHT).alias("weight"))
+    out = units.join(country_year.select(*pair), pair).groupBy("year").agg(
+        half_up(F.try_divide(F.sum("part"), F.sum("weight")) * 100, 2).alias(f"pct_{band}_weighted"),
+        F.sum("weight").alias("total_affected"))
     return out.orderBy("year")
 
 
@@ -286,7 +287,8 @@ def rank_within(df: DataFrame, group: str, value: str, rank_name: str) -> DataFr
          .rowsBetween(Window.unboundedPreceding, -1))
     ranks = hist.select(group, value,
                         (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(rank_name))
-    return df.join(ranks, [group, value])
+    # Common values such as 0 and 100 would otherwise gather many rows in one task.
+    return df.join(checked_lookup(ranks), [group, value])
 
 
 def country_rank_within_disease(child_burden: DataFrame,
