@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharestats.functions.joins import checked_lookup
+
 MAX_EPOCHS = 3
 BINS = 4096
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,6 +83,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, source: str =
     mix = F.struct(word_count(F.col(text)).alias("size"), F.col("mix_plan.source_size"),
                    F.col("mix_plan.target"),
                    (F.col("mix_plan.whole") + (bin_of <= F.col("mix_plan.last")).cast("long")).alias("copies"))
-    cuts = cuts.select(F.struct("*").alias("mix_plan"))
+    # One row per source: with that few, the texts stay where they are.
+    cuts = checked_lookup(cuts.select(F.struct("*").alias("mix_plan")))
     return (docs.join(cuts, docs[source].eqNullSafe(F.col("mix_plan.mixed")), "left")
             .withColumn("mix", mix).drop("mix_plan"))

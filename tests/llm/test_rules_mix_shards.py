@@ -137,3 +137,10 @@ def test_copies_stay_together_where_a_shard_can_hold_them(spark):
         homes[r.text_crc32].add(r.shard)
     assert len(got) == len(rows) and got[0].other == "x" and all(len(h) == 1 for h in homes.values())
     assert sorted(size) == list(range(5)) and max(size.values()) < 1.03 * min(size.values())
+
+
+def test_a_mix_moves_no_text(spark):
+    docs = spark.createDataFrame([(i, f"some words {i}", "ab"[i % 2]) for i in range(50)],
+                                 "doc_id long, text string, source string")
+    plan = mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
