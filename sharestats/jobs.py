@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharestats.functions.columns import BANDS, FOCUS_DISEASES, TREND_DISEASE, raw_bands
-from sharestats.operators import audit, clean, compare, profile, reporting, shares, sketches, uncertainty
+from sharestats.operators import additive, audit, backtest, clean, compare, dashboard, profile, reporting, shares, sketches, uncertainty
 from sharestats.operators.clusters import age_profile_clusters
 from sharestats.operators.window import star_join as _star_join
 from sharestats.plans import bucketed, ingest, live_views, report
+from sharestats.plans.daily import DailyReport
 from sharestats.plans.incremental import KeepFirstMerger
 from sharestats.session import output_dir as output_root
+from sharestats.sources.sinks import save_table
 from sharestats.sources.tables import load_tables, table_path, typed_facts
 from sharestats.streaming import feed
 
@@ -394,6 +396,36 @@ def approx_band_share_quantiles(spark: SparkSession, location: str) -> DataFrame
     return sketches.approx_band_quantiles(_norm(spark, location))
 
 
+# Dashboards, findings and checks of the method
+
+def dashboard_cube(spark: SparkSession, location: str) -> DataFrame:
+    """Writes table ``dashboard_cube``: shares for every combination of the dashboard's filters."""
+    countries = _tables(spark, location, with_countries=True).countries
+    cube = dashboard.dashboard_cube(_norm(spark, location), countries)
+    return save_table(cube, "dashboard_cube", f"{output_root(spark, location)}/dashboard_cube")
+
+
+def disease_findings(spark: SparkSession, location: str) -> DataFrame:
+    """Who carries each disease, and where its child share is heading."""
+    imputed = clean.impute_hierarchical(_window(spark, location), extra=["prevalence_pct"])
+    return dashboard.disease_findings(clean.normalize_shares(imputed))
+
+
+def gap_filled_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Yearly shares that don't jump when units skip years."""
+    return dashboard.gap_filled_trend(_norm(spark, location))
+
+
+def imputation_backtest(spark: SparkSession, location: str) -> DataFrame:
+    """Error of the three rules for missing bands, measured on known values."""
+    return backtest.imputation_backtest(_window(spark, location), _tables(spark, location).facts)
+
+
+def summary_editions(spark: SparkSession, location: str) -> DataFrame:
+    """The summary as it stood at each turn of the year."""
+    return additive.summary_editions(submission_history(spark, location), _tables(spark, location).diseases)
+
+
 # Sinks and end-to-end runs
 
 def register_views(spark: SparkSession, location: str) -> DataFrame:
@@ -421,6 +453,18 @@ def full_burden_report(spark: SparkSession, location: str) -> DataFrame:
     return report.full_burden_report(_tables(spark, location), f"{output_root(spark, location)}/report")
 
 
+def cleaned_burden_report(spark: SparkSession, location: str) -> DataFrame:
+    """Writes a cleaned copy of the facts and the five analyses of it."""
+    return report.cleaned_burden_report(_tables(spark, location), f"{output_root(spark, location)}/cleaned_report")
+
+
+def incremental_burden_report(spark: SparkSession, location: str) -> DataFrame:
+    """Takes in the feed's new or changed files and brings the published summary up to date."""
+    t = _tables(spark, location)
+    daily = DailyReport(spark, f"{output_root(spark, location)}/daily", t.country_year, t.diseases)
+    return daily.run(table_path(location, "disease_statistics"))
+
+
 def report_suite(spark: SparkSession, location: str) -> DataFrame:
     """Writes the normalized facts once and every share report from them; returns row counts."""
     return report.report_suite(_tables(spark, location), f"{output_root(spark, location)}/reports")
@@ -462,7 +506,7 @@ def stream_dedup_keep_first(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_burden_summary(spark: SparkSession, location: str) -> DataFrame:
-    root = f"{output_root(spark, location)}/stream_summary"
+    root = f"{output_root(spark, location)}/stream_summary_sums"
     t = _tables(spark, location)
     return feed.stream_burden_summary(spark, _feed_source(location), t.country_year, t.diseases,
                                       f"{root}/state", f"{root}/checkpoint")

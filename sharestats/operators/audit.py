@@ -133,9 +133,9 @@ def validity_flags(facts: DataFrame, country_year: DataFrame, diseases: DataFram
     }).drop("_cy_found", "_d_found")
 
 
-def any_flag() -> F.Column:
+def any_flag(flags: Sequence[str] = FLAGS) -> F.Column:
     cond = None
-    for f in FLAGS:
+    for f in flags:
         cond = F.col(f) if cond is None else (cond | F.col(f))
     return cond
 

@@ -115,19 +115,20 @@ def with_group_means(window: DataFrame, bands: Sequence[str] = BANDS) -> DataFra
 
 
 def impute_hierarchical(window: DataFrame, bands: Sequence[str] = BANDS,
-                        default: float = 0.0) -> DataFrame:
+                        default: float = 0.0, extra: Sequence[str] = ()) -> DataFrame:
     """Fill each missing band: own value, else disease-and-gender mean, else disease mean, else 0.
 
-    ``window`` is the output of :func:`~sharestats.operators.window.star_join`.
+    ``window`` is the output of :func:`~sharestats.operators.window.star_join`;
+    its ``extra`` columns are kept as they are.
     """
     joined = with_group_means(window.select(
         "stat_id", "disease_id", "disease_name", "gender", "country_id", "year", "pop_affected",
-        *raw_bands(bands)), bands)
+        *raw_bands(bands), *extra), bands)
     return joined.select(
         "stat_id", "disease_id", "disease_name", "gender", "country_id", "year", "pop_affected",
         *[F.col(raw_band(b)).alias(orig_band(b)) for b in bands],
         *[F.coalesce(F.col(raw_band(b)), F.col(f"fine_{b}"), F.col(f"coarse_{b}"),
-                     F.lit(float(default))).alias(IMPUTED_NAMES[b]) for b in bands])
+                     F.lit(float(default))).alias(IMPUTED_NAMES[b]) for b in bands], *extra)
 
 
 def imputation_source_counts(window: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:

@@ -606,7 +606,134 @@ SELECT p.disease_name, p.year, {_r("p.change", 2)}, {_r("s.within_", 2)}, {_r("p
        s.units_both, s.entered, s.gone
 FROM pairs p JOIN sums s ON s.disease_name = p.disease_name AND s.year = p.year"""
 
+def _pct(band: str) -> str:
+    return f"100 * sum(pop_affected * norm_{band}_pct / 100) / NULLIF(sum(pop_affected), 0) AS pct_{band}_weighted"
+
+
+DASHBOARD_CUBE_SQL = f"""WITH {NORM_CTE},
+r AS (SELECT n.*, k.region FROM norm n LEFT JOIN countries k ON n.country_id = k.country_id WHERE pop_affected IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN grouping(disease_name) = 1 THEN 'disease_name' END, CASE WHEN grouping(gender) = 1 THEN 'gender' END,
+                 CASE WHEN grouping(region) = 1 THEN 'region' END, CASE WHEN grouping(year) = 1 THEN 'year' END) AS open_filters,
+       disease_name, gender, region, year, {", ".join(_pct(b) for b in BANDS)},
+       CAST(sum(pop_affected) AS BIGINT) AS total_affected, count(*) AS records
+FROM r GROUP BY CUBE (disease_name, gender, region, year) HAVING count(*) > 0"""
+
+DISEASE_FINDINGS_SQL = f"""WITH {NORM_CTE},
+w AS (SELECT * FROM norm WHERE pop_affected IS NOT NULL),
+people AS (
+  {" UNION ALL ".join(f"SELECT disease_name, gender, {i} AS age, '{b}' AS band, sum(pop_affected * norm_{b}_pct / 100) AS people FROM w WHERE gender IN ('Male', 'Female') GROUP BY ALL" for i, b in enumerate(BANDS))}),
+main AS (SELECT * FROM people WHERE people > 0
+         QUALIFY row_number() OVER (PARTITION BY disease_name ORDER BY round(people, 6) DESC, age, gender) = 1),
+child AS (
+  SELECT disease_name, 100 * sum(pop_affected * norm_0_18_pct / 100) / NULLIF(sum(pop_affected), 0) AS share,
+         100 * sum(pop_affected * norm_0_18_pct / 100) FILTER (WHERE year >= 2016) / NULLIF(sum(pop_affected) FILTER (WHERE year >= 2016), 0)
+         - 100 * sum(pop_affected * norm_0_18_pct / 100) FILTER (WHERE year < 2016) / NULLIF(sum(pop_affected) FILTER (WHERE year < 2016), 0) AS change
+  FROM w GROUP BY disease_name),
+prevalence AS (
+  SELECT disease_name, round(avg(prevalence_pct) FILTER (WHERE gender = 'Male'), 6) AS male,
+         round(avg(prevalence_pct) FILTER (WHERE gender = 'Female'), 6) AS female FROM win GROUP BY disease_name)
+SELECT c.disease_name, m.gender, m.band, m.people, c.share, c.share > 50,
+       CASE WHEN p.male > p.female THEN 'Male' WHEN p.female > p.male THEN 'Female' END, {_r("c.change", 4)}
+FROM child c LEFT JOIN main m USING (disease_name) LEFT JOIN prevalence p USING (disease_name)"""
+
+
+def _on_line(value: str) -> str:
+    return (f"CASE WHEN b.year IS NULL THEN a.{value} WHEN a.year IS NULL OR a.year = b.year THEN b.{value}"
+            f" ELSE b.{value} + (a.{value} - b.{value}) * (g.year - b.year) / (a.year - b.year) END AS {value}")
+
+
+# For each series and year, b is the nearest report up to it and a the nearest one from it on.
+GAP_FILLED_TREND_SQL = f"""WITH {NORM_CTE},
+reports AS (
+  SELECT disease_name, country_id, coalesce('=' || gender, '') AS gender, year, CAST(sum(pop_affected) AS DOUBLE) AS w,
+         {", ".join(f"coalesce(sum(pop_affected * norm_{b}_pct / 100), 0) AS a_{b}" for b in BANDS)}
+  FROM norm GROUP BY ALL HAVING sum(pop_affected) > 0),
+grid AS (SELECT s.*, CAST(y.year AS INTEGER) AS year FROM (SELECT DISTINCT disease_name, country_id, gender FROM reports) s,
+         range(2010, 2021) y(year)),
+near AS (
+  SELECT g.*, max(r.year) FILTER (WHERE r.year <= g.year) AS before, min(r.year) FILTER (WHERE r.year >= g.year) AS after
+  FROM grid g JOIN reports r USING (disease_name, country_id, gender) GROUP BY ALL),
+filled AS (
+  SELECT g.disease_name, g.year, coalesce(g.before = g.year, false) AS reported, {_on_line("w")}, {", ".join(_on_line(f"a_{b}") for b in BANDS)}
+  FROM near g
+  LEFT JOIN reports b ON b.disease_name = g.disease_name AND b.country_id = g.country_id AND b.gender = g.gender AND b.year = g.before
+  LEFT JOIN reports a ON a.disease_name = g.disease_name AND a.country_id = g.country_id AND a.gender = g.gender AND a.year = g.after)
+SELECT disease_name, year, {", ".join(f"100 * sum(a_{b}) / sum(w)" for b in BANDS)}, sum(w),
+       count(*) FILTER (WHERE reported), count(*) FILTER (WHERE NOT reported)
+FROM filled GROUP BY disease_name, year"""
+
+
+def _hidden(band: str) -> str:
+    """Every known value of one band with the means of the other records."""
+    v = f"ages_{band}_pct"
+    def others(table: str, match: str) -> str:
+        return f"(SELECT avg(o.{v}) FROM {table} o WHERE o.disease_id = w.disease_id AND o.stat_id <> w.stat_id{match})"
+    fine, coarse = others("win", " AND o.gender = w.gender"), others("win", "")
+    return (f"SELECT disease_name, '{band}' AS band, {v} AS v, coalesce({fine}, {coarse}, 0) AS hierarchical,"
+            f" {others('whole', '')} AS complete_case, 0 AS zero FROM win w WHERE {v} IS NOT NULL")
+
+
+# Compares all records of a disease with each other: for small tables only.
+IMPUTATION_BACKTEST_SQL = f"""WITH {WINDOW_CTE},
+whole AS (SELECT * FROM facts WHERE {_ALL_BANDS}),
+hidden AS ({" UNION ALL ".join(_hidden(b) for b in BANDS)}),
+errors AS ({" UNION ALL ".join(f"SELECT disease_name, band, '{r}' AS rule, {r} - v AS e FROM hidden" for r in ("hierarchical", "complete_case", "zero"))})
+SELECT disease_name, band, rule, count(*) AS n_hidden, count(e) AS n_filled, {_r("avg(abs(e))", 6)}, {_r("sqrt(avg(e * e))", 6)}
+FROM errors GROUP BY disease_name, band, rule"""
+
+SUMMARY_EDITIONS_SQL = f"""WITH history AS ({SUBMISSION_HISTORY_SQL}),
+v AS (
+  SELECT make_date(CAST(e.y AS INTEGER), 1, 1) AS edition, d.disease_name, h.*
+  FROM range(2012, 2028) e(y)
+  JOIN history h ON h.valid_from < make_timestamptz(e.y, 1, 1, 0, 0, 0, 'UTC')
+    AND (h.valid_to IS NULL OR h.valid_to >= make_timestamptz(e.y, 1, 1, 0, 0, 0, 'UTC'))
+  JOIN diseases d ON d.disease_id = h.disease_id WHERE h.year BETWEEN 2010 AND 2020),
+imputed AS (
+  SELECT edition, disease_name, gender, pop_affected,
+         {", ".join(f"coalesce(ages_{b}_pct, CASE WHEN gender IS NOT NULL THEN avg(ages_{b}_pct) OVER g END, avg(ages_{b}_pct) OVER d, 0) AS {SHORT[b]}" for b in BANDS)}
+  FROM v WINDOW g AS (PARTITION BY edition, disease_id, gender), d AS (PARTITION BY edition, disease_id)),
+norm AS (SELECT *, {", ".join(f"CASE WHEN a0 + a19 + a36 + a61 > 0 THEN {SHORT[b]} / (a0 + a19 + a36 + a61) * 100 END AS norm_{b}_pct" for b in BANDS)}
+         FROM imputed)
+SELECT edition, disease_name, gender, {", ".join(_pct(b) for b in BANDS)}, CAST(sum(pop_affected) AS BIGINT)
+FROM norm WHERE pop_affected IS NOT NULL GROUP BY edition, disease_name, gender"""
+
+
+def _instead_of_facts(rows: str, statement: str) -> str:
+    """``statement`` with ``rows`` in place of the fact table."""
+    rows = rows.replace("FROM disease_statistics", "FROM main.disease_statistics")
+    return f"WITH disease_statistics AS ({rows}) SELECT * FROM ({statement})"
+
+
+_VALID_SQL = f"""WITH {_FLAGS_CTE}
+SELECT {_FACT_COLS} FROM flags WHERE NOT ({_ANY_FLAG.replace(" OR bad_total", "")})"""
+_KEPT_SQL = _VALID_SQL.replace("WITH ", "WITH valid AS (WITH ", 1) + f""")
+SELECT {_FACT_COLS} FROM valid JOIN country_year_stats USING (cy_id)
+QUALIFY {_NULL_KEY} OR stat_id = min(stat_id) OVER (PARTITION BY country_id, disease_id, year, gender)"""
+INCREMENTAL_BURDEN_REPORT_SQL = _instead_of_facts(_KEPT_SQL, BURDEN_SUMMARY_SQL)
+
+
+def _long(report: str, statement: str, keys: str, values: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{report}' AS report, {keys}, '{v}' AS measure, CAST({v} AS DOUBLE) AS value FROM ({statement})" for v in values)
+
+
+_CLEANED_ANALYSES = " UNION ALL ".join([
+    _long("mean_shares_zero_fill", MEAN_SHARES_ZERO_FILL_SQL, "disease_name, gender, NULL AS year", [f"avg_{b}" for b in BANDS]),
+    _long("weighted_shares_zero_fill", WEIGHTED_SHARES_ZERO_FILL_SQL, "disease_name, gender, NULL", [f"weighted_pct_{b}" for b in BANDS]),
+    _long("rank_by_band_zero_fill", RANK_BY_BAND_ZERO_FILL_SQL, "disease_name, NULL, NULL", ["pct_children"]),
+    _long("cohort_means", COHORT_MEANS_SQL, "disease_name, gender, NULL", ["mean_prev", "n"]),
+    _long("share_trend_zero_fill", SHARE_TREND_ZERO_FILL_SQL, "NULL, NULL, year", ["pct_children"])])
+CLEANED_BURDEN_REPORT_SQL = _instead_of_facts(
+    f"SELECT {_FACT_COLS} FROM ({CLEAN_DISEASE_STATISTICS_SQL})", _CLEANED_ANALYSES)
+
 REFERENCE_SQL: dict[str, str] = {
+    "dashboard_cube": DASHBOARD_CUBE_SQL,
+    "disease_findings": DISEASE_FINDINGS_SQL,
+    "gap_filled_trend": GAP_FILLED_TREND_SQL,
+    "imputation_backtest": IMPUTATION_BACKTEST_SQL,
+    "summary_editions": SUMMARY_EDITIONS_SQL,
+    "incremental_burden_report": INCREMENTAL_BURDEN_REPORT_SQL,
+    "cleaned_burden_report": CLEANED_BURDEN_REPORT_SQL,
     "load_health_tables": LOAD_HEALTH_TABLES_SQL,
     "star_join": STAR_JOIN_SQL,
     "row_count": ROW_COUNT_SQL,

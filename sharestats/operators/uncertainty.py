@@ -19,10 +19,11 @@ from sharestats.operators.shares import GROUP, WEIGHT
 UNIT = "country_id"
 
 
-def _cells(norm: DataFrame, by: Sequence[str], bands: Sequence[str]) -> DataFrame:
-    """Per group: ``weight`` and, for each band, the weight in it (NULL if no record has the share)."""
+def share_cells(norm: DataFrame, by: Sequence[str], bands: Sequence[str]) -> DataFrame:
+    """Per group: ``weight``, ``records`` and, for each band, the weight in it (NULL if no record has the share)."""
     return norm.where(F.col(WEIGHT).isNotNull()).groupBy(*by).agg(
-        F.sum(WEIGHT).alias("weight"), *[F.sum(F.col(WEIGHT) * F.col(norm_band(b)) / 100).alias(f"in_{b}") for b in bands])
+        F.sum(WEIGHT).alias("weight"), F.count(F.lit(1)).alias("records"),
+        *[F.sum(F.col(WEIGHT) * F.col(norm_band(b)) / 100).alias(f"in_{b}") for b in bands])
 
 
 def _percent(part: Column, whole: Column) -> Column:
@@ -37,7 +38,7 @@ def weighted_share_confidence(norm: DataFrame, by: Sequence[str] = GROUP, bands:
     record is read again.  There is no error where a single unit has all the
     weight: without it nothing is left.
     """
-    cells = materialized(_cells(norm, [*by, UNIT], bands))
+    cells = materialized(share_cells(norm, [*by, UNIT], bands))
     names = [f"in_{b}" for b in bands]
     totals = checked_lookup(cells.groupBy(*[F.col(c).alias(f"of_{c}") for c in by])
                             .agg(*[F.sum(c).alias(f"all_{c}") for c in ("weight", *names)]))
@@ -67,7 +68,7 @@ def share_change_drivers(norm: DataFrame, band: str = BANDS[0], by: str = "disea
     shrinking, entering and leaving.  Each cell serves its own year and, as the
     year before, the next one, so both years of a unit meet in one aggregation.
     """
-    cells = materialized(_cells(norm, [by, "year", UNIT], [band]).withColumnRenamed(f"in_{band}", "part")
+    cells = materialized(share_cells(norm, [by, "year", UNIT], [band]).withColumnRenamed(f"in_{band}", "part")
                          .withColumn("part", F.coalesce("part", F.lit(0.0))))
     # One row per disease and year.
     totals = checked_lookup(cells.groupBy(by, "year").agg(F.sum("weight").alias("whole"), F.sum("part").alias("part"))

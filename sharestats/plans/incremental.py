@@ -14,7 +14,7 @@ Read the table through :meth:`KeepFirstMerger.current` between merges, not durin
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,14 +84,19 @@ class KeepFirstMerger:
         self._place_last()
         return True
 
-    def merge_files(self, path: str) -> DataFrame | None:
-        """Merge the records of all files at ``path`` that are new or were changed since."""
+    def new_files(self, path: str) -> Iterator[tuple[DataFrame, list[str]]]:
+        """The records of all files at ``path`` that are new or were changed since, and their batch ids."""
         raw = self.spark.read.parquet(path)
         new = changed_files(raw, self.log.commits().select("batch_id"))
         for first in range(0, len(new), FILES_AT_ONCE):
             few = new[first:first + FILES_AT_ONCE]
-            facts = raw.filter(F.col("_metadata.file_path").isin([file for file, _ in few]))
-            self.merge(clean_measures(facts, FACT_MEASURES), *[batch_id for _, batch_id in few])
+            yield (raw.filter(F.col("_metadata.file_path").isin([file for file, _ in few])),
+                   [batch_id for _, batch_id in few])
+
+    def merge_files(self, path: str) -> DataFrame | None:
+        """Merge the records of all files at ``path`` that are new or were changed since."""
+        for facts, batch_ids in self.new_files(path):
+            self.merge(clean_measures(facts, FACT_MEASURES), *batch_ids)
         return self.current()
 
     def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame | None:

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sharestats.functions.columns import YEARS
-from sharestats.operators.clean import clean_records, normalized_view
+from sharestats.operators.clean import clean_records, normalized_view, zero_fill_shares
+from sharestats.operators.compare import cohort_means
 from sharestats.operators.profile import quality_profile
 from sharestats.operators import shares
 from sharestats.operators.shares import burden_summary
@@ -70,6 +72,36 @@ def clean_disease_statistics(tables: HealthTables, path: str) -> DataFrame:
     return write_parquet(clean_records(tables.facts, tables.country_year), path)
 
 
+def cleaned_burden_report(tables: HealthTables, out_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+    """Clean the raw table into a new one and run the five zero-fill analyses on that.
+
+    Writes the cleaned table and one table per analysis.  Returns the analyses in
+    long form: one row for each of their rows and value columns.
+    """
+    cleaned = clean_disease_statistics(tables, f"{out_dir}/cleaned")
+    window = (cleaned.where(F.col("year").between(*years))
+              .join(F.broadcast(tables.diseases.select("disease_id", "disease_name")), "disease_id"))
+    filled = zero_fill_shares(window)
+    analyses = {
+        "mean_shares_zero_fill": shares.mean_shares_zero_fill(filled),
+        "weighted_shares_zero_fill": shares.weighted_shares_zero_fill(filled),
+        "rank_by_band_zero_fill": shares.rank_by_band_zero_fill(filled),
+        "cohort_means": cohort_means(window),
+        "share_trend_zero_fill": shares.share_trend_zero_fill(filled, tables.country_year),
+    }
+    keys = {"disease_name": "string", "gender": "string", "year": "int"}
+    result = None
+    for name, analysis in analyses.items():
+        saved = write_parquet(analysis, f"{out_dir}/{name}")
+        values = [c for c in saved.columns if c not in keys]
+        cells = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in values])
+        rows = saved.select(F.lit(name).alias("report"), *[
+            (F.col(k) if k in saved.columns else F.lit(None)).cast(kind).alias(k) for k, kind in keys.items()],
+            F.inline(cells))
+        result = rows if result is None else result.unionByName(rows)
+    return result
+
+
 def data_quality_profile(tables: HealthTables, history_path: str) -> DataFrame:
     """Profile the raw fact table and append the row, with its run time, to a history."""
     row, _ = append_with_run_time(quality_profile(tables.facts), history_path)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharestats.functions.columns import BANDS, YEARS, exact_total, raw_bands
-from sharestats.operators.clean import normalized_view
+from sharestats.operators.additive import summary_from_sums, summary_sums
 from sharestats.operators.profile import audit_aggregates
-from sharestats.operators.shares import burden_summary
+from sharestats.operators.window import star_join
 from sharestats.plans.incremental import KeepFirstMerger
 from sharestats.plans.snapshots import SnapshotLog
 from sharestats.sources.tables import FACT_MEASURES, FACT_SCHEMA, clean_measures
@@ -79,25 +79,22 @@ def stream_burden_summary(spark: SparkSession, source: str, country_year: DataFr
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the disease-and-gender summary current as records arrive.
 
-    Streaming de-duplication on ``stat_id`` lets each record through once,
-    so a micro-batch only appends its new records to the landed table, in a
-    folder named by its batch id (a replayed micro-batch rewrites just that
-    folder with the same rows).  The imputation means depend on every record
-    read so far, so the summary is then recomputed from all landed records
-    and committed as a new snapshot.
+    Streaming de-duplication on ``stat_id`` lets each record through once, so
+    a micro-batch only adds its own sums, in a folder named by its batch id (a
+    replayed micro-batch rewrites just that folder).  The summary is then made
+    from all sums: records of earlier micro-batches are not read again.
     """
-    records = f"{root}/records"
+    folder = f"{root}/sums"
     summaries = SnapshotLog(spark, f"{root}/summary")
-    columns = [f.name for f in FACT_SCHEMA.fields]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         key = f"micro-{batch_id}"
         if summaries.is_committed(key):
             return
-        batch.select(*columns).write.mode("overwrite").parquet(f"{records}/batch={batch_id}")
-        landed = spark.read.parquet(records).select(*columns)
-        summaries.commit(burden_summary(normalized_view(landed, country_year, diseases, years)),
-                         key)
+        added = summary_sums(star_join(batch, country_year, diseases, years, dedup=False))
+        added.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        sums = spark.read.schema(added.schema).parquet(folder)
+        summaries.commit(summary_from_sums(sums, diseases), key)
 
     feed = read_feed(spark, source, max_files_per_trigger).dropDuplicates(["stat_id"])
     _run(feed.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))

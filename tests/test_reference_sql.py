@@ -13,7 +13,7 @@ WRITERS = {"save_summary", "export_csv", "full_burden_report", "save_normalized_
            "clean_disease_statistics", "data_quality_profile", "ingest_disease_statistics",
            "incremental_dedup_merge", "stream_ingest_disease_statistics",
            "stream_dedup_keep_first", "stream_burden_summary", "stream_share_sum_audit",
-           "register_views"}
+           "register_views", "dashboard_cube", "cleaned_burden_report", "incremental_burden_report"}
 READERS = sorted(set(REFERENCE_SQL) - WRITERS)
 
 
