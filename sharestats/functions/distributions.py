@@ -31,11 +31,12 @@ _MAX_ITER = 500
 
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
+    """The fraction's value; NaN if it does not settle.  The terms needed grow with the root of ``a`` and ``b``."""
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > _TINY else _TINY)
     h = d
-    for m in range(1, _MAX_ITER + 1):
+    for m in range(1, _MAX_ITER + int(5 * math.sqrt(max(a, b))) + 1):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -51,8 +52,8 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < _EPS:
-            break
-    return h
+            return h
+    return math.nan
 
 
 def regularized_incomplete_beta(a: float, b: float, x: float) -> float:

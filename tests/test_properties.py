@@ -85,7 +85,7 @@ def test_repartitioning_changes_nothing(spark, small_dir):
 
 @pytest.mark.parametrize("t_value, df, expected", [
     (0.0, 5.0, 1.0), (2.228139, 10.0, 0.05), (1.959964, 1e7, 0.05), (12.706205, 1.0, 0.05),
-    (2.575829, 1e7, 0.01), (3.169273, 10.0, 0.01)])
+    (2.575829, 1e7, 0.01), (3.169273, 10.0, 0.01), (1.959964, 1e10, 0.05)])
 def test_t_p_value_matches_tables(t_value, df, expected):
     assert t_two_sided_p(t_value, df) == pytest.approx(expected, rel=1e-4)
 
