@@ -17,11 +17,11 @@ order, within the band that the threshold leaves, divided by all runs of
 both.  Confirmed links form the classes.
 
 In groups of more than two, often texts on one template, that leaves pairs
-out.  Two texts that are more alike than their template have runs in common that
-few others have.  So classes are linked in turns: each meets others by the
-rarest runs that it shares with another class, a bounded number of them, and one
-member stands for a class.  Confirmed links merge classes, and the next turn goes
-on with the rarest runs that are left, until one links nothing (after ``TURNS`` at most).
+out, and an exact join of their runs finds the rest.  With the runs of each text
+in order from the rarest to the most common, two texts of the wanted similarity
+have one in common near the front of both, and enough runs are left behind it.
+All such pairs between different classes are compared: first one for each two
+classes, then those whose classes are still apart.
 
 Exact copies are one text from the start.  A text of fewer words than a run
 is one run; null texts and texts without words are each alone.
@@ -46,10 +46,8 @@ KEPT = 3
 SKETCHES = 16
 SHARED = 2
 SIMILARITY = 0.8
-SAMPLED = 128
-KEYS = 4
 RUN_PART = 1000
-TURNS = 5
+SLACK = 1e-6
 
 
 def labelled_runs(part) -> tuple[np.ndarray, np.ndarray]:
@@ -185,50 +183,71 @@ def _candidates(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return _sharing(pairs, codes, SHARED)
 
 
-def sampled_runs(hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and run for the ``SAMPLED`` runs of each row that come first in a random order."""
-    row = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    order = np.lexsort((mix(hashes), row))
-    keep = np.arange(len(hashes)) - firsts[:-1][row] < SAMPLED
-    return row[keep], hashes[order][keep]
-
-
-def _samples(texts: DataFrame) -> DataFrame:
-    """Rows (run, node, size): each text's sampled runs, and how many runs it has."""
+def _runs(texts: DataFrame) -> DataFrame:
+    """Rows (run, node, size): all labelled runs of each text, and how many it has."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
                 hashes, firsts = labelled_runs(part)
-                row, run = sampled_runs(hashes, firsts)
+                count = np.diff(firsts)
+                row = np.repeat(np.arange(len(count)), count)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(run.view(np.int64)), batch.column("node").take(pa.array(row + part.rows.start)),
-                     pa.array(np.diff(firsts)[row].astype(np.int32))], names=["run", "node", "size"])
+                    [pa.array(hashes.view(np.int64)), batch.column("node").take(pa.array(row + part.rows.start)),
+                     pa.array(count[row].astype(np.int32))], names=["run", "node", "size"])
     return texts.select("node", "text").mapInArrow(scan, "run long, node long, size int")
 
 
-def _across_classes(samples: DataFrame, roots: DataFrame, least: float, turn: int) -> DataFrame:
-    """Pairs (a, b) of different classes that share a run which few other classes have.
+def _rarest(texts: DataFrame, least: float) -> DataFrame:
+    """Rows (run, node, size, place): the rarest runs of each text, one of which any similar text has too.
+
+    ``place`` is the number of runs of the text that are rarer.  Runs of a single
+    text come first of all and have no row.
+    """
+    runs = _runs(texts)
+    held = runs.groupBy("run").agg(F.count("*").alias("held")).where("held > 1")
+    text = Window.partitionBy("node")
+    place = F.col("size") - F.count("*").over(text) + F.row_number().over(text.orderBy("held", "run")) - 1
+    return (runs.join(held, "run").select("run", "node", "size", place.cast("int").alias("place"))
+            .where(F.col("place") <= F.col("size") * (1 - least) + SLACK))
+
+
+def _across_classes(rarest: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of different classes that can be similar by their rarest common run.
 
-    A class is stood for by one member per run, another one each turn.  Within a run
-    neighbours in a random order are paired, and each class keeps the pair of its
-    rarest run in each of ``KEYS`` parts of all runs.
+    Also their classes, and ``shared``, the number of such runs.  The members of a run's
+    largest class only meet those of others, so a large class costs no pairs of its own.
     """
-    keyed = samples.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    drawn = F.struct(F.xxhash64("node", "run", F.lit(turn)), "node", "size")
-    members = freeze(keyed.groupBy("run", "root").agg(F.min(drawn).alias("m"))
-                     .select("run", "root", "m.node", "m.size"))
-    held = members.groupBy("run").agg(F.count("*").alias("held")).where("held > 1")
-    # A run of very many classes is dealt out in parts.
-    part = F.pmod(F.xxhash64("root"), F.ceil(F.col("held") / RUN_PART))
-    near = Window.partitionBy("run", "part").orderBy(F.xxhash64("root", "run", F.lit(turn)), "root")
-    met = (members.join(held, "run").withColumn("part", part)
-           .withColumn("other", F.lag(F.struct("root", "node", "size")).over(near))
-           .where("other IS NOT NULL").where(F.least("size", "other.size") >= F.greatest("size", "other.size") * least - 1e-6))
-    both = met.select("held", "run", F.col("node").alias("a"), F.col("other.node").alias("b"),
-                      F.explode(F.array("root", "other.root")).alias("root"))
-    rarest = (both.groupBy("root", F.pmod("run", F.lit(KEYS)).alias("key"))
-              .agg(F.min(F.struct("held", "run", "a", "b")).alias("m")))
-    return rarest.select(F.least("m.a", "m.b").alias("a"), F.greatest("m.a", "m.b").alias("b")).distinct()
+    keyed = rarest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = (keyed.groupBy("run", "root").agg(F.count("*").alias("n")).groupBy("run")
+               .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.sum("n").alias("held"),
+                    F.count("*").alias("classes")).where("classes > 1"))
+    rows = freeze(keyed.join(classes, "run").select(
+        "run", "node", "size", "place", "root", (F.col("root") == F.col("largest")).alias("in_largest"),
+        F.ceil(F.col("held") / RUN_PART).cast("int").alias("parts")))
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select("run", "in_largest", "part", F.col("node").alias(name),
+                           *[F.col(c).alias(f"{c}_{name}") for c in ("size", "place", "root")])
+    # The shorter text of a pair has the run even nearer to its front.  It goes to all parts of a common run.
+    shorter = (rows.where(F.col("place") <= F.col("size") * ((1 - least) / (1 + least)) + SLACK)
+               .withColumn("in_largest", F.explode(F.when(F.col("in_largest"), F.array(F.lit(False)))
+                                                   .otherwise(F.array(F.lit(False), F.lit(True)))))
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    longer = rows.withColumn("part", F.pmod(F.hash("node"), "parts"))
+    behind = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    met = (side("a", shorter).join(side("b", longer), ["run", "in_largest", "part"])
+           .where("root_a != root_b and (size_a < size_b or size_a = size_b and a < b)")
+           .where(behind >= (F.col("size_a") + F.col("size_b")) * (least / (1 + least)) - SLACK))
+    return (met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("root_a", "root_b")).alias("root_a"),
+                 F.min(F.greatest("root_a", "root_b")).alias("root_b")))
+
+
+def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose classes (root_a, root_b) are not one by ``roots``."""
+    now_a, now_b = (roots.select(F.col("node").alias(f"root_{c}"), F.col("root").alias(f"now_{c}")) for c in "ab")
+    return (pairs.join(now_a, "root_a", "left").join(now_b, "root_b", "left")
+            .where(F.coalesce("now_a", "root_a") != F.coalesce("now_b", "root_b")).select("a", "b"))
 
 
 def text_node(text: Column) -> Column:
@@ -261,13 +280,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .select("a", "b", "text_a", "text_b"), least))
     links = confirmed(pairs)
     roots = components(links)
-    samples = freeze(_samples(texts.join(crowded, "node", "left_semi")))
-    for turn in range(TURNS):
-        further = confirmed(_across_classes(samples, roots, least, turn))
-        if further.isEmpty():
-            break
-        links = links.union(further)
-        roots = components(links)
+    rest = freeze(_across_classes(_rarest(texts.join(crowded, "node", "left_semi"), least), roots, least)
+                  .join(pairs, ["a", "b"], "left_anti"))
+    if not rest.isEmpty():
+        first = freeze(rest.groupBy("root_a", "root_b").agg(F.max(F.struct("shared", "a", "b")).alias("m"))
+                       .select("m.a", "m.b"))
+        links = links.union(confirmed(first))
+        apart = _still_apart(rest.join(first, ["a", "b"], "left_anti"), components(links))
+        roots = components(links.union(confirmed(apart)))
     members = freeze(docs.select("id", "node").join(roots, "node", "left")
                      .select("id", "node", F.coalesce("root", "node").alias("root")))
     classes = members.where("root is not null").groupBy("root").agg(F.min("id").alias("class_id"))

@@ -57,3 +57,15 @@ def test_odd_rows(spark):
     assert got == sorted([("1", "1"), ("2", "2"), ("3", "3"), ("4", "4"), ("5", "5"), ("6", "5"),
                           ("6", "5"), ("None", "5"), ("7", "7"), ("None", "None"), ("8", "8")])
     assert near_duplicate_classes(frame.limit(0)).collect() == []
+
+
+def test_every_pair_on_a_long_and_nearly_similar_template(spark):
+    rng = random.Random(8)
+    template = _text(rng, 2640)
+    rows = []
+    for pair in range(150):
+        both = _text(rng, 65)
+        rows += [(2 * pair + i, f"{template} {both} {_text(rng, 295)}") for i in range(2)]
+    # Two texts of a pair have similarity 0.82, others 0.78.
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
