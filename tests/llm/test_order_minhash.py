@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from sharestats.llm.order_minhash import near_duplicate_classes
+from sharestats.llm.order_minhash import keep_one_per_class, near_duplicate_classes
 
 
 def _text(rng, n):
@@ -69,3 +69,14 @@ def test_every_pair_on_a_long_and_nearly_similar_template(spark):
     # Two texts of a pair have similarity 0.82, others 0.78.
     got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_keeps_one_of_each_pair_on_a_nearly_similar_template(spark):
+    rng = random.Random(9)
+    template = _text(rng, 2640)
+    rows = []
+    for pair in range(40):
+        both = _text(rng, 65)
+        rows += [(2 * pair + i, f"{template} {both} {_text(rng, 295)}") for i in range(2)]
+    kept = keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == [i for i, _ in rows if i % 2 == 0]
