@@ -23,6 +23,7 @@ def _location(spark, folder: str) -> str:
 
 @pytest.mark.parametrize("job, kept", [
     ("dedup_keep_first", [1, 3, 4]),
+    ("load_health_tables", [1, 2, 3, 4]),
 ])
 def test_keeps_one_row_and_gathers_none_before_the_shuffle(spark, scratch_dir, job, kept):
     found = getattr(jobs, job)(spark, _location(spark, scratch_dir))
