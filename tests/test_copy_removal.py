@@ -25,6 +25,7 @@ def _location(spark, folder: str) -> str:
     ("dedup_keep_first", [1, 3, 4]),
     ("load_health_tables", [1, 2, 3, 4]),
     ("rescale_shares", [1, 2, 3, 4]),
+    ("impute_complete_case", [1, 2, 3, 4]),
 ])
 def test_keeps_one_row_and_gathers_none_before_the_shuffle(spark, scratch_dir, job, kept):
     found = getattr(jobs, job)(spark, _location(spark, scratch_dir))
