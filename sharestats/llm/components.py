@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = freeze(links.where("a != b").select("a", "b").distinct())
     roots = None
-    while not links.isEmpty():
+    while links.head(1):
         both = links.union(links.select("b", "a"))
         step = freeze(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")))
         if roots is None:
@@ -32,3 +32,16 @@ def components(links: DataFrame) -> DataFrame:
                        .select(F.least("root_a", "root_b").alias("a"),
                                F.greatest("root_a", "root_b").alias("b")).distinct())
     return roots if roots is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def merge_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (node, root) once ``links`` (a, b) between roots, or nodes without one, have joined their classes.
+
+    Only the links are contracted again, which are few next to those that made the classes.
+    """
+    merged = components(links)
+    if not merged.head(1):
+        return roots
+    after = merged.select(F.col("node").alias("root"), F.col("root").alias("next"))
+    grown = roots.join(after, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    return freeze(grown.union(merged.join(roots, "node", "left_anti")))

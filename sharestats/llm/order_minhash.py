@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharestats.llm.bytetext import grams, mix, slices, words
-from sharestats.llm.components import components
+from sharestats.llm.components import components, merge_classes
 from sharestats.llm.tables import freeze
 
 GRAM = 5
@@ -244,10 +244,10 @@ def _across_classes(rarest: DataFrame, roots: DataFrame, least: float) -> DataFr
 
 
 def _still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose classes (root_a, root_b) are not one by ``roots``."""
+    """The pairs whose classes (root_a, root_b) are not one by ``roots``."""
     now_a, now_b = (roots.select(F.col("node").alias(f"root_{c}"), F.col("root").alias(f"now_{c}")) for c in "ab")
     return (pairs.join(now_a, "root_a", "left").join(now_b, "root_b", "left")
-            .where(F.coalesce("now_a", "root_a") != F.coalesce("now_b", "root_b")).select("a", "b"))
+            .where(F.coalesce("now_a", "root_a") != F.coalesce("now_b", "root_b")).select(pairs.columns))
 
 
 def text_node(text: Column) -> Column:
@@ -278,16 +278,20 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"), least))
-    links = confirmed(pairs)
-    roots = components(links)
+
+    def merging(pairs: DataFrame) -> DataFrame:
+        """Links between the classes of those pairs that are confirmed."""
+        return (confirmed(pairs.select("a", "b")).join(pairs, ["a", "b"])
+                .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    roots = components(confirmed(pairs))
     rest = freeze(_across_classes(_rarest(texts.join(crowded, "node", "left_semi"), least), roots, least)
                   .join(pairs, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
+    if rest.head(1):
         first = freeze(rest.groupBy("root_a", "root_b").agg(F.max(F.struct("shared", "a", "b")).alias("m"))
-                       .select("m.a", "m.b"))
-        links = links.union(confirmed(first))
-        apart = _still_apart(rest.join(first, ["a", "b"], "left_anti"), components(links))
-        roots = components(links.union(confirmed(apart)))
+                       .select("m.a", "m.b", "root_a", "root_b"))
+        merges = freeze(merging(first))
+        apart = freeze(_still_apart(rest.join(first, ["a", "b"], "left_anti"), components(merges)))
+        roots = merge_classes(roots, merges.union(merging(apart)))
     members = freeze(docs.select("id", "node").join(roots, "node", "left")
                      .select("id", "node", F.coalesce("root", "node").alias("root")))
     classes = members.where("root is not null").groupBy("root").agg(F.min("id").alias("class_id"))

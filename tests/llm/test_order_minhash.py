@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from sharestats.llm.components import components, merge_classes
 from sharestats.llm.order_minhash import keep_one_per_class, near_duplicate_classes
 
 
@@ -80,3 +81,11 @@ def test_keeps_one_of_each_pair_on_a_nearly_similar_template(spark):
         rows += [(2 * pair + i, f"{template} {both} {_text(rng, 295)}") for i in range(2)]
     kept = keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r.doc_id for r in kept) == [i for i, _ in rows if i % 2 == 0]
+
+
+def test_classes_merge_by_links_between_roots(spark):
+    pairs = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    roots = components(pairs([(1, 2), (2, 3), (10, 11), (20, 21)]))
+    merged = merge_classes(roots, pairs([(1, 10), (10, 30)]))
+    assert {r.node: r.root for r in merged.collect()} == {**dict.fromkeys([1, 2, 3, 10, 11, 30], 1), 20: 20, 21: 20}
+    assert sorted(merge_classes(roots, pairs([])).collect()) == sorted(roots.collect())
