@@ -159,11 +159,11 @@ def _groups(codes: DataFrame) -> DataFrame:
 
 
 def _sharing(pairs: DataFrame, codes: DataFrame, sketches: int) -> DataFrame:
-    """The pairs with at least so many common sketches."""
+    """The pairs that are ``alone`` or have at least so many common sketches."""
     of_a, of_b = (codes.select(F.col("node").alias(c), F.col("codes").alias(f"codes_{c}")) for c in "ab")
     same = F.zip_with("codes_a", "codes_b", lambda x, y: x == y)
     return (pairs.join(of_a, "a").join(of_b, "b")
-            .where(F.size(F.filter(same, lambda x: x)) >= sketches).select("a", "b"))
+            .where(F.col("alone") | (F.size(F.filter(same, lambda x: x)) >= sketches)).select("a", "b"))
 
 
 def _candidates(rows: DataFrame, codes: DataFrame) -> DataFrame:
@@ -171,15 +171,16 @@ def _candidates(rows: DataFrame, codes: DataFrame) -> DataFrame:
     weight = rows.groupBy("node").agg(F.sum(F.log2("size")).alias("weight"))
     hubs = (rows.join(weight, "node").groupBy("band", "code")
             .agg(F.max(F.struct("weight", "node"))["node"].alias("hub")))
-    to_hub = rows.join(hubs, ["band", "code"]).select("node", F.col("hub").alias("other"))
+    to_hub = rows.join(hubs, ["band", "code"]).select("node", F.col("hub").alias("other"), "size")
     # The second key spreads a large group over tasks; its members differ in the next sketch.
     near = Window.partitionBy("band", "code", F.pmod("next", F.lit(64))).orderBy("next", "later", "node")
-    to_near = rows.select("node", F.lag("node").over(near).alias("other"))
+    to_near = rows.select("node", F.lag("node").over(near).alias("other"), "size")
     pairs = (to_hub.union(to_near).where("node != other")
-             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-             .distinct())
-    # A pair of similarity 0.8 shares 8 of 16 sketches on average, and fewer than
-    # SHARED twice in 10,000 times: most chance meetings end here, without their texts.
+             .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+             .agg((F.min("size") == 2).alias("alone")))
+    # A pair of similarity 0.8 shares 8 of 16 sketches on average: most chance meetings in
+    # larger groups end here, without their texts.  The exact join covers all pairs of those
+    # groups, but not two texts that meet alone, so these are always compared.
     return _sharing(pairs, codes, SHARED)
 
 

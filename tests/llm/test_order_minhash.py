@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from sharestats.llm.bytetext import slices
 from sharestats.llm.components import components, merge_classes
-from sharestats.llm.order_minhash import keep_one_per_class, near_duplicate_classes
+from sharestats.llm.order_minhash import keep_one_per_class, labelled_runs, near_duplicate_classes, sketches
 
 
 def _text(rng, n):
@@ -83,6 +87,21 @@ def test_keeps_one_of_each_pair_on_a_nearly_similar_template(spark):
     assert sorted(r.doc_id for r in kept) == [i for i, _ in rows if i % 2 == 0]
 
 
+def test_two_texts_that_share_a_single_sketch(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(40_000):
+        text = _text(rng, 30)
+        texts += [text, f"{text} {_text(rng, 6)}"]
+    # 26 common runs of 32: similarity 0.81.
+    codes = np.concatenate([sketches(*labelled_runs(part)) for part in slices(pa.array(texts))])
+    rare = np.flatnonzero((codes[::2] == codes[1::2]).sum(axis=1) == 1)
+    assert len(rare)
+    rows = [(2 * int(i) + j, texts[2 * i + j]) for i in rare for j in range(2)]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_classes_merge_by_links_between_roots(spark):
     pairs = lambda rows: spark.createDataFrame(rows, "a long, b long")
     roots = components(pairs([(1, 2), (2, 3), (10, 11), (20, 21)]))
