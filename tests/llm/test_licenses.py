@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from sharestats.llm.licenses import scan_licenses
+from pyspark.sql import functions as F
+
+from sharestats.llm.licenses import scan_licenses, term_counts, tokenize
 
 
 def test_finds_planted_statements(spark):
@@ -27,3 +29,22 @@ def test_finds_planted_statements(spark):
     assert want.items() <= got.items()
     assert len(got) - len(want) <= 6  # ordinary lines above the calibrated score
     assert scan_licenses(docs.limit(0)).collect() == []
+
+
+def test_every_ordinary_paragraph_is_counted(spark):
+    # Made-up lines, half of them without any word that notices use.
+    lines = spark.range(9000).select(F.concat(F.when(F.col("id") % 2 == 0, "Use of THE public, ").otherwise("row "), "id")
+                                     .alias("paragraph"))
+    statement = spark.createDataFrame([("Released under the MIT License.",), ("",), (None,)], "paragraph string")
+    counts = term_counts(lines.union(statement)).groupBy("terms").agg(F.sum("n").alias("n")).collect()
+    digits = {"0", "1", "2", "3", "4"}
+    common = {"of", "of the", "public", "the", "the public", "use"}
+    assert sum(r.n for r in counts) == 9000
+    assert sum(r.n for r in counts if common <= {*r.terms}) == 4500
+    assert all({*r.terms} <= common | digits for r in counts)
+
+
+def test_terms_are_words_and_neighbours_of_notices(spark):
+    lines = spark.createDataFrame([("The licensed, LICENSED under ours under the",), ("nothing here",)], "paragraph string")
+    got = [r.terms for r in tokenize(lines).collect()]
+    assert got == [["licensed", "licensed under", "the", "under", "under the"], []]
