@@ -49,13 +49,22 @@ class DailyReport:
         self._publish_last()
         if self.merger.log.is_committed(*batch_ids):
             return
-        flagged = validity_flags(distinct_records(batch), self.country_year, self.diseases)
+        refused, valid = self.split(batch)
         name = hashlib.sha256("\n".join(sorted(batch_ids)).encode()).hexdigest()[:32]
-        (flagged.where(any_flag(REFUSED)).select(*batch.columns, *FLAGS)
-         .write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={name}"))
-        self.merger.merge(flagged.where(~any_flag(REFUSED)).select(*batch.columns), *batch_ids)
+        refused.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={name}")
+        self.merger.merge(valid, *batch_ids)
         self._publish_last()
 
+    def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The records to set aside, once each and with their flags, and all valid rows.
+
+        Copies have the same flags, so only refused rows are shuffled to find them; those of
+        valid records fall away in the merge, which groups its rows anyway.
+        """
+        flagged = validity_flags(batch, self.country_year, self.diseases)
+        return (distinct_records(flagged.where(any_flag(REFUSED)).select(*batch.columns, *FLAGS)),
+                flagged.where(~any_flag(REFUSED)).select(*batch.columns))
+
     def _publish_last(self) -> None:
         """Bring sums and summary up to the last merge, unless that is done."""
         latest = self.merger.log.latest()

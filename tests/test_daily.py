@@ -64,3 +64,14 @@ def test_run_resumes_and_leaves_other_years_alone(spark, scratch_dir, dimensions
         assert old.keys() == new.keys() and sorted(p[:4] for p in old if old[p] != new[p]) == ["2015"]
     DailyReport(spark, root, *dimensions).run(feed)
     assert [stored("sums"), stored("kept/table")] == after
+
+
+def test_copies_are_removed_without_shuffling_all_records(spark, scratch_dir, dimensions):
+    rows = [fact(1, 50.0), fact(1, 50.0), fact(2, 10.0, weight=-1), fact(2, 10.0, weight=-1)]
+    report = DailyReport(spark, f"{scratch_dir}/out", *dimensions)
+    refused, valid = report.split(spark.createDataFrame(rows, FACT_SCHEMA))
+    assert [r.stat_id for r in refused.collect()] == [2] and [r.stat_id for r in valid.collect()] == [1, 1]
+    assert "RepartitionByExpression" not in valid._jdf.queryExecution().optimizedPlan().toString()
+    report.add(spark.createDataFrame(rows, FACT_SCHEMA), "batch")
+    assert [r.stat_id for r in report.merger.current().collect()] == [1]
+    assert report.quarantine().count() == 1 and report.summary().collect()[0].total_estimated_affected == 100
