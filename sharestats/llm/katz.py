@@ -11,13 +11,16 @@ to exactly 1, and P(w) is the discounted unigram model, in which all unknown
 words together are one more word.
 
 The corpus is packed once into blocks of documents with their word lists.
-Word counts are one aggregation over these lists, and each block gets the
-counts of its words back.  The blocks then send their distinct word pairs to
-shards by both words, so the pairs of a frequent first word are spread over all
-shards.  A shard counts its pairs, returns the counts to the blocks, and adds up
-what each first word had.  These sums are joined over all shards: they give the
-discounts, from all pairs of the corpus, and each first word's total and a(h).
-Blocks get those of their words back and score their documents.
+Three times the blocks send what they know about keys to shards, which add it
+up over all blocks and send the sums back: first the uses of each word, then
+those of each word pair, and then, as both are known, what each first word has
+to give to pairs never seen.  With these answers a block scores its documents.
+The discounts come from all words and all pairs of the corpus.
+
+Keys are 64-bit hashes and travel sorted, as compressed differences: a pair
+takes about 6 bytes.  A pair's shard follows from both words, so the pairs of a
+frequent first word are spread over all shards, and a key has one entry per
+block however often it occurs.
 
 A null text is empty: only the end token.  Documents are blocks' rows, so
 repeated or null ids are scored one by one.
@@ -25,7 +28,9 @@ repeated or null ids are scored one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,24 +38,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharestats.llm.bytetext import mix, slices, words
-from sharestats.llm.tables import freeze, store
+from sharestats.llm.tables import store
 
 K = 5
 BLOCK_BYTES = 6 << 20
+HASHED_BYTES = 1 << 20
 SHARD_TOKENS = 1_200_000
 START, END = np.uint64(2), np.uint64(1)
-PAIR = pa.schema([("h", pa.uint64()), ("low", pa.uint32()), ("high", pa.uint8()), ("count", pa.int64()),
-                  ("seen", pa.int32())])
-# How many different words followed a history once, twice, and so on.
-TIMES = [f"n{r}" for r in range(1, K + 2)]
 
 
 def _zip(array: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(array), codec="zstd", asbytes=True)
+    """Compress numbers byte by byte: all lowest bytes first, then all second ones, and so on."""
+    planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
+    return pa.compress(np.ascontiguousarray(planes), codec="zstd", asbytes=True)
 
 
 def _unzip(data: bytes, count: int, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, count * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, count * size, "zstd", asbytes=True), np.uint8).reshape(size, count)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _zip_sorted(keys: np.ndarray) -> bytes:
+    return _zip(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unzip_sorted(data: bytes, count: int) -> np.ndarray:
+    return np.cumsum(_unzip(data, count, np.uint64), dtype=np.uint64)
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -69,103 +83,162 @@ def factors(n: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], np.where(good, factor, (r - 0.5) / r)])
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and how many each text has; hashing takes many times the memory of its slice."""
+    found = [words(part, lower=True) for part in slices(texts, HASHED_BYTES)]
+    return (np.concatenate([np.insert(f.hashes, f.firsts[1:], END) for f in found]),
+            np.concatenate([f.counts + 1 for f in found]))
+
+
 def _pack(docs: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text"), BLOCK_BYTES):
-                found = words(part, lower=True)
-                hashes = np.insert(found.hashes, found.firsts[1:], END)
-                sizes = found.counts + 1
-                held = batch.column("held_out").slice(part.rows.start, len(sizes))
+                hashes, sizes = _tokens(batch.column("text").slice(part.rows.start, part.rows.stop - part.rows.start))
                 vocabulary, codes = np.unique(hashes, return_inverse=True)
-                learned = np.repeat(~held.to_numpy(zero_copy_only=False), sizes)
-                trained = np.bincount(codes[learned], minlength=len(vocabulary))
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.RecordBatch.from_arrays(
-                    [one(batch.column("id").slice(part.rows.start, len(sizes))), one(held),
-                     one(pa.array(sizes.astype(np.int64))), one(pa.array(vocabulary.view(np.int64))),
-                     one(pa.array(trained.astype(np.int64))), pa.array([_zip(codes.astype(np.int32))], pa.binary())],
-                    names=["ids", "held", "sizes", "words", "trained", "codes"])
-    return docs.mapInArrow(pack, "ids array<long>, held array<boolean>, sizes array<long>, words array<long>, "
-                           "trained array<long>, codes binary")
-
-
-def _distinct_pairs(sizes: np.ndarray, codes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a block as places of their words, and each token's pair; ``words`` stands for the start."""
-    before = np.roll(codes, 1).astype(np.int64)
-    before[np.cumsum(sizes) - sizes] = words
-    pairs, pair = np.unique(before * (words + 1) + codes, return_inverse=True)
-    return pairs // (words + 1), pairs % (words + 1), pair
+                    [one(batch.column("id").slice(part.rows.start, len(sizes))),
+                     one(batch.column("held_out").slice(part.rows.start, len(sizes))),
+                     one(pa.array(sizes.astype(np.int64))), pa.array([len(vocabulary)]),
+                     pa.array([_zip_sorted(vocabulary)], pa.binary()),
+                     pa.array([_zip(codes.astype(np.int32))], pa.binary())],
+                    names=["ids", "held", "sizes", "n_words", "words", "codes"])
+    return docs.mapInArrow(pack, "ids array<long>, held array<boolean>, sizes array<long>, n_words long, words binary, "
+                           "codes binary")
+
+
+@dataclass
+class Block:
+    """A row of packed documents, with the answers that came back for it so far."""
+
+    row: dict[str, pa.Scalar]
+    shards: int
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return self.row["sizes"].values.to_numpy()
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        """Each token's place among the block's words."""
+        return _unzip(self.row["codes"].as_py(), int(self.sizes.sum()), np.int32)
+
+    @cached_property
+    def words(self) -> np.ndarray:
+        """The block's different words, and the start of a text after them."""
+        return np.append(_unzip_sorted(self.row["words"].as_py(), self.row["n_words"].as_py()), START)
+
+    @cached_property
+    def learned(self) -> np.ndarray:
+        return np.repeat(~self.row["held"].values.to_numpy(zero_copy_only=False), self.sizes)
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs as places of their words, and each token's pair."""
+        before = np.roll(self.codes, 1).astype(np.int64)
+        before[np.cumsum(self.sizes) - self.sizes] = len(self.words) - 1
+        pairs, pair = np.unique(before * len(self.words) + self.codes, return_inverse=True)
+        return pairs // len(self.words), pairs % len(self.words), pair
+
+    @cached_property
+    def pair_keys(self) -> np.ndarray:
+        before, after, _ = self.pairs
+        return _pair_keys(self.words[before], self.words[after])
+
+    @cached_property
+    def seen(self) -> np.ndarray:
+        """How often training documents of this block use each pair."""
+        before, _, pair = self.pairs
+        return np.bincount(pair[self.learned], minlength=len(before))
+
+    def answers(self, name: str, keys: np.ndarray, kinds: int = 1) -> np.ndarray:
+        """What the shards answered for ``keys``, one row for each kind of value."""
+        order, bounds = _by_shard(keys, self.shards)
+        out = np.zeros((kinds, len(keys)))
+        for part in self.row[name]:
+            shard = part["shard"].as_py()
+            own = order[bounds[shard]:bounds[shard + 1]]
+            out[:, own] = _unzip(part["values"].as_py(), kinds * len(own), np.float64).reshape(kinds, -1)
+        return out
+
+
+def _pair_keys(h: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return mix(h + mix(w))
+
+
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of keys by shard and value, and where each shard's keys begin."""
+    order = np.argsort(keys)
+    shard = (keys[order] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    return order, np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
 
 
 def _shards(h: np.ndarray, w: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of pairs by shard, and where each shard's pairs begin."""
-    shard = (mix(h + mix(w)) % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+    return _by_shard(_pair_keys(h, w), shards)
 
 
-def _place(answers: pa.ListScalar, name: str, size: int) -> np.ndarray:
-    """Values that came back for some of a block's words, at the places of these words."""
-    out = np.zeros(size, answers.values.field(name).type.to_pandas_dtype())
-    out[answers.values.field("at").to_numpy()] = answers.values.field(name).to_numpy()
-    return out
+def _blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Block]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield Block({name: batch.column(name)[i] for name in batch.schema.names}, shards)
 
 
-def _pairs(blocks: DataFrame, shards: int) -> DataFrame:
-    """Rows (shard, block, pairs): the distinct word pairs of a block."""
+def _ask(blocks: DataFrame, shards: int, tell: Callable[[Block], tuple[np.ndarray, list[np.ndarray]]], kinds: int = 1,
+         answer: Callable[..., tuple[np.ndarray, ...]] = lambda count: (count,)) -> DataFrame:
+    """Add up over all blocks the ``kinds`` of values they ``tell`` about keys, and ``answer`` each block from the sums.
+
+    Rows (block, shard, values, times); ``times``, in one row of each shard, says how many keys
+    have the first sum 0, 1, ... K + 1 and more, and ends with the total.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                get = lambda name: batch.column(name)[i]
-                sizes, vocabulary = get("sizes").values.to_numpy(), get("words").values.to_numpy().view(np.uint64)
-                counts = _place(get("counts"), "n", len(vocabulary))
-                codes = _unzip(get("codes").as_py(), int(sizes.sum()), np.int32)
-                before, after, pair = _distinct_pairs(sizes, codes, len(vocabulary))
-                learned = np.repeat(~get("held").values.to_numpy(zero_copy_only=False), sizes)
-                seen = np.bincount(pair[learned], minlength=len(before))
-                h, word = np.append(vocabulary, START)[before], vocabulary[after]
-                order, bounds = _shards(h, word, shards)
-                word = word[order]
-                pairs = pa.record_batch([
-                    pa.array(h[order]), pa.array((word & np.uint64(0xFFFFFFFF)).astype(np.uint32)),
-                    pa.array((word >> np.uint64(56)).astype(np.uint8)), pa.array(counts[after[order]]),
-                    pa.array(seen[order].astype(np.int32))], schema=PAIR)
-                for s in np.flatnonzero(np.diff(bounds)):
-                    out = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(out, PAIR, options=pa.ipc.IpcWriteOptions(compression="zstd")) as sink:
-                        sink.write_batch(pairs.slice(bounds[s], bounds[s + 1] - bounds[s]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(s)]), batch.column("block").slice(i, 1),
-                         pa.array([out.getvalue().to_pybytes()], pa.binary())], names=["shard", "block", "pairs"])
-    return blocks.mapInArrow(send, "shard long, block long, pairs binary")
-
-
-def count_pairs(h: np.ndarray, w: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One entry of each distinct pair, the pair's count, and the pair of each entry."""
-    order = np.lexsort((w, h))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(h[order]) != 0) | (np.diff(w[order]) != 0)
-    first = np.flatnonzero(new)
-    pair = np.empty(len(order), np.int64)
-    pair[order] = np.cumsum(new) - 1
-    return order[first], np.add.reduceat(seen[order].astype(np.int64), first), pair
-
-
-def history_sums(h: np.ndarray, count: np.ndarray, unigram: np.ndarray) -> dict[str, np.ndarray]:
-    """For each history of distinct pairs: its total, P of the words that followed it, and ``TIMES``."""
-    names, at = np.unique(h, return_inverse=True)
-    return {"h": names, "total": np.bincount(at, count).astype(np.int64), "lower": np.bincount(at, unigram * (count > 0)),
-            **{name: np.bincount(at, count == r + 1).astype(np.int64) for r, name in enumerate(TIMES)}}
-
-
-def history_terms(sums: dict[str, np.ndarray], factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        for block in _blocks(batches, shards):
+            keys, values = tell(block)
+            order, bounds = _by_shard(keys, shards)
+            keys, values = keys[order], np.array(values, np.float64)[:, order]
+            used = np.flatnonzero(np.diff(bounds))
+            parts = [slice(bounds[s], bounds[s + 1]) for s in used]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used), pa.array([block.row["block"].as_py()] * len(used), pa.int64()),
+                 pa.array(np.diff(bounds)[used]), pa.array([_zip_sorted(keys[p]) for p in parts], pa.binary()),
+                 pa.array([_zip(values[:, p]) for p in parts], pa.binary())],
+                names=["shard", "block", "size", "keys", "values"])
+
+    def add(shard: pa.Table) -> pa.Table:
+        sizes = shard.column("size").to_pylist()
+        told = zip(sizes, shard.column("keys"), shard.column("values"))
+        keys, values = zip(*((_unzip_sorted(k.as_py(), n), _unzip(v.as_py(), kinds * n, np.float64).reshape(kinds, n))
+                             for n, k, v in told))
+        names, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = [np.bincount(at, v) for v in np.concatenate(values, axis=1)]
+        answers, edges = np.array(answer(*sums)), np.cumsum([0, *sizes])
+        times = np.bincount(np.minimum(sums[0], K + 2).astype(np.int64), minlength=K + 3)
+        return pa.table({
+            "block": shard.column("block"), "shard": shard.column("shard"),
+            "values": pa.array([_zip(answers[:, at[a:b]]) for a, b in zip(edges[:-1], edges[1:])], pa.binary()),
+            "times": pa.array([[*times.tolist(), int(sums[0].sum())], *[None] * (len(sizes) - 1)], pa.list_(pa.int64()))})
+
+    return store(blocks.mapInArrow(send, "shard long, block long, size long, keys binary, values binary")
+                 .groupBy("shard").applyInArrow(add, "block long, shard long, values binary, times array<long>"),
+                 keep_shuffles=False)
+
+
+def history_sums(h: np.ndarray, size: int, seen: np.ndarray, count: np.ndarray, unigram: np.ndarray,
+                 factor: np.ndarray) -> list[np.ndarray]:
+    """For each history 0 to ``size`` - 1: its uses, what discounts take from them, and P of the words that followed it.
+
+    Of each distinct pair, ``seen`` of its ``count`` uses are here; these sums add up over all blocks.
+    """
+    cut = seen * (1 - np.append(factor, 1.0)[np.minimum(count, K + 1)])
+    return [np.bincount(h, v, size) for v in (seen, cut, seen / np.maximum(count, 1) * unigram)]
+
+
+def history_terms(total: np.ndarray, cut: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each history's divisor and a(h)."""
-    total = sums["total"]
-    kept = total - sum((1 - factor[r]) * r * sums[f"n{r}"] for r in range(1, K + 1))
     # A history with nothing discounted keeps one count for what never followed it.
-    total = np.where(kept >= total, total + 1, total)
-    return total, (1 - kept / total) / (1 - sums["lower"])
+    total, cut = np.where(cut > 0, total, total + 1), np.where(cut > 0, cut, 1)
+    return total, cut / total / (1 - lower)
 
 
 def chances(count: np.ndarray, total: np.ndarray, backoff: np.ndarray, unigram: np.ndarray,
@@ -177,13 +250,29 @@ def chances(count: np.ndarray, total: np.ndarray, backoff: np.ndarray, unigram:
 
 def pair_scores(h: np.ndarray, w: np.ndarray, seen: np.ndarray, unigram: np.ndarray) -> np.ndarray:
     """log10 P(w | h) where all pairs of a corpus are at hand; equal pairs may come in several entries."""
-    first, count, pair = count_pairs(h, w, seen)
-    factor, sums = discounts(count[count > 0]), history_sums(h[first], count, unigram[first])
-    at = np.searchsorted(sums["h"], h[first])
-    total, backoff = history_terms(sums, factor)
+    _, first, pair = np.unique(_pair_keys(h, w), return_index=True, return_inverse=True)
+    count = np.bincount(pair, seen).astype(np.int64)
+    factor = discounts(count[count > 0])
+    names, at = np.unique(h[first], return_inverse=True)
+    total, backoff = history_terms(*history_sums(at, len(names), count, count, unigram[first], factor))
     return chances(count, total[at], backoff[at], unigram[first], factor)[pair]
 
 
+def _times(answers: DataFrame) -> np.ndarray:
+    """How many keys were seen 0, 1, ... K + 1 and more times, and the total."""
+    sums = answers.select(F.posexplode("times").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect()
+    out = np.zeros(K + 4, np.int64)
+    for row in sums:
+        out[row["at"]] = row["n"]
+    return out
+
+
+def _with_answers(blocks: DataFrame, **answers: DataFrame) -> DataFrame:
+    for name, rows in answers.items():
+        blocks = blocks.join(rows.groupBy("block").agg(F.collect_list(F.struct("shard", "values")).alias(name)), "block")
+    return blocks
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, held_out, n_tokens, n_known, train_tokens, base_score and score (log10).
 
@@ -192,85 +281,46 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     blocks = store(_pack(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                                      F.coalesce(held_out, F.lit(False)).alias("held_out")))
-                   .withColumn("block", F.monotonically_increasing_id()))
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("at", "e")).select(
-        "block", "at", F.col("e.words").alias("word"), F.col("e.trained").alias("trained"))
-    counts = freeze(entries.where("trained > 0").groupBy("word").agg(F.sum("trained").alias("n")))
-    by_count = {r.n: r.words for r in counts.groupBy(F.least("n", F.lit(K + 2)).alias("n"))
-                .agg(F.count("*").alias("words")).collect()}
-    total_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    factor = np.append(discounts(np.repeat(*map(np.array, ([*by_count] or [1], [*by_count.values()] or [0])))), 1.0)
-    kept = counts.select(F.sum(F.col("n") * F.element_at(F.array(*map(F.lit, factor.tolist())),
-                                                         (F.least("n", F.lit(K + 1)) + 1).cast("int")))).first()[0]
-    scale = total_words if kept is not None and kept < total_words else total_words + 1
-
-    def unigram(count: np.ndarray) -> np.ndarray:
-        known = factor[np.minimum(count, K + 1)] * count / scale
-        return np.where(count > 0, known, 1 - (kept or 0) / scale)
-
-    def count_shard(shard: pa.Table) -> pa.Table:
-        parts = [pa.ipc.open_stream(p.as_buffer()).read_all() for p in shard.column("pairs")]
-        edges = np.cumsum([0, *map(len, parts)])
-        pairs = pa.concat_tables(parts).combine_chunks()
-        h, low, high, known, seen = (pairs.column(c).to_numpy() for c in PAIR.names)
-        first, count, pair = count_pairs(h, low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32), seen)
-        sums = history_sums(h[first], count, unigram(known[first]))
-        sums["h"] = sums["h"].view(np.int64)
-        replies = pa.table({"shard": shard.column("shard"), "block": shard.column("block"), "pairs": pa.array(
-            [_zip(count[pair[a:b]]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
-        both = pa.concat_tables([replies, pa.table(sums)], promote_options="default")
-        return both.select(["shard", "block", "pairs", "h", "total", "lower", *TIMES])
-
-    replies = (entries.join(counts, "word").groupBy("block")
-               .agg(F.collect_list(F.struct("at", "n")).alias("counts")))
-    none = F.array().cast("array<struct<at:int,n:long>>")
-    answered = store(blocks.join(replies, "block", "left").withColumn("counts", F.coalesce("counts", none))
-                     .select("block", "ids", "held", "sizes", "words", "codes", "counts"))
+                   .withColumn("block", F.monotonically_increasing_id()), keep_shuffles=False)
     tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     shards = tokens // SHARD_TOKENS + 1
-    counted = store(_pairs(answered, shards).groupBy("shard").applyInArrow(
-        count_shard, "shard long, block long, pairs binary, h long, total long, lower double, "
-        + ", ".join(f"{n} long" for n in TIMES)))
-    histories = freeze(counted.where("h is not null").groupBy("h").agg(
-        *[F.sum(c).alias(c) for c in ("total", "lower", *TIMES)]))
-    pair_factor = factors(np.array([0, *(n or 0 for n in histories.agg(*map(F.sum, TIMES)).first())]))
-
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total, backoff = history_terms({c: batch.column(c).to_numpy() for c in batch.schema.names}, pair_factor)
-            yield pa.RecordBatch.from_arrays([batch.column("h"), pa.array(total), pa.array(backoff)],
-                                             names=["word", "total", "backoff"])
+
+    word_counts = _ask(blocks, shards, lambda b: (
+        b.words[:-1], [np.bincount(b.codes[b.learned], minlength=len(b.words) - 1)]))
+    pair_counts = _ask(blocks, shards, lambda b: (b.pair_keys, [b.seen]))
+    times = _times(word_counts)
+    total_words, distinct = int(times[-1]), int(times[1:-1].sum())
+    factor, pair_factor = np.append(factors(times), 1.0), factors(_times(pair_counts))
+    cut = sum((1 - factor[r]) * r * times[r] for r in range(1, K + 1))
+    scale = total_words if cut > 0 else total_words + 1
+
+    def counts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts and P(w) of the block's words, and counts of its pairs."""
+        known = block.answers("word_counts", block.words[:-1])[0].astype(np.int64)
+        chance = np.where(known > 0, factor[np.minimum(known, K + 1)] * known / scale, 1 - (total_words - cut) / scale)
+        return known, chance, block.answers("pair_counts", block.pair_keys)[0].astype(np.int64)
+
+    def tell_histories(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        (before, after, _), (_, chance, count) = block.pairs, counts(block)
+        return block.words, history_sums(before, len(block.words), block.seen, count, chance[after], pair_factor)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                get = lambda name: batch.column(name)[i]
-                sizes, vocabulary = get("sizes").values.to_numpy(), get("words").values.to_numpy().view(np.uint64)
-                codes = _unzip(get("codes").as_py(), int(sizes.sum()), np.int32)
-                before, after, pair = _distinct_pairs(sizes, codes, len(vocabulary))
-                order, bounds = _shards(np.append(vocabulary, START)[before], vocabulary[after], shards)
-                count = np.zeros(len(order), np.int64)
-                for part in get("replies"):
-                    own = order[bounds[part["shard"].as_py()]:bounds[part["shard"].as_py() + 1]]
-                    count[own] = _unzip(part["pairs"].as_py(), len(own), np.int64)
-                known = _place(get("counts"), "n", len(vocabulary))
-                total, backoff = (_place(get("terms"), c, len(vocabulary) + 1)[before] for c in ("total", "backoff"))
-                scores = chances(count, total, backoff, unigram(known)[after], pair_factor)
-                base = np.log10((known + 0.5) / (total_words + 0.5 * (distinct + 1)))
-                doc = np.repeat(np.arange(len(sizes)), sizes)
-                sums = [np.bincount(doc, v, len(sizes)) for v in (known[codes] > 0, base[codes], scores[pair])]
-                yield pa.RecordBatch.from_arrays(
-                    [get("ids").values, get("held").values, pa.array(sizes), pa.array(sums[0].astype(np.int64)),
-                     *map(pa.array, sums[1:])], names=["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
-    used = blocks.select("block", F.posexplode(F.concat("words", F.array(F.lit(int(START)).cast("long"))))
-                         .alias("at", "word"))
-    of_words = (used.join(histories.mapInArrow(terms, "word long, total long, backoff double"), "word")
-                .groupBy("block").agg(F.collect_list(F.struct("at", "total", "backoff")).alias("terms")))
-    of_pairs = (counted.where("block is not null").groupBy("block")
-                .agg(F.collect_list(F.struct("shard", "pairs")).alias("replies")))
-    return (answered.join(of_words, "block").join(of_pairs, "block")
-            .select("ids", "held", "sizes", "words", "codes", "counts", "terms", "replies")
+        for block in _blocks(batches, shards):
+            (before, after, pair), (known, chance, count) = block.pairs, counts(block)
+            total, backoff = block.answers("histories", block.words, 2)[:, before]
+            scores = chances(count, total, backoff, chance[after], pair_factor)
+            base = np.log10((known + 0.5) / (total_words + 0.5 * (distinct + 1)))
+            doc = np.repeat(np.arange(len(block.sizes)), block.sizes)
+            sums = [np.bincount(doc, v, len(block.sizes))
+                    for v in (known[block.codes] > 0, base[block.codes], scores[pair])]
+            yield pa.RecordBatch.from_arrays(
+                [block.row["ids"].values, block.row["held"].values, pa.array(block.sizes),
+                 pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
+                names=["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    counted = _with_answers(blocks, word_counts=word_counts, pair_counts=pair_counts)
+    histories = _ask(counted, shards, tell_histories, 3, history_terms)
+    return (_with_answers(counted, histories=histories)
             .mapInArrow(score, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
             .select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                     F.lit(total_words).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from sharestats.llm.katz import K, _shards, discounts, pair_scores, score_texts
+from sharestats.session import work_dir
 
 
 def plain(texts, learned):
@@ -73,3 +75,14 @@ def test_frequent_history_keeps_mass_for_the_unseen():
 def test_pairs_of_one_history_are_spread_over_shards():
     order, bounds = _shards(np.full(8000, 7, np.uint64), np.arange(8000, dtype=np.uint64), 8)
     assert sorted(order) == list(range(8000)) and np.diff(bounds).max() < 1200
+
+
+def test_intermediate_files_take_less_than_half_the_texts(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"word{int(rng.paretovariate(0.5)) % 20000}" for _ in range(400)) for _ in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    folder = Path(work_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size()
+    assert len(score_texts(docs, F.col("doc_id") % 5 == 1).collect()) == len(texts)
+    assert 2 * (size() - before) < sum(map(len, texts))
